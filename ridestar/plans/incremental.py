@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.plans import cleaning, warehouse
-from ridestar.sources.landed import raw_text, typed_drivers, typed_rides
+from ridestar.sources.landed import typed_drivers, typed_rides
 from ridestar.sources.table_store import VersionedTable
 
 # Order that decides which landed line of a key is current.
@@ -32,7 +32,7 @@ def rejected_rides(landed: DataFrame, drivers: DataFrame) -> DataFrame:
     by a join to the distinct roster ids, which the planner broadcasts when
     small.  A line with several faults gives several rows.
     """
-    lines = typed_rides(landed, keep=["source_file", "loaded_at"]).withColumn("raw_date", raw_text(landed, "Date"))
+    lines = typed_rides(landed, keep=["source_file", "loaded_at", ("Date", "raw_date")])
     clean = cleaning.clean_rides(lines)
     repeated = (
         clean.groupBy("ride_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(F.col("ride_id").alias("_dup"))

@@ -21,9 +21,13 @@ def _read(name: str) -> str:
 def load(report: str) -> str:
     """The SQL of one report, with the shared typed reading prepended when it uses it."""
     body = _read(f"{report}.sql")
-    if "-- uses: typed" in body:
-        return _read(PRELUDE).rstrip().rstrip(",") + ",\n" + body.split("-- uses: typed", 1)[1].lstrip()
-    return body
+    if "-- uses: typed" not in body:
+        return body
+    rest = body.split("-- uses: typed", 1)[1].lstrip()
+    prelude = _read(PRELUDE).rstrip()
+    if rest[:6].upper() == "SELECT":
+        prelude = prelude.rstrip(",")
+    return prelude + "\n" + rest
 
 
 def load_all() -> dict[str, str]:

@@ -102,9 +102,14 @@ def typed_column(df: DataFrame, field: Field) -> Column:
     return value.alias(field.name)
 
 
-def typed(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """The typed reading of a landed table; ``keep`` passes extra columns through as they are."""
-    extras = [resolve(df, name).alias(name) for name in keep]
+def typed(df: DataFrame, fields: Sequence[Field], keep: Sequence[str | tuple[str, str]] = ()) -> DataFrame:
+    """The typed reading of a landed table.
+
+    ``keep`` passes extra landed columns through unchanged: a name, or a
+    ``(landed name, new name)`` pair to keep a raw copy of a declared column.
+    """
+    pairs = [k if isinstance(k, tuple) else (k, k) for k in keep]
+    extras = [resolve(df, src).alias(name) for src, name in pairs]
     return df.select(*[typed_column(df, f) for f in fields], *extras)
 
 
