@@ -89,3 +89,108 @@ driver_summary AS (
     FROM enriched
     GROUP BY ALL
 ),
+city_summary_t AS (
+    SELECT
+        city_ride,
+        count(*) AS n_rides,
+        CASE WHEN count(distance_km) = count(*) THEN avg(distance_km) END AS avg_distance,
+        CASE WHEN count(duration_min) = count(*) THEN avg(duration_min) END AS avg_duration,
+        CASE WHEN count(fare) = count(*) THEN avg(fare) END AS avg_fare,
+        CASE WHEN count(rating) = count(*) THEN avg(rating) END AS avg_rating,
+        CASE WHEN count(speed_kmh) = count(*) THEN avg(speed_kmh) END AS avg_speed,
+        CASE WHEN count(revenue_per_min) = count(*) THEN avg(revenue_per_min) END AS avg_rev_per_min,
+        CASE WHEN count(long_ride) = count(*) THEN avg(CAST(long_ride AS DOUBLE)) END AS long_ride_share
+    FROM enriched
+    GROUP BY city_ride
+),
+promo_summary_t AS (
+    SELECT
+        promo_code,
+        count(*) AS n_rides,
+        CASE WHEN count(distance_km) = count(*) THEN avg(distance_km) END AS avg_distance,
+        CASE WHEN count(fare) = count(*) THEN avg(fare) END AS avg_fare,
+        CASE WHEN count(rating) = count(*) THEN avg(rating) END AS avg_rating,
+        CASE WHEN count(discount_amount) = count(*) THEN sum(discount_amount) END AS total_discount
+    FROM enriched
+    GROUP BY promo_code
+),
+staged_rides_t AS (
+    SELECT
+        ride_id, driver_id, city, date,
+        CAST(CAST(distance_km AS VARCHAR) AS DECIMAL(18,6)) AS distance_km,
+        CAST(CAST(duration_min AS VARCHAR) AS DECIMAL(18,6)) AS duration_min,
+        CAST(CAST(fare AS VARCHAR) AS DECIMAL(18,6)) AS fare,
+        CAST(CAST(rating AS VARCHAR) AS DECIMAL(18,6)) AS rating,
+        promo_code,
+        CAST(round(distance_km * 10) AS BIGINT) AS d10,
+        CAST(round(duration_min * 10) AS BIGINT) AS t10,
+        CAST(round(fare * 100) AS BIGINT) AS f100
+    FROM clean_rides
+),
+staged_drivers_t AS (
+    SELECT
+        driver_id, name,
+        CAST(CAST(age AS VARCHAR) AS DECIMAL(18,6)) AS age,
+        city,
+        CAST(CAST(experience_years AS VARCHAR) AS DECIMAL(18,6)) AS experience_years,
+        CAST(CAST(average_rating AS VARCHAR) AS DECIMAL(18,6)) AS average_rating,
+        active_status
+    FROM typed_drivers
+),
+fact_t AS (
+    SELECT
+        r.ride_id, r.driver_id, r.city, r.promo_code, r.date,
+        r.distance_km, r.duration_min, r.fare, r.rating,
+        CASE WHEN r.t10 <> 0 THEN sign(r.d10) * ((12000 * abs(r.d10) + r.t10) // (2 * r.t10)) / 100.0 END AS speed_kmh,
+        CASE WHEN r.t10 <> 0 THEN sign(r.f100) * ((2000 * abs(r.f100) + r.t10) // (2 * r.t10)) / 10000.0 END
+            AS revenue_per_min,
+        coalesce(r.distance_km > 40, false) AS long_ride,
+        CASE WHEN p.promo_type = 'PERCENTAGE' THEN
+                 sign(r.f100) * ((2 * abs(r.f100) * CAST(round(p.discount_percent * 10000) AS BIGINT)
+                                  + (10000 - CAST(round(p.discount_percent * 10000) AS BIGINT)))
+                                 // (2 * (10000 - CAST(round(p.discount_percent * 10000) AS BIGINT)))) / 100.0
+             WHEN p.promo_type = 'FIXED' THEN CAST(p.discount_fixed_amount AS DOUBLE)
+             ELSE 0.0 END AS discount_amount
+    FROM staged_rides_t r
+    LEFT JOIN promo_rules p ON r.promo_code = p.promo_code
+),
+dim_drivers_t AS (SELECT DISTINCT * FROM staged_drivers_t),
+dim_city_t AS (
+    SELECT c.city, g.state, 'United States' AS country, g.region
+    FROM (SELECT DISTINCT city FROM clean_rides WHERE city IS NOT NULL) c
+    LEFT JOIN city_regions g ON c.city = g.city
+),
+dim_promo_t AS (
+    SELECT c.promo_code, coalesce(p.promo_type, 'NONE') AS promo_type,
+           coalesce(p.discount_percent, 0) AS discount_percent,
+           coalesce(CAST(p.discount_fixed_amount AS DECIMAL(18,6)), 0) AS discount_fixed_amount
+    FROM (SELECT DISTINCT promo_code FROM clean_rides) c
+    LEFT JOIN promo_rules p ON c.promo_code = p.promo_code
+),
+dim_date_t AS (
+    SELECT date,
+        CAST(day(date) AS SMALLINT) AS day,
+        CAST(month(date) AS SMALLINT) AS month,
+        strftime(date, '%b') AS month_name,
+        CAST(year(date) AS INTEGER) AS year,
+        CAST(quarter(date) AS SMALLINT) AS quarter,
+        CAST(week(date) AS SMALLINT) AS week_number,
+        strftime(date, '%a') AS weekday_name,
+        isodow(date) IN (6, 7) AS is_weekend
+    FROM (SELECT DISTINCT date FROM clean_rides WHERE date IS NOT NULL)
+),
+view_t AS (
+    SELECT
+        r.ride_id, r.driver_id, d.name AS driver_name, d.age AS driver_age, d.city AS driver_city,
+        d.experience_years, d.average_rating AS driver_avg_rating, d.active_status,
+        r.city AS ride_city, c.state, c.country, c.region,
+        r.promo_code, p.promo_type, p.discount_percent, p.discount_fixed_amount,
+        r.date, dd.day, dd.month, dd.month_name, dd.year, dd.quarter, dd.week_number, dd.weekday_name, dd.is_weekend,
+        r.distance_km, r.duration_min, r.fare, r.rating AS ride_rating,
+        r.speed_kmh, r.revenue_per_min, r.long_ride, r.discount_amount
+    FROM fact_t r
+    JOIN dim_drivers_t d ON r.driver_id = d.driver_id
+    JOIN dim_city_t c ON r.city = c.city
+    JOIN dim_promo_t p ON r.promo_code = p.promo_code
+    JOIN dim_date_t dd ON r.date = dd.date
+),
