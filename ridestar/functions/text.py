@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 # Markers a landed text field uses for "no value", after trimming.
 MISSING_TEXT = ("", "NA")
 
+# White space stripped from both ends of landed text: space, tab, line feed,
+# carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 
 def trim_space(col: Column) -> Column:
     """Strip leading and trailing white space; inner spaces stay."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def clean_text(col: Column) -> Column:

@@ -7,7 +7,9 @@ All take an optional list of group columns and keep a NULL group as a group.
 
 Bin membership is decided in exact decimal arithmetic: a double estimate of
 the bin is corrected by at most one using exact comparisons against the bin
-edges, so values that sit exactly on an edge land in the right bin.
+edges, so values that sit exactly on an edge land in the right bin.  The
+decimal comparison runs only for values whose estimate lies within 1e-6 of
+an edge; every other row stays on plain double arithmetic.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestar.functions.text import is_finite
-from ridestar.operators.joins import broadcast_if_small
 
 # Exact type for bin arithmetic: values up to 1e14 with 10 decimals.
 EXACT = "decimal(24,10)"
@@ -36,14 +37,16 @@ def exact_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     ``(2i - 1)r < t <= (2i + 1)r``, checked exactly in decimals.
     """
     width = (hi - lo) / (bins - 1)
-    estimate = F.ceil((x - lo) / width - 0.5)
-    estimate = F.least(F.greatest(estimate, F.lit(0)), F.lit(bins - 1)).cast("int")
+    position = (x - lo) / width - 0.5
+    estimate = F.least(F.greatest(F.ceil(position), F.lit(0)), F.lit(bins - 1)).cast("int")
+    near_edge = F.abs(position - F.round(position)) < 1e-6
     r = _exact(hi) - _exact(lo)
     t = (_exact(x) - _exact(lo)) * F.lit(2 * (bins - 1)).cast("decimal(6,0)")
     edge_above = (estimate * 2 + 1).cast("decimal(8,0)") * r
     edge_below = (estimate * 2 - 1).cast("decimal(8,0)") * r
     corrected = (
-        F.when(t.isNull() | r.isNull(), estimate)
+        F.when(~near_edge, estimate)
+        .when(t.isNull() | r.isNull(), estimate)
         .when(t > edge_above, estimate + 1)
         .when(t <= edge_below, estimate - 1)
         .otherwise(estimate)
@@ -63,7 +66,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     kept = df.select(*by, F.col(value).cast("double").alias("_x")).where(is_finite(F.col("_x")))
     stats = kept.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.count("_x").alias("_c"))
     if by:
-        stats = broadcast_if_small(stats.withColumnsRenamed({k: f"_s_{k}" for k in by}))
+        stats = stats.withColumnsRenamed({k: f"_s_{k}" for k in by})
         cond = F.lit(True)
         for k in by:
             cond = cond & F.col(k).eqNullSafe(F.col(f"_s_{k}"))

@@ -26,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridestar.operators.joins import broadcast_if_small
 from ridestar.session import checkpoint_root
 
 # Rank error of the approximate sketch is about 1 / APPROX_ACCURACY of the count.
@@ -82,7 +81,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
 
     running = Window.partitionBy("_part", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_cum", F.sum("_w").over(running))
-    offsets = broadcast_if_small(_prefixed(offsets, ["_part", *keys], "_o"))
+    offsets = _prefixed(offsets, ["_part", *keys], "_o")
     ranked = local.join(offsets, _on(["_part", *keys], "_o")).select(
         *keys,
         "_v",
@@ -103,12 +102,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         )).alias("_t"))
         .select(*keys, "n", "p", "_frac", "_t._side", "_t._rank")
     )
-    targets = broadcast_if_small(_prefixed(targets, keys, "_t"))
+    targets = _prefixed(targets, keys, "_t")
     cond = _on(keys, "_t") & (F.col("_start") < F.col("_rank")) & (F.col("_rank") <= F.col("_end"))
     picked = ranked.join(targets, cond).select(*keys, "n", "p", "_frac", "_side", "_v")
     lo = F.max(F.when(F.col("_side") == "lo", F.col("_v")))
     hi = F.max(F.when(F.col("_side") == "hi", F.col("_v")))
-    return (
+    result = (
         picked.groupBy(*keys, "n", "p")
         .agg(lo.alias("_lo_v"), hi.alias("_hi_v"), F.first("_frac").alias("_frac"))
         .select(
@@ -120,6 +119,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
             .alias("quantile"),
         )
     )
+    # Groups x probabilities rows: saved once so callers that read it twice do not rank again.
+    return result.checkpoint(eager=True)
 
 
 def approx_quantiles(

@@ -158,16 +158,24 @@ class StarSchema:
 
 
 def star_schema(clean_rides: DataFrame, typed_drivers: DataFrame, rules: DataFrame, regions: DataFrame) -> StarSchema:
-    """Builds (lazily) the staging tables, four dimensions and the fact."""
+    """Builds (lazily) the staging tables, four dimensions and the fact.
+
+    The city, promotion and date dimensions all come from one aggregate of
+    the distinct ``(city, promo_code, date)`` combinations of the rides.  Its
+    size is bounded by those key cardinalities rather than by the number of
+    rides, and the three dimensions share its shuffle instead of each
+    scanning the rides.
+    """
     rides_df = staged_rides(clean_rides)
     drivers_df = staged_drivers(typed_drivers)
+    ride_keys = rides_df.groupBy("city", "promo_code", "date").agg(F.count(F.lit(1)).alias("n_rides"))
     return StarSchema(
         rides_df=rides_df,
         drivers_df=drivers_df,
         drivers=dim_drivers(drivers_df),
-        dim_city=dim_city(rides_df, regions),
-        dim_promo=dim_promo(rides_df, rules),
-        dim_date=dim_date(rides_df),
+        dim_city=dim_city(ride_keys, regions),
+        dim_promo=dim_promo(ride_keys, rules),
+        dim_date=dim_date(ride_keys),
         rides=fact_rides(rides_df, rules),
     )
 
@@ -176,9 +184,10 @@ def rides_analytics_view(star: StarSchema) -> DataFrame:
     """The wide dashboard view: each fact ride with driver, city, promotion and date attributes.
 
     Inner joins, so rides with a NULL or unknown driver, city or date are
-    absent and a driver with two versions doubles the ride.  The city,
-    promotion and date dimensions are broadcast after a size check; the
-    driver dimension is left to the planner.
+    absent and a driver with two versions doubles the ride.  The join
+    strategy is left to adaptive execution: a dimension whose shuffle output
+    turns out small (city, promotion, date) is broadcast at run time, and a
+    large driver dimension stays a sort-merge join.
     """
     r = star.rides
     d = star.drivers.select(
@@ -190,9 +199,9 @@ def rides_analytics_view(star: StarSchema) -> DataFrame:
         F.col("average_rating").alias("driver_avg_rating"),
         "active_status",
     )
-    c = broadcast_if_small(star.dim_city.withColumnRenamed("city", "_c_city"))
-    p = broadcast_if_small(star.dim_promo.withColumnRenamed("promo_code", "_p_code"))
-    dd = broadcast_if_small(star.dim_date.withColumnRenamed("date", "_d_date"))
+    c = star.dim_city.withColumnRenamed("city", "_c_city")
+    p = star.dim_promo.withColumnRenamed("promo_code", "_p_code")
+    dd = star.dim_date.withColumnRenamed("date", "_d_date")
     joined = (
         r.join(d, F.col("driver_id") == F.col("_d_id"))
         .join(c, F.col("city") == F.col("_c_city"))

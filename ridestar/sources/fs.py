@@ -28,6 +28,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` (a file or a folder); 0 if it does not exist."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder``; empty if it does not exist."""
     p, fs = _path(spark, folder)

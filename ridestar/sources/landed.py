@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridestar.functions.text import clean_text, nan_to_null, trim_space
+from ridestar.sources import fs
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,36 @@ def landed_schema(fields: Sequence[Field], with_lineage: bool = True) -> T.Struc
     return T.StructType([T.StructField(f.header, T._parse_datatype_string(f.dtype)) for f in cols])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """One table of a data folder, stored as ``<data_dir>/<name>.parquet``.
+
+    With ``spread_by``, a large table that arrives as fewer splits than the
+    cluster has cores is spread over the cores first (see ``spread``).
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    return spread(df, path, spread_by) if spread_by else df
+
+
+# Size above which a single-split input is worth a shuffle to use every core.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def spread(df: DataFrame, path: str, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` when a large file arrives in too few splits.
+
+    A file written as one Parquet row group is read by one task, so every
+    per-row step before the first shuffle (text cleaning, date parsing,
+    decimal measures) would run on one core.  Inputs that already arrive in
+    as many splits as there are cores, and small files, are returned
+    unchanged, so at cluster scale this costs nothing.  Hashing on the id
+    column avoids the sort a round-robin repartition needs to stay
+    deterministic on retry; column pruning and filters still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or fs.size(df.sparkSession, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores, resolve(df, key))
 
 
 def resolve_name(df: DataFrame, header: str) -> str:
