@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ridestar.operators.latest import latest_per_key
 from ridestar.plans.incremental import LATEST_ORDER, ride_lines
-from ridestar.streaming.ride_ingest import landed_ride_stream, last_batch
+from ridestar.streaming.ride_ingest import FILES_PER_BATCH, landed_ride_stream, last_batch
 from ridestar.sources.table_store import VersionedTable
 
 GROUP = ["city", "date"]
@@ -101,12 +101,14 @@ def city_daily_totals(totals: VersionedTable) -> DataFrame:
     )
 
 
-def run_until_caught_up(spark: SparkSession, source: str, folder: str) -> DataFrame:
+def run_until_caught_up(
+    spark: SparkSession, source: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Processes everything landed so far into ``folder`` and returns the totals."""
     rides = VersionedTable(spark, f"{folder}/rides")
     totals = VersionedTable(spark, f"{folder}/totals")
     query = (
-        landed_ride_stream(spark, source)
+        landed_ride_stream(spark, source, files_per_batch)
         .writeStream.foreachBatch(lambda df, i: apply_batch(rides, totals, df, i))
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)

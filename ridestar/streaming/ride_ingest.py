@@ -50,11 +50,13 @@ def apply_ride_batch(table: VersionedTable, batch: DataFrame, batch_id: int) ->
     table.upsert_latest(ride_lines(batch), "ride_id", LATEST_ORDER, meta={"batch_id": batch_id})
 
 
-def start(spark: SparkSession, source: str, folder: str, available_now: bool = True):
+def start(
+    spark: SparkSession, source: str, folder: str, available_now: bool = True, files_per_batch: int = FILES_PER_BATCH
+):
     """Starts the ingest query; the table lives in ``folder/table``, progress in ``folder/progress``."""
     table = VersionedTable(spark, f"{folder}/table")
     writer = (
-        landed_ride_stream(spark, source)
+        landed_ride_stream(spark, source, files_per_batch)
         .writeStream.foreachBatch(lambda df, i: apply_ride_batch(table, df, i))
         .option("checkpointLocation", f"{folder}/progress")
     )
@@ -62,8 +64,10 @@ def start(spark: SparkSession, source: str, folder: str, available_now: bool = T
     return writer.start(), table
 
 
-def run_until_caught_up(spark: SparkSession, source: str, folder: str) -> DataFrame:
+def run_until_caught_up(
+    spark: SparkSession, source: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Processes everything landed so far, then returns the current-rides table."""
-    query, table = start(spark, source, folder)
+    query, table = start(spark, source, folder, files_per_batch=files_per_batch)
     query.awaitTermination()
     return table.read()
