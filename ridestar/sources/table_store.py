@@ -9,9 +9,11 @@ appending.  One version may hold several tables (a warehouse publishes its
 five tables in one commit).  Commit records carry metadata such as the
 last stream batch applied, which makes re-applying the same input a no-op.
 
-``upsert_latest`` merges new rows into the current version keeping the
-latest row per key (see ``ridestar.operators.latest``).  The merged version
-is rewritten, hash-partitioned by the key so its files split evenly.
+Keyed tables are merge-on-read: ``upsert_latest`` writes only the new rows
+(one per key) as a delta, and ``read`` takes the latest row per key (see
+``ridestar.operators.latest``) over the base and its deltas.  When the deltas
+outgrow a fraction of the base, a merge compacts them into a new base, so a
+stream of small increments never rewrites the whole table each time.
 """
 
 from __future__ import annotations
@@ -21,14 +23,16 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridestar.operators.latest import latest_per_key, merge_latest
+from ridestar.operators.latest import latest_per_key
 from ridestar.sources import fs
 
 DEFAULT_TABLE = "rows"
 
+# Deltas are compacted into a new base once they exceed this share of the base's bytes.
+COMPACT_RATIO = 0.25
+
 
 class VersionedTable:
     """A folder of atomically committed versions of one or more tables."""
@@ -58,11 +62,15 @@ class VersionedTable:
         return self.record()
 
     def read(self, table: str = DEFAULT_TABLE, version: int | None = None) -> DataFrame | None:
+        """The rows of ``table`` at ``version`` (default: current); keyed tables merge their deltas on read."""
         rec = self.record(version)
         if rec is None:
             return None
         entry = rec["tables"][table]
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(entry["schema"]))).parquet(entry["path"])
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        deltas = entry.get("deltas", [])
+        rows = self.spark.read.schema(schema).parquet(entry["path"], *deltas)
+        return latest_per_key(rows, entry["key"], entry["order"]) if deltas else rows
 
     def commit_tables(self, tables: Mapping[str, DataFrame], meta: dict | None = None) -> dict:
         """Writes every table in order as the next version, then publishes them in one atomic commit."""
@@ -88,13 +96,41 @@ class VersionedTable:
         key: str,
         order: Sequence[str],
         meta: dict | None = None,
-        files: int | None = None,
+        compact_ratio: float = COMPACT_RATIO,
     ) -> dict:
-        """Merges ``incoming`` so the table keeps the latest row per ``key``; returns the commit record."""
-        current = self.read()
-        if current is None:
-            merged = latest_per_key(incoming, key, order)
+        """Merges ``incoming`` so the table keeps the latest row per ``key``; returns the commit record.
+
+        The increment, reduced to its latest row per key, is written as a
+        delta, so a merge costs what the increment costs.  When the deltas
+        together exceed ``compact_ratio`` times the base, this merge compacts
+        base and deltas into a new base instead; over many merges every row
+        is rewritten a bounded number of times.
+        """
+        rec = self.current()
+        version = (rec["version"] + 1) if rec else 1
+        folder = f"{self.root}/data/{version:010d}-{uuid.uuid4().hex[:8]}"
+        fresh = latest_per_key(incoming, key, order)
+        if rec is None:
+            fresh.write.mode("errorifexists").parquet(f"{folder}/base")
+            entry = self._keyed_entry(f"{folder}/base", fresh, key, order, [])
         else:
-            merged = merge_latest(current, incoming.select(*current.columns), key, order)
-        n = files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self.commit(merged.repartition(n, F.col(key)), meta)
+            entry = dict(rec["tables"][DEFAULT_TABLE])
+            schema = T.StructType.fromJson(json.loads(entry["schema"]))
+            fresh.select(*schema.names).write.mode("errorifexists").parquet(f"{folder}/delta")
+            deltas = [*entry.get("deltas", []), f"{folder}/delta"]
+            delta_bytes = sum(fs.size(self.spark, d) for d in deltas)
+            if delta_bytes > compact_ratio * fs.size(self.spark, entry["path"]):
+                rows = self.spark.read.schema(schema).parquet(entry["path"], *deltas)
+                compacted = latest_per_key(rows, key, order)
+                compacted.write.mode("errorifexists").parquet(f"{folder}/base")
+                entry = self._keyed_entry(f"{folder}/base", compacted, key, order, [])
+            else:
+                entry["deltas"] = deltas
+        out = {"version": version, "tables": {DEFAULT_TABLE: entry}, "meta": meta or {}}
+        if not fs.write_text_atomic(self.spark, f"{self._log()}/{version}.json", json.dumps(out)):
+            raise RuntimeError(f"another writer committed version {version} of {self.root} first")
+        return out
+
+    @staticmethod
+    def _keyed_entry(path: str, df: DataFrame, key: str, order: Sequence[str], deltas: list[str]) -> dict:
+        return {"path": path, "schema": df.schema.json(), "key": key, "order": list(order), "deltas": deltas}

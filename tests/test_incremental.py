@@ -82,6 +82,26 @@ def test_upsert_is_order_independent_and_idempotent(spark, chunks, expected_late
     assert first == chunks[0].select("Ride_ID").distinct().count()
 
 
+def test_small_increment_is_a_delta_and_wins(spark, landed, scratch, expected_latest):
+    table = VersionedTable(spark, f"{scratch}/c")
+    incremental.upsert_ride_lines(table, landed)
+    one_file = landed.select("source_file").orderBy("source_file").first()[0]
+    # A made-up correction: the lines of one file restated a day later with a new fare.
+    fix = landed.where(F.col("source_file") == one_file).withColumns(
+        {"Fare": F.lit(1234.5), "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 400 DAYS")}
+    )
+    incremental.upsert_ride_lines(table, fix)
+    incremental.upsert_ride_lines(table, fix)
+    entry = table.current()["tables"]["rows"]
+    assert len(entry["deltas"]) == 2
+    got = _as_frame(table.read())
+    fixed_ids = {r[0] for r in fix.select("Ride_ID").distinct().collect()}
+    assert len(got) == len(expected_latest)
+    assert (got.loc[sorted(fixed_ids), "fare"] == 1234.5).all()
+    untouched = expected_latest.drop(index=sorted(fixed_ids)).sort_index()
+    assert (got.drop(index=sorted(fixed_ids))["source_file"] == untouched["source_file"]).all()
+
+
 def test_ride_upsert_job_matches_brute_force(spark, expected_latest):
     got = _as_frame(jobs.ride_upsert_latest(spark, data_dir("sf0.01")))
     _assert_latest(got, expected_latest)
