@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Markers a landed text field uses for "no value", after trimming.
@@ -24,6 +26,24 @@ def clean_text(col: Column) -> Column:
     return F.when(~trimmed.isin(*MISSING_TEXT), trimmed)
 
 
+def snake_case(name: str) -> str:
+    """A column name in snake_case: ``Ride_ID`` -> ``ride_id``, ``Distance (km)`` -> ``distance_km``."""
+    spaced = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    spaced = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", spaced)
+    return re.sub(r"[^0-9a-zA-Z]+", "_", spaced).strip("_").lower() or "x"
+
+
+def clean_names(df: DataFrame) -> DataFrame:
+    """``df`` with snake_case column names; a name that repeats gets ``_2``, ``_3``, ... in order."""
+    seen: dict[str, int] = {}
+    names = []
+    for col in df.columns:
+        base = snake_case(col)
+        seen[base] = seen.get(base, 0) + 1
+        names.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+    return df.toDF(*names)
+
+
 def nan_to_null(col: Column) -> Column:
     """The number itself, with NaN turned into NULL."""
     return F.nanvl(col, F.lit(None).cast("double"))

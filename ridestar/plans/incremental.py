@@ -57,6 +57,17 @@ def rejected_rides(landed: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
+def load_staging(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Typed staging table (``rides`` or ``drivers``) from a cleaned CSV export folder.
+
+    The file is read with its declared schema, ``NA`` as missing, failing on
+    any malformed line; measures become ``decimal(18,6)`` as in the warehouse.
+    """
+    if kind == "rides":
+        return warehouse.staged_rides(cleaning.read_csv_export(spark, path, cleaning.CLEAN_RIDES_SCHEMA))
+    return warehouse.staged_drivers(cleaning.read_csv_export(spark, path, cleaning.CLEAN_DRIVERS_SCHEMA))
+
+
 def write_staging(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
     """Writes a staging table to ``path`` (replacing it) and returns it read back."""
     staged.write.mode("overwrite").parquet(path)

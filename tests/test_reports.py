@@ -113,3 +113,27 @@ def test_filters_and_pruning_reach_the_scan(spark):
     plan = query._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(Ride_ID,40000000100)" in plan
     assert "ReadSchema: struct<Ride_ID:bigint,Driver_ID:bigint,Fare:double>" in plan
+
+
+def test_clean_names(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], "`Ride_ID` int, `Distance (km)` int, `rideID` int, `ride id` int")
+    from ridestar.functions.text import clean_names
+
+    assert clean_names(df).columns == ["ride_id", "distance_km", "ride_id_2", "ride_id_3"]
+
+
+def test_staging_loaded_from_export_equals_direct_staging(spark, scratch):
+    from ridestar.plans import incremental, warehouse
+
+    folder = data_dir("odd")
+    clean = jobs._clean_rides(spark, folder)
+    cleaning.write_csv_export(clean, f"{scratch}/rides_csv")
+    loaded = incremental.load_staging(spark, f"{scratch}/rides_csv", "rides")
+    direct = warehouse.staged_rides(clean)
+    assert [(f.name, f.dataType) for f in loaded.schema] == [(f.name, f.dataType) for f in direct.schema]
+    assert loaded.exceptAll(direct).count() == 0 and direct.exceptAll(loaded).count() == 0
+    drivers = jobs._typed_drivers(spark, folder)
+    cleaning.write_csv_export(drivers, f"{scratch}/drivers_csv")
+    loaded = incremental.load_staging(spark, f"{scratch}/drivers_csv", "drivers")
+    direct = warehouse.staged_drivers(drivers)
+    assert loaded.exceptAll(direct).count() == 0 and direct.exceptAll(loaded).count() == 0
