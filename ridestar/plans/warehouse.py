@@ -145,6 +145,13 @@ class StarSchema:
     dim_promo: DataFrame
     dim_date: DataFrame
     rides: DataFrame
+    ride_keys: DataFrame | None = None
+
+    def keys(self) -> DataFrame:
+        """Distinct ``(city, promo_code, date)`` of the rides with their ride counts."""
+        if self.ride_keys is None:
+            self.ride_keys = ride_key_combinations(self.rides_df)
+        return self.ride_keys
 
     def tables(self) -> dict[str, DataFrame]:
         """Warehouse tables in write order: dimensions first, then the fact."""
@@ -168,7 +175,7 @@ def star_schema(clean_rides: DataFrame, typed_drivers: DataFrame, rules: DataFra
     """
     rides_df = staged_rides(clean_rides)
     drivers_df = staged_drivers(typed_drivers)
-    ride_keys = rides_df.groupBy("city", "promo_code", "date").agg(F.count(F.lit(1)).alias("n_rides"))
+    ride_keys = ride_key_combinations(rides_df)
     return StarSchema(
         rides_df=rides_df,
         drivers_df=drivers_df,
@@ -177,9 +184,15 @@ def star_schema(clean_rides: DataFrame, typed_drivers: DataFrame, rules: DataFra
         dim_promo=dim_promo(ride_keys, rules),
         dim_date=dim_date(ride_keys),
         rides=fact_rides(rides_df, rules),
+        ride_keys=ride_keys,
     )
 
 
+def ride_key_combinations(rides: DataFrame) -> DataFrame:
+    """Distinct ``(city, promo_code, date)`` of staged or fact rides, with how many rides carry each."""
+    return rides.groupBy("city", "promo_code", "date").agg(F.count(F.lit(1)).alias("n_rides"))
+
+
 def rides_analytics_view(star: StarSchema) -> DataFrame:
     """The wide dashboard view: each fact ride with driver, city, promotion and date attributes.
 
@@ -220,50 +233,74 @@ def rides_analytics_view(star: StarSchema) -> DataFrame:
 
 
 def primary_key_checks(star: StarSchema) -> DataFrame:
-    """Seven rows ``table_name, column_name, n_violations``: rows minus distinct non-NULL keys."""
+    """Seven rows ``table_name, column_name, n_violations``: rows minus distinct non-NULL keys.
+
+    The fact holds the staged rides row for row with the same ``ride_id``, so
+    one aggregate over the staged keys answers both ride tables.
+    """
+    ride_ids = _ride_key_counts(star).select((F.col("n_rows") - F.col("n_ids")).alias("n_violations"))
     checks = [
-        ("drivers_df", "driver_id", star.drivers_df),
-        ("rides_df", "ride_id", star.rides_df),
-        ("drivers", "driver_id", star.drivers),
-        ("dim_city", "city", star.dim_city),
-        ("dim_promo", "promo_code", star.dim_promo),
-        ("dim_date", "date", star.dim_date),
-        ("rides", "ride_id", star.rides),
+        ("drivers_df", "driver_id", primary_key_violations(star.drivers_df, "driver_id")),
+        ("rides_df", "ride_id", ride_ids),
+        ("drivers", "driver_id", primary_key_violations(star.drivers, "driver_id")),
+        ("dim_city", "city", primary_key_violations(star.dim_city, "city")),
+        ("dim_promo", "promo_code", primary_key_violations(star.dim_promo, "promo_code")),
+        ("dim_date", "date", primary_key_violations(star.dim_date, "date")),
+        ("rides", "ride_id", ride_ids),
     ]
-    return check_rows(
-        [({"table_name": t, "column_name": c}, primary_key_violations(df, c)) for t, c, df in checks]
-    )
+    return check_rows([({"table_name": t, "column_name": c}, df) for t, c, df in checks])
 
 
 def not_null_checks(star: StarSchema) -> DataFrame:
-    """Six rows: staged driver id, driver name, and the fact's four foreign keys."""
-    checks = [
-        ("rides_df", "driver_id", star.rides_df),
-        ("drivers", "name", star.drivers),
-        ("rides", "driver_id", star.rides),
-        ("rides", "city", star.rides),
-        ("rides", "promo_code", star.rides),
-        ("rides", "date", star.rides),
+    """Six rows: staged driver id, driver name, and the fact's four foreign keys.
+
+    The fact's key columns are the staged ride columns unchanged, so one
+    aggregate over the staged keys gives the staged and the fact counts.
+    """
+    keys = _ride_key_counts(star)
+    rows = [
+        ("rides_df", "driver_id", keys.select(F.col("null_driver_id").alias("n_violations"))),
+        ("drivers", "name", not_null_violations(star.drivers, "name")),
+        *[("rides", c, keys.select(F.col(f"null_{c}").alias("n_violations"))) for c in FACT_FOREIGN_KEYS],
     ]
-    return check_rows([({"table_name": t, "column_name": c}, not_null_violations(df, c)) for t, c, df in checks])
+    return check_rows([({"table_name": t, "column_name": c}, df) for t, c, df in rows])
 
 
 def foreign_key_checks(star: StarSchema) -> DataFrame:
-    """Four rows: non-NULL fact keys that match no dimension key."""
+    """Four rows: non-NULL fact keys that match no dimension key.
+
+    Fact keys are pre-aggregated before the anti join: driver ids to one row
+    per driver, and city, code and date through the shared table of distinct
+    key combinations, so no anti join shuffles individual rides.
+    """
+    drivers_used = star.rides_df.groupBy("driver_id").agg(F.count(F.lit(1)).alias("_n"))
+    combos = star.keys()
     checks = [
-        ("driver_id", star.drivers, "driver_id"),
-        ("city", star.dim_city, "city"),
-        ("promo_code", star.dim_promo, "promo_code"),
-        ("date", star.dim_date, "date"),
+        ("driver_id", drivers_used, star.drivers),
+        ("city", combos.groupBy("city").agg(F.sum("n_rides").alias("_n")), star.dim_city),
+        ("promo_code", combos.groupBy("promo_code").agg(F.sum("n_rides").alias("_n")), star.dim_promo),
+        ("date", combos.groupBy("date").agg(F.sum("n_rides").alias("_n")), star.dim_date),
     ]
     return check_rows(
         [
-            ({"table_name": "rides", "column_name": c}, foreign_key_violations(star.rides, c, dim, k))
-            for c, dim, k in checks
+            ({"table_name": "rides", "column_name": c}, foreign_key_violations(used, c, dim, c, weight="_n"))
+            for c, used, dim in checks
         ]
     )
 
 
+FACT_FOREIGN_KEYS = ["driver_id", "city", "promo_code", "date"]
+
+
+def _ride_key_counts(star: StarSchema) -> DataFrame:
+    """One pass over the staged ride keys: rows, distinct ride ids, NULLs per foreign key."""
+    return star.rides_df.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("ride_id").alias("n_ids"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in FACT_FOREIGN_KEYS],
+    )
+
+
 def constraint_checks(star: StarSchema) -> DataFrame:
     """All 17 declared constraints: ``table_name, check_name, column_name, n_violations``."""
     parts = [
