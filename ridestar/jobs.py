@@ -230,6 +230,19 @@ def away_rides_by_driver_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.away_rides_by_driver_city(_enriched(spark, data_dir))
 
 
+def city_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exploration.city_pair_flows(_enriched(spark, data_dir))
+
+
+def driver_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exploration.driver_monthly_activity(_enriched(spark, data_dir))
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_table(spark, data_dir, "trip_log", spread_by="Ride_ID")
+    return exploration.late_line_report(incremental.ride_lines(landed))
+
+
 def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.distance_histogram(_enriched(spark, data_dir))
 

@@ -135,6 +135,65 @@ def away_rides_by_driver_city(enriched: DataFrame) -> DataFrame:
     )
 
 
+def city_pair_flows(enriched: DataFrame) -> DataFrame:
+    """Rides per (driver home city, ride city) pair, both known: the detail behind away rides."""
+    both = enriched.where(F.col("city_ride").isNotNull() & F.col("city_driver").isNotNull())
+    return both.groupBy("city_driver", "city_ride").agg(F.count(F.lit(1)).alias("n_rides"))
+
+
+def driver_monthly_activity(enriched: DataFrame) -> DataFrame:
+    """Per driver id and calendar month of the ride: rides, fare total and active days.
+
+    Rides without a date are left out; ``total_fare`` skips missing fares and
+    is NULL when all are missing; ``active_days`` counts distinct ride dates.
+    """
+    dated = enriched.where(F.col("date").isNotNull())
+    return dated.groupBy(
+        "driver_id",
+        F.year("date").cast("int").alias("year"),
+        F.month("date").cast("int").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("n_rides"),
+        F.sum("fare").alias("total_fare"),
+        F.count_distinct("date").alias("active_days"),
+    )
+
+
+# Delay buckets of a landed line: days between ride date and load date, as (label, lowest day, highest day).
+DELAY_BUCKETS = (
+    ("same_day", None, 0),
+    ("next_day", 1, 1),
+    ("2_to_7_days", 2, 7),
+    ("8_to_30_days", 8, 30),
+    ("31_to_365_days", 31, 365),
+    ("over_a_year", 366, None),
+)
+
+
+def late_line_report(lines: DataFrame) -> DataFrame:
+    """Landed ride lines by delay between the ride date and the load date (UTC).
+
+    ``lines`` are clean ride lines with ``loaded_at``.  Lines without a ride
+    date form the bucket ``no_ride_date``; a line loaded before its ride date
+    counts as ``same_day``.  Sizes the correction window the streams must
+    accept.
+    """
+    load_date_utc = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    days = F.datediff(load_date_utc, F.col("date"))
+    bucket = F.when(F.col("date").isNull(), F.lit("no_ride_date"))
+    for label, lo, hi in DELAY_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days <= hi)
+        bucket = bucket.when(cond, F.lit(label))
+    return lines.groupBy(bucket.alias("delay_bucket")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max(days).alias("max_delay_days"),
+    )
+
+
 def fare_quantiles_by_city(clean: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 99th percentile fare per city, with the exact count of fares.
 
