@@ -22,8 +22,6 @@ from ridestar.sources.table_store import VersionedTable
 # Order that decides which landed line of a key is current.
 LATEST_ORDER = ["loaded_at", "source_file"]
 
-REJECT_REASONS = ["repeated_ride_id", "missing_driver_id", "unknown_driver", "missing_city", "missing_date"]
-
 
 def rejected_rides(landed: DataFrame, drivers: DataFrame) -> DataFrame:
     """One row per landed ride line and broken fact rule: ``ride_id, reason, source_file, loaded_at, raw_date``.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some reports return.
+"""Independent SQL (DuckDB dialect) stating what some reports return.
 
 Each ``<report>.sql`` file reads the landed tables ``trip_log``,
 ``driver_roster``, ``promo_rules`` and ``city_regions`` as views and
@@ -31,7 +31,7 @@ def load(report: str) -> str:
 
 
 def load_all() -> dict[str, str]:
-    """Every report that has reference SQL, by name."""
+    """Every report that has independent SQL, by name."""
     names = sorted(
         p.name[:-4]
         for p in resources.files(__package__).iterdir()

@@ -168,17 +168,11 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def raw_text(df: DataFrame, header: str) -> Column:
-    """A landed column exactly as it arrived, untrimmed."""
-    return resolve(df, header)
-
-
 __all__ = [
     "DRIVER_FIELDS",
     "RIDE_FIELDS",
     "Field",
     "landed_schema",
-    "raw_text",
     "read_landed_csv",
     "read_table",
     "trim_space",

@@ -1,4 +1,4 @@
-"""Each report with reference SQL gives the same rows in Spark as its SQL gives in DuckDB."""
+"""Each report with independent SQL gives the same rows in Spark as its SQL gives in DuckDB."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def job(name: str):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("report", sorted(load_all()))
-def test_report_matches_reference_sql(spark, report, scale):
+def test_report_matches_independent_sql(spark, report, scale):
     folder = data_dir(scale)
     expected = duckdb_result(folder, load(report))
     assert_same_rows(job(report)(spark, folder), expected)

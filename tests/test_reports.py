@@ -1,4 +1,4 @@
-"""Reports without exact reference SQL: approximate quantiles, CSV round trips, the report bundle, plans."""
+"""Reports without exact independent SQL: approximate quantiles, CSV round trips, the report bundle, plans."""
 
 from __future__ import annotations
 
