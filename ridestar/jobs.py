@@ -333,9 +333,7 @@ def fact_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rides_analytics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide view, also published as the temporary view ``v_rides_analytics``."""
-    view = _view(spark, data_dir)
-    view.createOrReplaceTempView(warehouse.VIEW_NAME)
-    return spark.table(warehouse.VIEW_NAME)
+    return warehouse.register_analytics_view(_star(spark, data_dir))
 
 
 def primary_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:

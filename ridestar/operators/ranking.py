@@ -36,6 +36,15 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[str]
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *columns)
 
 
+def sort_desc(df: DataFrame, metric: str, ties: Sequence[str]) -> DataFrame:
+    """``df`` largest ``metric`` first, NaN and NULL last, equal values in ``ties`` order.
+
+    For small report tables (one row per city, code or driver record); the
+    explicit tie-breakers make the order reproducible.
+    """
+    return df.orderBy(nan_last_desc(F.col(metric)), *[F.col(t).asc_nulls_last() for t in ties])
+
+
 def nan_last_desc(col: Column) -> Column:
     """Descending order key that puts NaN together with NULL, last."""
     return F.when(~F.isnan(col), col).desc_nulls_last()

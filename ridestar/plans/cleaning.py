@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridestar.functions import dates, measures
 from ridestar.functions.rules import NO_PROMO
-from ridestar.sources.landed import RIDE_FIELDS, read_landed_csv, typed_drivers, typed_rides
+from ridestar.sources.landed import RIDE_FIELDS
 
 RIDE_COLUMNS = [f.name for f in RIDE_FIELDS]
 
@@ -29,12 +29,12 @@ EXPORT_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue"
 
 def clean_rides(typed: DataFrame) -> DataFrame:
     """Typed ride lines with ``date`` parsed and missing ``promo_code`` as ``NO_PROMO``."""
-    return typed.withColumns(
-        {
-            "date": dates.parse_ride_date(F.col("date")),
-            "promo_code": F.coalesce(F.col("promo_code"), F.lit(NO_PROMO)),
-        }
-    )
+    return fill_promo_code(typed.withColumn("date", dates.parse_ride_date(F.col("date"))))
+
+
+def fill_promo_code(rides: DataFrame, code: str = NO_PROMO) -> DataFrame:
+    """A missing promotion code becomes ``code``; every other code stays as it is."""
+    return rides.withColumn("promo_code", F.coalesce(F.col("promo_code"), F.lit(code)))
 
 
 def bad_ride_dates(typed: DataFrame) -> DataFrame:
@@ -92,12 +92,6 @@ def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def typed_landed_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Typed reading of landed CSV files of ``kind`` ``rides`` or ``drivers``."""
-    raw = read_landed_csv(spark, path)
-    return typed_rides(raw) if kind == "rides" else typed_drivers(raw)
-
-
 CLEAN_RIDES_SCHEMA = (
     "ride_id bigint, driver_id bigint, city string, date date, distance_km double, duration_min double, "
     "fare double, rating double, promo_code string"

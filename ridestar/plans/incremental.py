@@ -107,9 +107,7 @@ def register_published_view(spark: SparkSession, root: str, name: str = warehous
     star = published_star(spark, root)
     if star is None:
         raise RuntimeError(f"no warehouse is published under {root}")
-    view = warehouse.rides_analytics_view(star)
-    view.createOrReplaceTempView(name)
-    return spark.table(name)
+    return warehouse.register_analytics_view(star, name)
 
 
 def current_rides_table(spark: SparkSession, root: str) -> VersionedTable:

@@ -167,11 +167,12 @@ class StarSchema:
 def star_schema(clean_rides: DataFrame, typed_drivers: DataFrame, rules: DataFrame, regions: DataFrame) -> StarSchema:
     """Builds (lazily) the staging tables, four dimensions and the fact.
 
-    The city, promotion and date dimensions all come from one aggregate of
-    the distinct ``(city, promo_code, date)`` combinations of the rides.  Its
-    size is bounded by those key cardinalities rather than by the number of
-    rides, and the three dimensions share its shuffle instead of each
-    scanning the rides.
+    The city, promotion and date dimensions come from the distinct
+    ``(city, promo_code, date)`` combinations of the rides, a table bounded by
+    those key cardinalities rather than by the number of rides.  Column
+    pruning reduces each dimension to a distinct aggregate of its own key
+    column, which reads one column and pre-aggregates before its shuffle; the
+    constraint checks reuse the combination table itself.
     """
     rides_df = staged_rides(clean_rides)
     drivers_df = staged_drivers(typed_drivers)
@@ -232,6 +233,12 @@ def rides_analytics_view(star: StarSchema) -> DataFrame:
     )
 
 
+def register_analytics_view(star: StarSchema, name: str = VIEW_NAME) -> DataFrame:
+    """Publishes the wide view under ``name`` (replacing it) and returns it; queries inline it."""
+    rides_analytics_view(star).createOrReplaceTempView(name)
+    return star.rides.sparkSession.table(name)
+
+
 def primary_key_checks(star: StarSchema) -> DataFrame:
     """Seven rows ``table_name, column_name, n_violations``: rows minus distinct non-NULL keys.
 

@@ -168,11 +168,23 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_rides_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landed ride CSV files under ``path`` in the typed reading."""
+    return typed_rides(read_landed_csv(spark, path))
+
+
+def read_drivers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landed driver CSV files under ``path`` in the typed reading."""
+    return typed_drivers(read_landed_csv(spark, path))
+
+
 __all__ = [
     "DRIVER_FIELDS",
     "RIDE_FIELDS",
     "Field",
     "landed_schema",
+    "read_drivers_csv",
+    "read_rides_csv",
     "read_landed_csv",
     "read_table",
     "trim_space",

@@ -254,3 +254,20 @@ def test_columns_bind_by_name(spark, scratch):
     b = typed_rides(read_landed_csv(spark, _csv(scratch, "b", shuffled)))
     assert a.columns == b.columns
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_csv_readers_sort_and_view_registration(spark, scratch):
+    from ridestar.operators.ranking import sort_desc
+    from ridestar.sources.landed import read_drivers_csv, read_rides_csv
+
+    rides = read_rides_csv(spark, _csv(scratch, "r", RIDES_CSV))
+    drivers = read_drivers_csv(spark, _csv(scratch, "d", DRIVERS_CSV))
+    assert rides.count() == 8 and drivers.where("driver_id = 104").collect()[0]["name"] == "Lee, Jo"
+    clean = cleaning.clean_rides(rides)
+    assert clean.where("promo_code = 'NO_PROMO'").count() == 2
+    summary = exploration.driver_summary(cleaning.enriched_rides(clean, drivers))
+    assert [r["driver_id"] for r in sort_desc(summary, "avg_fare", ["driver_id"]).collect()] == [102, 103, 101, 104]
+    star = warehouse.star_schema(clean, drivers, _rules(spark), _regions(spark))
+    view = warehouse.register_analytics_view(star)
+    assert spark.sql(f"SELECT count(*) FROM {warehouse.VIEW_NAME}").collect()[0][0] == 8
+    assert view.columns[:3] == ["ride_id", "driver_id", "driver_name"]
