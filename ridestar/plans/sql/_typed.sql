@@ -141,16 +141,16 @@ fact_t AS (
     SELECT
         r.ride_id, r.driver_id, r.city, r.promo_code, r.date,
         r.distance_km, r.duration_min, r.fare, r.rating,
-        CASE WHEN r.t10 <> 0 THEN sign(r.d10) * ((12000 * abs(r.d10) + r.t10) // (2 * r.t10)) / 100.0 END AS speed_kmh,
-        CASE WHEN r.t10 <> 0 THEN sign(r.f100) * ((2000 * abs(r.f100) + r.t10) // (2 * r.t10)) / 10000.0 END
+        CAST(CASE WHEN r.t10 <> 0 THEN sign(r.d10) * ((12000 * abs(r.d10) + r.t10) // (2 * r.t10)) / 100.0 END AS DECIMAL(10,2)) AS speed_kmh,
+        CAST(CASE WHEN r.t10 <> 0 THEN sign(r.f100) * ((2000 * abs(r.f100) + r.t10) // (2 * r.t10)) / 10000.0 END AS DECIMAL(10,4))
             AS revenue_per_min,
         coalesce(r.distance_km > 40, false) AS long_ride,
-        CASE WHEN p.promo_type = 'PERCENTAGE' THEN
+        CAST(CASE WHEN p.promo_type = 'PERCENTAGE' THEN
                  sign(r.f100) * ((2 * abs(r.f100) * CAST(round(p.discount_percent * 10000) AS BIGINT)
                                   + (10000 - CAST(round(p.discount_percent * 10000) AS BIGINT)))
                                  // (2 * (10000 - CAST(round(p.discount_percent * 10000) AS BIGINT)))) / 100.0
              WHEN p.promo_type = 'FIXED' THEN CAST(p.discount_fixed_amount AS DOUBLE)
-             ELSE 0.0 END AS discount_amount
+             ELSE 0.0 END AS DECIMAL(10,2)) AS discount_amount
     FROM staged_rides_t r
     LEFT JOIN promo_rules p ON r.promo_code = p.promo_code
 ),
