@@ -137,3 +137,14 @@ def test_staging_loaded_from_export_equals_direct_staging(spark, scratch):
     loaded = incremental.load_staging(spark, f"{scratch}/drivers_csv", "drivers")
     direct = warehouse.staged_drivers(drivers)
     assert loaded.exceptAll(direct).count() == 0 and direct.exceptAll(loaded).count() == 0
+
+
+def test_command_line_writes_a_report(spark, scratch):
+    from ridestar.__main__ import main, reports
+
+    assert {"city_summary", "typed_rides", "build_star_schema"} <= set(reports())
+    folder = data_dir("sf0.001")
+    assert main(["rides_by_city", folder, f"{scratch}/out"]) == 0
+    written = spark.read.parquet(f"{scratch}/out")
+    expected = jobs.rides_by_city(spark, folder)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
