@@ -107,6 +107,28 @@ def test_plans_have_no_python_udf(spark, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_top_k_is_a_distributed_take_and_small_dimensions_broadcast(spark):
+    folder = data_dir("sf0.01")
+    top = jobs.top_drivers_by_fare(spark, folder)
+    assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+    view = jobs.rides_analytics_view(spark, folder)
+    view.write.format("noop").mode("overwrite").save()
+    final = view._jdf.queryExecution().executedPlan().toString()
+    assert final.count("BroadcastHashJoin") >= 4
+
+
+def test_sketch_profile_keeps_exact_extremes(spark):
+    folder = data_dir("sf0.01")
+    typed = jobs._typed_rides(spark, folder)
+    from ridestar.operators.profiling import numeric_profile
+
+    exact = {r["column_name"]: r for r in numeric_profile(typed, jobs.RIDE_NUMERIC).collect()}
+    sketch = {r["column_name"]: r for r in numeric_profile(typed, jobs.RIDE_NUMERIC, exact=False).collect()}
+    for name, row in exact.items():
+        assert sketch[name]["p0"] == row["p0"] and sketch[name]["p100"] == row["p100"]
+        assert sum(sketch[name]["hist"]) == sum(row["hist"])
+
+
 def test_filters_and_pruning_reach_the_scan(spark):
     enriched = cleaning.enriched_rides(jobs._clean_rides(spark, data_dir("sf0.01")), jobs._typed_drivers(spark, data_dir("sf0.01")))
     query = enriched.where(F.col("ride_id") > 40000000100).select("ride_id", "fare")
