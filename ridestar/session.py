@@ -25,7 +25,8 @@ def build_session(
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions (one fleet driver can hold a large
-    share of all rides).  The UI stays off: batch jobs need no web server.
+    share of all rides).  Checkpoint files are removed once nothing refers to
+    them any more.  The UI stays off: batch jobs need no web server.
     """
     builder = SparkSession.builder
     for key, value in (conf or {}).items():
@@ -39,6 +40,7 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
