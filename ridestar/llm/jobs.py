@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.llm import decontamination, line_dedup, quality_rules, simhash
+from ridestar.llm.bpe import BpeColumns
 from ridestar.llm.common import read
 
 
@@ -45,3 +46,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicates(read(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def encoded(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """``document`` (all its columns), its token ``ids`` and the text ``decoded`` from them."""
+    bpe = BpeColumns(spark)
+    rows = documents.select(F.struct("*").alias("document"), bpe.ids(F.col("text")).alias("ids"))
+    return rows.withColumn("decoded", bpe.text(F.col("ids")))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digests of each document's token ids and of the text decoded from them."""
+    rows = encoded(spark, read(spark, data_dir, "documents").select("doc_id", "text"))
+    return rows.select(
+        "document.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
