@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridestar.llm import decontamination, line_dedup, quality_rules, simhash
 from ridestar.llm.common import read, stored
+from ridestar.llm.jobs import encoded
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -42,11 +43,17 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return decontamination.remove_passages(docs, read(spark, sf_dir, "benchmark"))
 
 
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Id, token ids and decoded text of each document."""
+    return encoded(spark, docs).select("document.doc_id", "ids", "decoded")
+
+
 STAGES: list[tuple[str, Stage]] = [
     ("quality rules", keep_usual_documents),
     ("line dedup", remove_boilerplate),
     ("near-dedup", keep_one_of_each_group),
     ("decontamination", remove_benchmark_passages),
+    ("tokenization", tokenize),
 ]
 
 
