@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.llm import decontamination, line_dedup, quality_rules, simhash
+from ridestar.llm import decontamination, line_dedup, quality_rules, simhash, token_files
 from ridestar.llm.bpe import BpeColumns
 from ridestar.llm.common import read
+from ridestar.session import run_folder
 
 
 def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of each document's ids in newly written token files."""
+    path = f"{run_folder(spark, 'token-files')}/ids"
+    token_files.write_tokens(read(spark, data_dir, "documents"), path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
