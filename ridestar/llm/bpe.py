@@ -19,6 +19,7 @@ import os
 import re
 from array import array
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridestar.llm.common import Memo, strings
+from ridestar.llm.common import Memo, byte_characters, strings
 from ridestar.llm.merge_automaton import MergeAutomaton
 
 #: str.split() also splits at these, which are no white space to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
-#: The tokenizer's own split, for printable ASCII in lower case.
-PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: The tokenizer's own split, for lower-case texts of Latin characters without blanks.
+LATIN = re.compile("[!-~¡-ɏ]*")
+LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ɏ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ɏ0-9²³¹¼½¾]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,15 +56,17 @@ class WordCodec:
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.labels = {i: token for token, i in [*model["vocab"].items(), *self.special.items()]}
         self.automaton = MergeAutomaton(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        self.words = Memo(lambda word: array("i", self.automaton.tokens(word)).tobytes())
         self.chunks = Memo(self._chunk)
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a text without white space."""
-        if chunk.isascii() and chunk.isprintable():
-            return b"".join(map(self.words.__getitem__, PLAIN.findall(chunk.lower())))
-        words = self.splitter.pre_tokenizer.pre_tokenize_str(self.splitter.normalizer.normalize_str(chunk))
-        return b"".join(self.words[word] for word, _ in words)
+        lower = chunk.lower()
+        if LATIN.fullmatch(lower):
+            words = map(byte_characters, LATIN_WORDS.findall(lower))
+        else:
+            normal = self.splitter.normalizer.normalize_str(chunk)
+            words = (word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(normal))
+        return array("i", chain.from_iterable(map(self.automaton.tokens, words))).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as 32-bit integers."""

@@ -42,10 +42,21 @@ def strings(texts: pa.Array) -> list[str]:
     return [t or "" for t in texts.to_pylist()]
 
 
+#: Byte-level tokenizers write each byte as one visible character: visible Latin-1
+#: characters stand for themselves, all other bytes for those from 256 on, in order.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
+
+
+def byte_characters(text: str) -> str:
+    """The text's UTF-8 bytes as byte-level tokenizers write them."""
+    return text.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+
+
 class Memo(dict):
     """Results of a function by argument, forgotten all at once when they outgrow ``limit``."""
 
-    def __init__(self, function: Callable, limit: int = 400_000):
+    def __init__(self, function: Callable, limit: int = 700_000):
         super().__init__()
         self.function, self.limit = function, limit
 

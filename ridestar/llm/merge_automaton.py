@@ -63,26 +63,28 @@ class MergeAutomaton:
     def tokens(self, word: str) -> list[int]:
         """Ids of the word's tokens.
 
-        For each prefix there is one token that the automaton can end it with;
-        the last one leads back through the others.
+        Follows the arc of the longest token first and steps back where none leads
+        on.  Only one path reads a given beginning of the word, so a place that was
+        left once is never tried again.
         """
-        whole = self.vocabulary.get(word + self.end)
-        if whole is not None and self.readable[whole]:
-            return [whole]
-        size, longest = len(word), self.longest
-        token_of, readable, arcs = self.vocabulary.get, self.readable, self.arcs
-        last = [-1] * (size + 1)
-        begins = [0] * (size + 1)
-        for stop in range(1, size + 1):
-            text = word if stop < size else word + self.end
-            until = stop if stop < size else len(text)
-            for start in range(stop - longest if stop > longest else 0, stop):
-                token = token_of(text[start:until])
-                if token is not None and (arcs[last[start], token] if start else readable[token]):
-                    last[stop], begins[stop] = token, start
+        size, longest, token_of, arcs = len(word), self.longest, self.vocabulary.get, self.arcs
+        found: list[int] = []
+        begins: list[int] = []
+        left: set[int] = set()
+        at, stop = 0, min(size, longest)
+        while at < size:
+            while stop > at:
+                token = token_of(word[at:stop] if stop < size else word[at:] + self.end)
+                if token is not None and stop not in left and (arcs[found[-1], token] if at else self.readable[token]):
+                    found.append(token)
+                    begins.append(at)
+                    at, stop = stop, min(size, stop + longest)
                     break
-        found, at = [], size
-        while at:
-            found.append(last[at])
-            at = begins[at]
-        return found[::-1]
+                stop -= 1
+            else:
+                if not found:
+                    raise ValueError(f"no tokens for {word!r}")
+                left.add(at)
+                found.pop()
+                at, stop = begins.pop(), at - 1
+        return found

@@ -16,7 +16,9 @@ other columns are not written.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -29,13 +31,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridestar.llm.bpe import tokenizer_file
-from ridestar.llm.common import Memo, strings
+from ridestar.llm.common import Memo, byte_characters, strings
 from ridestar.llm.rans import Coder, frequency_table
 
 END_ID = 2
 SEGMENT = 1 << 22
 BLOCK = 1 << 19
 
+#: The tokenizer's own split, for texts of Latin characters with no blank but the plain one.
+LATIN = re.compile("[ -~¡-ɏ]*")
+LATIN_WORDS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+| ?[0-9²³¹¼½¾]+| ?[^ A-Za-zªµºÀ-ÖØ-öø-ɏ0-9²³¹¼½¾]+| +(?! )| +"
+)
+
 SEGMENTS = (
     "part int, segment int, n_ids bigint, table binary, "
     "blocks array<struct<first bigint, doc_ids array<bigint>, lengths array<int>, ids binary>>"
@@ -59,18 +67,28 @@ class SpacedEncoder:
     def __init__(self, content: str):
         self.library = Tokenizer.from_str(content)
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        self.parts = Memo(self._ids)
+        self.model = self.library.model
+        self.words = Memo(self._word)
+
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a word that follows a blank; None if it can only be encoded with its text."""
+        if not word or word[0].isspace() or word[-1].isspace() or any(s in word for s in self.special):
+            return None
+        if not LATIN.fullmatch(word):
+            return self._ids(" " + word)
+        parts = map(byte_characters, LATIN_WORDS.findall(" " + word))
+        return array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers."""
-        words = text.split(" ")
-        plain = all(words) and not any(s in text for s in self.special)
-        if not plain or any(w[0].isspace() or w[-1].isspace() for w in words if not w.isalpha()):
+        first, *words = text.split(" ")
+        ids = list(map(self.words.__getitem__, words))
+        if None in ids or first[-1:].isspace() or any(s in first for s in self.special):
             return self._ids(text)
-        return self.parts[words[0]] + b"".join([self.parts[" " + word] for word in words[1:]])
+        return b"".join([self._ids(first), *ids])
 
 
 @cache
