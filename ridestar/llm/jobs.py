@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.llm import decontamination, line_dedup, quality_rules, simhash, token_files
+from ridestar.llm import decontamination, line_dedup, quality_classifier, quality_rules, simhash, token_files, toxicity
 from ridestar.llm.bpe import BpeColumns
-from ridestar.llm.common import read
+from ridestar.llm.common import crc32_bucket, read, stored
 from ridestar.session import run_folder
 
 
@@ -74,3 +74,27 @@ def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def _learnable_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """Two thirds of the labels; those of the last third only serve to test a model."""
+    labels = read(spark, data_dir, "labels").where(crc32_bucket("doc_id", 3) != 1)
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, from a model trained on the learnable labels."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(documents, _learnable_labels(spark, data_dir, "toxic"))
+    held_out = (crc32_bucket("doc_id", 3) == 1).alias("held_out")
+    rows = documents.select("doc_id", held_out, toxicity.scored_by(model, F.col("text"), spark).alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, from a model trained on the learnable labels."""
+    documents = read(spark, data_dir, "documents").select("doc_id", quality_classifier.statistics("text").alias("statistics"))
+    labels = _learnable_labels(spark, data_dir, "quality")
+    rows = quality_classifier.classify(stored(documents, "document-statistics"), labels)
+    held_out = (crc32_bucket("doc_id", 3) == 1).alias("held_out")
+    return rows.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
