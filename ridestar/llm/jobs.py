@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.llm import decontamination, line_dedup, quality_classifier, quality_rules, simhash, token_files, toxicity
+from ridestar.llm import (
+    decontamination,
+    language_model,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_files,
+    toxicity,
+)
 from ridestar.llm.bpe import BpeColumns
 from ridestar.llm.common import crc32_bucket, read, stored
 from ridestar.session import run_folder
@@ -98,3 +107,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = quality_classifier.classify(stored(documents, "document-statistics"), labels)
     held_out = (crc32_bucket("doc_id", 3) == 1).alias("held_out")
     return rows.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document, from a model that learns from six sevenths of them."""
+    held_out = crc32_bucket("doc_id", 7) == 2
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    rows = language_model.score_texts(documents)
+    return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
