@@ -14,6 +14,7 @@ from ridestar.llm import (
     decontamination,
     language_model,
     line_dedup,
+    passage_dedup,
     quality_classifier,
     quality_rules,
     simhash,
@@ -115,3 +116,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
     rows = language_model.score_texts(documents)
     return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in earlier documents, and a digest of the rest."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    rows = passage_dedup.remove_repeated_passages(documents)
+    digest = F.sha2("cut.rest", 256).alias("kept_sha256")
+    return rows.select("document.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", digest)
