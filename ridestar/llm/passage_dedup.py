@@ -122,6 +122,11 @@ def _settle(group: list[tuple[bytes, list[int], list[int]]]) -> Iterator[tuple[i
     """Spans to remove among the suffixes with one anchor: (string, documents, starts) each."""
     if len({doc for _, docs, _ in group for doc in docs}) < 2:
         return
+    if len(group) == 1:  # the same strings everywhere
+        (suffix, docs, starts), size = group[0], len(group[0][0]) - len(GAP)
+        first = min(docs)
+        yield from ((doc, start, start + size) for doc, start in zip(docs, starts) if doc != first)
+        return
     texts, earliest = [], {}
     for suffix, docs, _ in group:
         after, before = suffix.split(GAP)
