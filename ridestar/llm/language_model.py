@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ridestar.llm.common import byte_strings, stored
 from ridestar.llm.subword_lattice import Pieces
 
-FREQUENT = 200_000
+FREQUENT = 500_000
 #: Taken off every count of a known word and given to the subword pieces.
 DISCOUNT = 0.75
 #: Distinct words that a task counts before it passes them on.
