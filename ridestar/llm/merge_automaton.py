@@ -37,7 +37,7 @@ class MergeAutomaton:
             self.order[a, b] = place
             self.gadgets[vocabulary[left + right]] = (place, a, b)
         self.readable = Memo(self._readable)
-        self.arcs = Memo(lambda pair: self.readable[pair[1]] and self._follows(*pair, len(self.order)), 2_000_000)
+        self.arcs = Memo(lambda pair: self.readable[pair[1]] and self._follows(*pair, len(self.order)))
 
     def _readable(self, token: int) -> bool:
         """Whether the token's own text is tokenized as just the token."""
