@@ -44,6 +44,8 @@ LATIN_WORDS = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+| ?[0-9²³¹¼½¾]+| ?[^ A-Za-zªµºÀ-ÖØ-öø-ɏ0-9²³¹¼½¾]+| +(?! )| +"
 )
 
+BLANK = byte_characters(" ")
+
 SEGMENTS = (
     "part int, segment int, n_ids bigint, table binary, "
     "blocks array<struct<first bigint, doc_ids array<bigint>, lengths array<int>, ids binary>>"
@@ -72,6 +74,8 @@ class SpacedEncoder:
 
     def _word(self, word: str) -> bytes | None:
         """Ids of a word that follows a blank; None if it can only be encoded with its text."""
+        if word.isascii() and word.isalpha():
+            return array("I", [token.id for token in self.model.tokenize(BLANK + word)]).tobytes()
         if not word or word[0].isspace() or word[-1].isspace() or any(s in word for s in self.special):
             return None
         if not LATIN.fullmatch(word):
