@@ -112,6 +112,8 @@ class BpeColumns:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            return pa.array([_codec(content).decode(ids or []) for ids in lists.to_pylist()], pa.string())
+            ends = np.cumsum([0, *(len(ids) if ids.is_valid else 0 for ids in lists)])
+            flat = lists.flatten().to_numpy()
+            return pa.array([_codec(content).decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
         return decode(ids)
