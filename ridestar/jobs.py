@@ -30,7 +30,7 @@ DRIVER_TEXT = {f.header: f.name for f in DRIVER_FIELDS if f.dtype == "string"}
 
 
 def _typed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_rides(read_table(spark, data_dir, "trip_log", spread_by="Ride_ID"))
+    return typed_rides(read_table(spark, data_dir, "trip_log"))
 
 
 def _typed_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exploration.driver_summary(_enriched(spark, data_dir))
+    return exploration.driver_record_summary(_clean_rides(spark, data_dir), _typed_drivers(spark, data_dir))
 
 
 def _star(spark: SparkSession, data_dir: str) -> warehouse.StarSchema:
@@ -155,7 +155,7 @@ def bad_ride_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantines every ride line that breaks a fact rule, written to its own table."""
-    landed = read_table(spark, data_dir, "trip_log", spread_by="Ride_ID")
+    landed = read_table(spark, data_dir, "trip_log")
     report = incremental.rejected_rides(landed, _typed_drivers(spark, data_dir))
     path = run_folder(spark, "rejected_rides")
     report.write.mode("overwrite").parquet(path)
@@ -235,11 +235,11 @@ def city_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exploration.driver_monthly_activity(_enriched(spark, data_dir))
+    return exploration.driver_monthly_activity(_clean_rides(spark, data_dir))
 
 
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = read_table(spark, data_dir, "trip_log", spread_by="Ride_ID")
+    landed = read_table(spark, data_dir, "trip_log")
     return exploration.late_line_report(incremental.ride_lines(landed))
 
 
@@ -387,7 +387,7 @@ def view_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges all landed ride lines into a current-rides table and returns it."""
     table = incremental.current_rides_table(spark, run_folder(spark, "current_rides"))
-    incremental.upsert_ride_lines(table, read_table(spark, data_dir, "trip_log", spread_by="Ride_ID"))
+    incremental.upsert_ride_lines(table, read_table(spark, data_dir, "trip_log"))
     return table.read()
 
 
@@ -401,7 +401,7 @@ def driver_roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_rides_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the landed ride files into the stored fact and returns it."""
     table = incremental.current_rides_table(spark, run_folder(spark, "fact_rides"))
-    incremental.merge_into_fact(table, read_table(spark, data_dir, "trip_log", spread_by="Ride_ID"), read_table(spark, data_dir, "promo_rules"))
+    incremental.merge_into_fact(table, read_table(spark, data_dir, "trip_log"), read_table(spark, data_dir, "promo_rules"))
     return incremental.read_fact(table)
 
 

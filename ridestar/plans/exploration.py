@@ -80,6 +80,26 @@ def driver_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+def driver_record_summary(rides: DataFrame, drivers: DataFrame) -> DataFrame:
+    """``driver_summary`` of clean rides and typed driver lines, without joining single rides.
+
+    Rides are aggregated per driver id first, so an id that drives a large share of
+    all rides is one row in the join, and all versions of a driver have the very same
+    means.  A record that repeats on several lines counts its rides once per line.
+    """
+    by_driver = rides.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("rides"),
+        strict_avg(F.col("fare")).alias("avg_fare"),
+        strict_avg(F.col("rating")).alias("avg_rating_rides"),
+        strict_avg(F.col("distance_km")).alias("avg_distance"),
+    )
+    records = drivers.withColumnRenamed("city", "city_driver").groupBy(*DRIVER_KEYS).agg(F.count(F.lit(1)).alias("lines"))
+    n_rides = F.col("rides") * F.coalesce(F.col("lines"), F.lit(1))
+    return by_driver.join(records, "driver_id", "left").select(
+        *DRIVER_KEYS, n_rides.alias("n_rides"), "avg_fare", "avg_rating_rides", "avg_distance"
+    )
+
+
 def rating_distribution(enriched: DataFrame) -> DataFrame:
     """``rating, n_rides`` per exact rating value; NULL is its own row."""
     return enriched.groupBy("rating").agg(F.count(F.lit(1)).alias("n_rides"))
@@ -141,13 +161,13 @@ def city_pair_flows(enriched: DataFrame) -> DataFrame:
     return both.groupBy("city_driver", "city_ride").agg(F.count(F.lit(1)).alias("n_rides"))
 
 
-def driver_monthly_activity(enriched: DataFrame) -> DataFrame:
-    """Per driver id and calendar month of the ride: rides, fare total and active days.
+def driver_monthly_activity(rides: DataFrame) -> DataFrame:
+    """Per driver id and calendar month of the ride: clean ride lines, fare total and active days.
 
     Rides without a date are left out; ``total_fare`` skips missing fares and
     is NULL when all are missing; ``active_days`` counts distinct ride dates.
     """
-    dated = enriched.where(F.col("date").isNotNull())
+    dated = rides.where(F.col("date").isNotNull())
     return dated.groupBy(
         "driver_id",
         F.year("date").cast("int").alias("year"),
@@ -286,6 +306,12 @@ def eda_report(enriched: DataFrame) -> DataFrame:
     add("rides_by_city", rides_by_city(enriched), F.col("city_ride"), ["n_rides"])
     add("city_summary", city, F.col("city_ride"), ["n_rides", *CITY_MEASURES, "long_ride_share"])
     add("promo_summary", promo, F.col("promo_code"), ["n_rides", "avg_distance", "avg_fare", "avg_rating", "total_discount"])
+    add(
+        "driver_summary",
+        drivers,
+        F.concat_ws(":", *DRIVER_KEYS),
+        ["n_rides", "avg_fare", "avg_rating_rides", "avg_distance"],
+    )
     add("rating_distribution", rating_distribution(enriched), F.col("rating"), ["n_rides"])
     add("city_metric_ranking", city_metric_ranking(city), F.concat_ws(":", "metric", "rank", "city_ride"), ["value"])
     add("promo_metric_ranking", promo_metric_ranking(promo), F.concat_ws(":", "metric", "rank", "promo_code"), ["value"])

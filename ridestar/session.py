@@ -9,7 +9,6 @@ setting gets a fresh folder of its own, which is the case in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,7 +75,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -7,7 +7,9 @@ with sign -1 and their new version with sign +1 to a per-(city, date)
 delta that is added to the totals table.  A correction therefore moves its
 ride's old values out and new values in, whatever the delay of the line.
 
-Both tables are ``VersionedTable`` stores whose commits record the batch id.
+Both tables are ``VersionedTable`` stores whose commits record the batch: its id
+and that of the streaming query, which changes when progress is lost and ids start
+again.  A batch that is read anew finds its rides unchanged and adds nothing.
 If a run stops after the rides commit but before the totals commit, the
 replayed batch finds the rides already applied and takes the old versions
 from the previous, still readable, rides version, so the totals are fixed
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridestar.operators.latest import latest_per_key
 from ridestar.plans.incremental import LATEST_ORDER, ride_lines
-from ridestar.streaming.ride_ingest import FILES_PER_BATCH, landed_ride_stream, last_batch
+from ridestar.streaming.ride_ingest import FILES_PER_BATCH, landed_ride_stream
 from ridestar.sources.table_store import VersionedTable
 
 GROUP = ["city", "date"]
@@ -72,22 +74,35 @@ def add_deltas(totals: DataFrame | None, deltas: DataFrame) -> DataFrame:
     return merged.where(F.col("n_rides") != 0)
 
 
+def batch_meta(batch: DataFrame, batch_id: int) -> dict:
+    """What commits record of a micro-batch: its id, and that of its streaming query if there is one."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return {"batch_id": batch_id, "query": query}
+
+
+def is_recorded(table: VersionedTable, meta: dict) -> bool:
+    """Whether the table's last commit is that of this batch."""
+    record = table.current()
+    return record is not None and all(record["meta"].get(k) == v for k, v in meta.items())
+
+
 def apply_batch(rides: VersionedTable, totals: VersionedTable, batch: DataFrame, batch_id: int) -> None:
     """Applies one micro-batch to the current rides and to the totals, each exactly once."""
-    if batch_id <= last_batch(totals):
+    meta = batch_meta(batch, batch_id)
+    if is_recorded(totals, meta):
         return
     incoming = latest_per_key(ride_lines(batch), "ride_id", LATEST_ORDER)
     keys = incoming.select(F.col("ride_id").alias("_key"))
     rides_rec = rides.current()
-    if rides_rec is not None and int(rides_rec["meta"].get("batch_id", -1)) == batch_id:
+    if is_recorded(rides, meta):
         before_version = rides_rec["version"] - 1
         before = rides.read(version=before_version) if before_version >= 1 else None
     else:
         before = rides.read()
-        rides.upsert_latest(incoming, "ride_id", LATEST_ORDER, meta={"batch_id": batch_id})
+        rides.upsert_latest(incoming, "ride_id", LATEST_ORDER, meta=meta)
     after = rides.read()
     deltas = group_deltas(_touched(before, keys), _touched(after, keys))
-    totals.commit(add_deltas(totals.read(), deltas).coalesce(1), meta={"batch_id": batch_id})
+    totals.commit(add_deltas(totals.read(), deltas), meta=meta)
 
 
 def city_daily_totals(totals: VersionedTable) -> DataFrame:

@@ -2,10 +2,10 @@
 
 The landed folder is read as a file stream with the declared ride schema.
 Each micro-batch is cleaned and upserted by ``ride_id`` into a
-``VersionedTable``; its commit record stores the batch id.  Spark's
-checkpoint makes a restarted query resume at the first batch not yet
-marked done, and a batch whose id is already in the table is skipped, so no
-line is lost and none is applied twice.  There is no lateness cutoff: a
+``VersionedTable``.  Spark's checkpoint makes a restarted query resume at the
+first batch not yet marked done.  Applying a batch again changes nothing, so
+no line is lost or counted twice, even if the progress folder is lost and all
+files are read anew.  There is no lateness cutoff: a
 line loaded months after its ride still updates that ride.
 """
 
@@ -38,15 +38,8 @@ def landed_ride_stream(spark: SparkSession, path: str, files_per_batch: int = FI
     )
 
 
-def last_batch(table: VersionedTable) -> int:
-    rec = table.current()
-    return -1 if rec is None else int(rec["meta"].get("batch_id", -1))
-
-
 def apply_ride_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Upserts one micro-batch, unless a commit already recorded it."""
-    if batch_id <= last_batch(table):
-        return
+    """Upserts one micro-batch; its id is only recorded."""
     table.upsert_latest(ride_lines(batch), "ride_id", LATEST_ORDER, meta={"batch_id": batch_id})
 
 

@@ -131,9 +131,24 @@ def test_stream_resumes_after_restart(spark, landing_files, expected_latest):
     final = ride_ingest.run_until_caught_up(spark, landing, folder, files_per_batch=1)
     _assert_latest(_as_frame(final), expected_latest)
     table = VersionedTable(spark, f"{folder}/table")
-    before = table.versions()
     ride_ingest.apply_ride_batch(table, spark.read.parquet(landing_files[0]), 0)
-    assert table.versions() == before
+    _assert_latest(_as_frame(table.read()), expected_latest)
+
+
+@pytest.mark.parametrize("stream", [ride_ingest, city_daily])
+def test_lines_landed_after_progress_was_lost_are_not_skipped(spark, landing_files, expected_latest, stream):
+    landing, lost, kept = (tempfile.mkdtemp(prefix=f"{name}-") for name in ("landing", "lost", "kept"))
+    land = lambda files: [shutil.copy(f, os.path.join(landing, os.path.basename(os.path.dirname(f)) + ".parquet")) for f in files]
+    land(landing_files[:2])
+    stream.run_until_caught_up(spark, landing, lost, files_per_batch=1)
+    for table in set(os.listdir(lost)) - {"progress"}:
+        shutil.copytree(f"{lost}/{table}", f"{kept}/{table}")
+    land(landing_files[2:])
+    rows = stream.run_until_caught_up(spark, landing, kept, files_per_batch=100)
+    if stream is ride_ingest:
+        _assert_latest(_as_frame(rows), expected_latest)
+    else:
+        assert {(r.city, r.date): r.n_rides for r in rows.collect()} == {k: v[0] for k, v in _batch_totals(expected_latest).items()}
 
 
 def _batch_totals(latest: pd.DataFrame) -> dict:
