@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.operators import profiling, quality
-from ridestar.plans import cleaning, dashboard, exploration, incremental, warehouse
+from ridestar.operators.latest import latest_per_key
+from ridestar.plans import audits, cleaning, dashboard, exploration, incremental, warehouse
 from ridestar.session import run_folder
 from ridestar.sources.landed import DRIVER_FIELDS, RIDE_FIELDS, read_table, typed_drivers, typed_rides
 from ridestar.streaming import city_daily, ride_ingest
@@ -413,3 +414,13 @@ def ride_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the landed ride lines into the per-city, per-day totals until all are processed."""
     return city_daily.run_until_caught_up(spark, f"{data_dir.rstrip('/')}/trip_log.parquet", run_folder(spark, "city_daily"))
+
+
+def driver_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = typed_drivers(read_table(spark, data_dir, "driver_roster"), keep=incremental.LATEST_ORDER)
+    return audits.driver_record_changes(lines)
+
+
+def promo_uplift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = incremental.ride_lines(read_table(spark, data_dir, "trip_log"))
+    return audits.promo_uplift_by_month(latest_per_key(lines, "ride_id", incremental.LATEST_ORDER))
