@@ -4,7 +4,9 @@
     python -m ridestar --list
 
 The report is any job of ``ridestar.jobs``; the output is written as Parquet
-(default) or CSV, replacing ``out``.  The session comes from ``spark-submit``
+(default) or CSV into the new folder ``out``; nested values become JSON text in
+CSV.  Jobs that keep tables or stream progress take their folder from ``--root``,
+so that the next run replaces, merges or resumes.  The session comes from ``spark-submit``
 settings when run there, or is a local one otherwise.
 """
 
@@ -15,8 +17,11 @@ import inspect
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from ridestar import jobs
+from ridestar.plans.cleaning import write_csv_export
 from ridestar.session import build_session
 
 
@@ -36,8 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ridestar", description=__doc__.split("\n\n")[0])
     parser.add_argument("report", nargs="?", help="report name, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder with trip_log.parquet, driver_roster.parquet, ...")
-    parser.add_argument("out", nargs="?", help="output folder (replaced)")
+    parser.add_argument("out", nargs="?", help="output folder, which must not exist yet")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--root", help="folder in which the job keeps its tables between runs")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
     available = reports()
@@ -50,12 +56,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown report {args.report!r}; see --list")
     active = SparkSession.getActiveSession()
     spark = active if active is not None else build_session()
-    df = available[args.report](spark, args.data_dir)
-    writer = df.write.mode("overwrite")
+    job = available[args.report]
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.report} keeps nothing between runs; leave out --root")
+    df = job(spark, args.data_dir, root=args.root) if args.root else job(spark, args.data_dir)
     if args.format == "csv":
-        writer.option("header", "true").option("nullValue", "NA").csv(args.out)
+        nested = [f.name for f in df.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+        write_csv_export(df.withColumns({name: F.to_json(name) for name in nested}), args.out)
     else:
-        writer.parquet(args.out)
+        df.write.parquet(args.out)
     return 0
 
 

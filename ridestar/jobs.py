@@ -6,7 +6,8 @@
 and returns a DataFrame; nothing is collected.  Jobs whose purpose is to
 write (exports, staging, quarantine, warehouse, upserts) write into a new
 folder under the session's checkpoint folder and return what they wrote,
-read back.
+read back.  Jobs with a ``root`` argument keep their tables and stream
+progress there instead, so that the next run replaces, merges or resumes.
 """
 
 from __future__ import annotations
@@ -59,8 +60,21 @@ def _star(spark: SparkSession, data_dir: str) -> warehouse.StarSchema:
     )
 
 
+def _staged_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.staged_rides(_clean_rides(spark, data_dir))
+
+
+def _staged_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.staged_drivers(_typed_drivers(spark, data_dir))
+
+
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.rides_analytics_view(_star(spark, data_dir))
+    return warehouse.unpublished_analytics_view(
+        fact_rides(spark, data_dir),
+        dim_drivers(spark, data_dir),
+        read_table(spark, data_dir, "promo_rules"),
+        read_table(spark, data_dir, "city_regions"),
+    )
 
 
 # Typed reading and profiles ------------------------------------------------
@@ -159,7 +173,7 @@ def rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, "trip_log")
     report = incremental.rejected_rides(landed, _typed_drivers(spark, data_dir))
     path = run_folder(spark, "rejected_rides")
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -303,38 +317,39 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the staging table rides_df and returns it read back."""
-    return incremental.write_staging(spark, _star(spark, data_dir).rides_df, run_folder(spark, "rides_df"))
+    """Writes the staging table rides_df with a report on its keys, and returns it read back."""
+    path = run_folder(spark, "rides_df")
+    return incremental.write_staging(spark, _staged_rides(spark, data_dir), path, "ride_id", ["driver_id"])
 
 
 def staged_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the staging table drivers_df and returns it read back."""
-    return incremental.write_staging(spark, _star(spark, data_dir).drivers_df, run_folder(spark, "drivers_df"))
+    """Writes the staging table drivers_df with a report on its key, and returns it read back."""
+    return incremental.write_staging(spark, _staged_drivers(spark, data_dir), run_folder(spark, "drivers_df"), "driver_id")
 
 
 def dim_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).drivers
+    return warehouse.dim_drivers(_staged_drivers(spark, data_dir))
 
 
 def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_city
+    return warehouse.dim_city(_clean_rides(spark, data_dir), read_table(spark, data_dir, "city_regions"))
 
 
 def dim_promo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_promo
+    return warehouse.dim_promo(_clean_rides(spark, data_dir), read_table(spark, data_dir, "promo_rules"))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_date
+    return warehouse.dim_date(_clean_rides(spark, data_dir))
 
 
 def fact_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).rides
+    return warehouse.fact_rides(_staged_rides(spark, data_dir), read_table(spark, data_dir, "promo_rules"))
 
 
 def rides_analytics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide view, also published as the temporary view ``v_rides_analytics``."""
-    return warehouse.register_analytics_view(_star(spark, data_dir))
+    return warehouse.register_analytics_view(_view(spark, data_dir))
 
 
 def primary_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,16 +357,16 @@ def primary_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.not_null_checks(_star(spark, data_dir))
+    return warehouse.not_null_checks(_staged_rides(spark, data_dir), dim_drivers(spark, data_dir))
 
 
 def foreign_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.foreign_key_checks(_star(spark, data_dir))
 
 
-def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds, validates and publishes the warehouse into a new folder; returns the 17 checks."""
-    return incremental.build_star_schema(spark, _star(spark, data_dir), run_folder(spark, "warehouse"))
+def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Builds, validates and publishes the warehouse under ``root``; returns the 17 checks."""
+    return incremental.build_star_schema(spark, _star(spark, data_dir), root or run_folder(spark, "warehouse"))
 
 
 # Dashboard panels and reconciliations ---------------------------------------
@@ -366,7 +381,7 @@ def weekday_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.weekly_rides(_star(spark, data_dir).rides)
+    return dashboard.weekly_rides(_staged_rides(spark, data_dir))
 
 
 def promo_share_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,42 +393,43 @@ def measure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
-    return dashboard.view_fact_reconciliation(star, warehouse.rides_analytics_view(star))
+    return dashboard.view_fact_reconciliation(
+        fact_rides(spark, data_dir), dim_drivers(spark, data_dir), _view(spark, data_dir)
+    )
 
 
 # Upserts and streams ---------------------------------------------------------
 
 
-def ride_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_upsert_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merges all landed ride lines into a current-rides table and returns it."""
-    table = incremental.current_rides_table(spark, run_folder(spark, "current_rides"))
+    table = incremental.current_rides_table(spark, root or run_folder(spark, "current_rides"))
     incremental.upsert_ride_lines(table, read_table(spark, data_dir, "trip_log"))
     return table.read()
 
 
-def driver_roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_roster_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merges all driver snapshot lines into a current-drivers table and returns it."""
-    table = incremental.current_rides_table(spark, run_folder(spark, "current_drivers"))
+    table = incremental.current_rides_table(spark, root or run_folder(spark, "current_drivers"))
     incremental.upsert_driver_lines(table, read_table(spark, data_dir, "driver_roster"))
     return incremental.current_drivers(table)
 
 
-def fact_rides_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_rides_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merges the landed ride files into the stored fact and returns it."""
-    table = incremental.current_rides_table(spark, run_folder(spark, "fact_rides"))
+    table = incremental.current_rides_table(spark, root or run_folder(spark, "fact_rides"))
     incremental.merge_into_fact(table, read_table(spark, data_dir, "trip_log"), read_table(spark, data_dir, "promo_rules"))
     return incremental.read_fact(table)
 
 
-def ride_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streams the landed ride lines into a current-rides table until all are processed."""
-    return ride_ingest.run_until_caught_up(spark, f"{data_dir.rstrip('/')}/trip_log.parquet", run_folder(spark, "ride_stream"))
+    return ride_ingest.run_until_caught_up(spark, f"{data_dir.rstrip('/')}/trip_log.parquet", root or run_folder(spark, "ride_stream"))
 
 
-def city_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_daily_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streams the landed ride lines into the per-city, per-day totals until all are processed."""
-    return city_daily.run_until_caught_up(spark, f"{data_dir.rstrip('/')}/trip_log.parquet", run_folder(spark, "city_daily"))
+    return city_daily.run_until_caught_up(spark, f"{data_dir.rstrip('/')}/trip_log.parquet", root or run_folder(spark, "city_daily"))
 
 
 def driver_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,38 +61,32 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     width ``(max - min) / (bins - 1)``; bins close on the right.  NULL, NaN
     and infinite values are dropped.  A group whose values are all equal
     gets one bin; a group with no kept value gets no rows.
+
+    Rows are first reduced to distinct values with their counts, so a group
+    that holds most rows is no larger than its number of different values.
     """
     by = list(by)
-    kept = df.select(*by, F.col(value).cast("double").alias("_x")).where(is_finite(F.col("_x")))
-    stats = kept.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.count("_x").alias("_c"))
+    values = (
+        df.select(*by, F.col(value).cast("double").alias("_x"))
+        .where(is_finite(F.col("_x")))
+        .groupBy(*by, "_x")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    stats = values.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.sum("_n").alias("_c")).where("_c > 0")
     if by:
-        stats = stats.withColumnsRenamed({k: f"_s_{k}" for k in by})
         cond = F.lit(True)
         for k in by:
             cond = cond & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
-        binned = kept.join(stats, cond)
+        binned = values.join(stats.withColumnsRenamed({k: f"_s_{k}" for k in by}), cond)
     else:
-        row = stats.first()
-        if row is None or row["_c"] == 0:
-            return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, n bigint")
-        binned = kept.withColumns({"_lo": F.lit(row["_lo"]), "_hi": F.lit(row["_hi"])})
+        binned = values.withColumns({edge: stats.select(edge).scalar() for edge in ("_lo", "_hi")})
     counted = (
         binned.withColumn("bin", exact_bin(F.col("_x"), F.col("_lo"), F.col("_hi"), bins))
         .groupBy(*by, "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_n").alias("n"))
     )
-    if by:
-        grid = stats.select(
-            *[F.col(f"_s_{k}").alias(k) for k in by],
-            "_lo",
-            "_hi",
-            F.explode(F.sequence(F.lit(0), F.when(F.col("_hi") == F.col("_lo"), 0).otherwise(bins - 1))).alias("bin"),
-        )
-    else:
-        last = 0 if row["_hi"] == row["_lo"] else bins - 1
-        grid = df.sparkSession.range(0, last + 1).select(
-            F.col("id").cast("int").alias("bin"), F.lit(row["_lo"]).alias("_lo"), F.lit(row["_hi"]).alias("_hi")
-        )
+    last = F.when(F.col("_hi") == F.col("_lo"), 0).otherwise(bins - 1)
+    grid = stats.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(0), last)).alias("bin"))
     counted = counted.withColumnsRenamed({k: f"_c_{k}" for k in [*by, "bin"]})
     cond = F.col("bin") == F.col("_c_bin")
     for k in by:

@@ -23,6 +23,9 @@ ENRICHED_COLUMNS = [
     "speed_kmh", "revenue_per_min", "long_ride", "discount_amount", "weekday", "week_number",
 ]
 
+# Most rows of one exported file.  A text may hold line breaks, so a file is read as a whole by one task.
+EXPORT_FILE_ROWS = 1_000_000
+
 # Options of the cleaned CSV exports: header row, RFC quoting, NA for missing.
 EXPORT_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NA", "encoding": "UTF-8"}
 
@@ -77,8 +80,8 @@ def enriched_rides(clean: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as a CSV folder with a header row; missing values as ``NA``; replaces ``path``."""
-    df.write.mode("overwrite").options(**EXPORT_CSV_OPTIONS).csv(path)
+    """Writes ``df`` as a CSV folder with a header row; missing values as ``NA``; ``path`` is new."""
+    df.write.options(**EXPORT_CSV_OPTIONS).option("maxRecordsPerFile", EXPORT_FILE_ROWS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -86,6 +89,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .options(**EXPORT_CSV_OPTIONS)
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridestar.functions import dates, measures
 from ridestar.operators.aggregates import count_true
 from ridestar.operators.joins import broadcast_if_small
-from ridestar.plans.warehouse import RIDE_MEASURE_COLUMNS, STAGED_DECIMAL, StarSchema
+from ridestar.plans.warehouse import RIDE_MEASURE_COLUMNS, STAGED_DECIMAL
 
 
 def monthly_revenue_by_region(view: DataFrame) -> DataFrame:
@@ -133,18 +133,14 @@ def measure_reconciliation(clean: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def view_fact_reconciliation(star: StarSchema, view: DataFrame) -> DataFrame:
-    """Fact rows, view rows, fact rows the view loses, and view rows added by repeated drivers."""
-    fact = star.rides
-    kept = fact
-    for key, dim in (
-        ("driver_id", star.drivers),
-        ("city", star.dim_city),
-        ("promo_code", star.dim_promo),
-        ("date", star.dim_date),
-    ):
-        keys = dim.select(F.col(key).alias(f"_k_{key}")).distinct()
-        kept = kept.join(keys, F.col(key) == F.col(f"_k_{key}"), "left_semi")
+def view_fact_reconciliation(fact: DataFrame, drivers: DataFrame, view: DataFrame) -> DataFrame:
+    """Fact rows, view rows, fact rows the view loses, and view rows added by repeated drivers.
+
+    The view can only keep rides with a city, a promotion code, a date and a known driver.
+    """
+    known = drivers.select(F.col("driver_id").alias("_known")).distinct()
+    keyed = fact.dropna(subset=["city", "promo_code", "date"])
+    kept = keyed.join(known, F.col("driver_id") == F.col("_known"), "left_semi")
     tagged = (
         fact.select(F.lit("fact").alias("_src"))
         .unionByName(view.select(F.lit("view").alias("_src")))

@@ -12,13 +12,19 @@ idempotent and order-independent, so re-merging a file changes nothing.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridestar.operators.quality import check_rows, not_null_violations, primary_key_violations
 from ridestar.plans import cleaning, warehouse
 from ridestar.sources.landed import typed_drivers, typed_rides
 from ridestar.sources.table_store import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # Order that decides which landed line of a key is current.
 LATEST_ORDER = ["loaded_at", "source_file"]
 
@@ -66,10 +72,23 @@ def load_staging(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return warehouse.staged_drivers(cleaning.read_csv_export(spark, path, cleaning.CLEAN_DRIVERS_SCHEMA))
 
 
-def write_staging(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
-    """Writes a staging table to ``path`` (replacing it) and returns it read back."""
-    staged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def write_staging(spark: SparkSession, staged: DataFrame, path: str, key: str, required: Sequence[str] = ()) -> DataFrame:
+    """Writes a staging table to the new folder ``path`` and returns it read back.
+
+    Staging declares its key and required columns without enforcing them.  How many
+    rows break each is counted in the written table, logged, and stored beside it
+    under ``<path>_key_report``: ``check_name, column_name, n_violations``.
+    """
+    staged.write.parquet(path)
+    written = spark.read.schema(staged.schema).parquet(path)
+    report = check_rows(
+        [({"check_name": "primary_key", "column_name": key}, primary_key_violations(written, key))]
+        + [({"check_name": "not_null", "column_name": c}, not_null_violations(written, c)) for c in required]
+    )
+    report.coalesce(1).write.parquet(f"{path}_key_report")  # one row per declared constraint
+    for row in spark.read.parquet(f"{path}_key_report").where("n_violations > 0").collect():
+        log.warning("%s: %d rows break %s on %s", path, row["n_violations"], row["check_name"], row["column_name"])
+    return written
 
 
 def build_star_schema(spark: SparkSession, star: warehouse.StarSchema, root: str) -> DataFrame:
@@ -107,7 +126,7 @@ def register_published_view(spark: SparkSession, root: str, name: str = warehous
     star = published_star(spark, root)
     if star is None:
         raise RuntimeError(f"no warehouse is published under {root}")
-    return warehouse.register_analytics_view(star, name)
+    return warehouse.register_analytics_view(warehouse.rides_analytics_view(star), name)
 
 
 def current_rides_table(spark: SparkSession, root: str) -> VersionedTable:

@@ -59,50 +59,58 @@ def dim_drivers(staged: DataFrame) -> DataFrame:
 def dim_city(rides: DataFrame, regions: DataFrame) -> DataFrame:
     """Each non-NULL ride city with state and region from ``regions`` (exact match), country constant."""
     cities = rides.select("city").where(F.col("city").isNotNull()).distinct()
+    return with_geography(cities, regions).select("city", "state", "country", "region")
+
+
+def with_geography(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Adds state, country and region of ``city``."""
     geo = broadcast_if_small(regions.select(F.col("city").alias("_g_city"), "state", "region"))
-    return cities.join(geo, F.col("city") == F.col("_g_city"), "left").select(
-        "city", "state", F.lit(COUNTRY).alias("country"), "region"
-    )
+    found = rows.join(geo, F.col("city") == F.col("_g_city"), "left").drop("_g_city")
+    return found.withColumn("country", F.lit(COUNTRY))
 
 
 def dim_promo(rides: DataFrame, rules: DataFrame) -> DataFrame:
     """Each promotion code of the rides with its rule; a code without a rule gets NONE, 0 and 0."""
-    codes = rides.select("promo_code").distinct()
+    return with_promo_rule(rides.select("promo_code").distinct(), rules)
+
+
+def with_promo_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Adds type, rate and fixed amount of ``promo_code``."""
     rule = broadcast_if_small(
         rules.select(
             F.col("promo_code").alias("_r_code"), "promo_type", "discount_percent", "discount_fixed_amount"
         )
     )
-    return codes.join(rule, F.col("promo_code") == F.col("_r_code"), "left").select(
-        "promo_code",
-        F.coalesce(F.col("promo_type"), F.lit("NONE")).alias("promo_type"),
-        F.coalesce(F.col("discount_percent").cast("decimal(5,4)"), F.lit(0).cast("decimal(5,4)")).alias(
-            "discount_percent"
-        ),
-        F.coalesce(F.col("discount_fixed_amount").cast(STAGED_DECIMAL), F.lit(0).cast(STAGED_DECIMAL)).alias(
-            "discount_fixed_amount"
-        ),
+    found = rows.join(rule, F.col("promo_code") == F.col("_r_code"), "left").drop("_r_code")
+    or_zero = lambda column, kind: F.coalesce(F.col(column).cast(kind), F.lit(0).cast(kind))
+    return found.withColumns(
+        {
+            "promo_type": F.coalesce(F.col("promo_type"), F.lit("NONE")),
+            "discount_percent": or_zero("discount_percent", "decimal(5,4)"),
+            "discount_fixed_amount": or_zero("discount_fixed_amount", STAGED_DECIMAL),
+        }
     )
 
 
 def dim_date(rides: DataFrame) -> DataFrame:
     """Each non-NULL ride date with calendar attributes; not a gap-free calendar."""
+    return with_calendar(rides.select("date").where(F.col("date").isNotNull()).distinct())
+
+
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Adds the calendar attributes of ``date``."""
     d = F.col("date")
-    return (
-        rides.select("date")
-        .where(d.isNotNull())
-        .distinct()
-        .select(
-            "date",
-            F.dayofmonth(d).cast("smallint").alias("day"),
-            F.month(d).cast("smallint").alias("month"),
-            dates.month_abbrev(d).alias("month_name"),
-            F.year(d).cast("int").alias("year"),
-            F.quarter(d).cast("smallint").alias("quarter"),
-            dates.iso_week(d).cast("smallint").alias("week_number"),
-            dates.weekday_abbrev(d).alias("weekday_name"),
-            dates.is_weekend(d).alias("is_weekend"),
-        )
+    return rows.withColumns(
+        {
+            "day": F.dayofmonth(d).cast("smallint"),
+            "month": F.month(d).cast("smallint"),
+            "month_name": dates.month_abbrev(d),
+            "year": F.year(d).cast("int"),
+            "quarter": F.quarter(d).cast("smallint"),
+            "week_number": dates.iso_week(d).cast("smallint"),
+            "weekday_name": dates.weekday_abbrev(d),
+            "is_weekend": dates.is_weekend(d),
+        }
     )
 
 
@@ -195,16 +203,35 @@ def ride_key_combinations(rides: DataFrame) -> DataFrame:
 
 
 def rides_analytics_view(star: StarSchema) -> DataFrame:
-    """The wide dashboard view: each fact ride with driver, city, promotion and date attributes.
+    """The wide dashboard view over stored tables: each fact ride with its driver, city, promotion and date.
 
     Inner joins, so rides with a NULL or unknown driver, city or date are
-    absent and a driver with two versions doubles the ride.  The join
-    strategy is left to adaptive execution: a dimension whose shuffle output
-    turns out small (city, promotion, date) is broadcast at run time, and a
-    large driver dimension stays a sort-merge join.
+    absent and a driver with two versions doubles the ride.
     """
-    r = star.rides
-    d = star.drivers.select(
+    c = star.dim_city.withColumnRenamed("city", "_c_city")
+    p = star.dim_promo.withColumnRenamed("promo_code", "_p_code")
+    dd = star.dim_date.withColumnRenamed("date", "_d_date")
+    described = (
+        star.rides.join(c, F.col("city") == F.col("_c_city"))
+        .join(p, F.col("promo_code") == F.col("_p_code"))
+        .join(dd, F.col("date") == F.col("_d_date"))
+    )
+    return _with_drivers(described, star.drivers)
+
+
+def unpublished_analytics_view(fact: DataFrame, drivers: DataFrame, rules: DataFrame, regions: DataFrame) -> DataFrame:
+    """The same rows as ``rides_analytics_view`` before any dimension is stored.
+
+    City, promotion and date dimensions would hold exactly the keys of these
+    rides, so their attributes are looked up in the small source tables or
+    computed in place: one scan of the rides, shuffled only to meet the drivers.
+    """
+    keyed = fact.where(F.col("city").isNotNull() & F.col("promo_code").isNotNull() & F.col("date").isNotNull())
+    return _with_drivers(with_calendar(with_promo_rule(with_geography(keyed, regions), rules)), drivers)
+
+
+def _with_drivers(described: DataFrame, drivers: DataFrame) -> DataFrame:
+    d = drivers.select(
         F.col("driver_id").alias("_d_id"),
         F.col("name").alias("driver_name"),
         F.col("age").alias("driver_age"),
@@ -213,16 +240,7 @@ def rides_analytics_view(star: StarSchema) -> DataFrame:
         F.col("average_rating").alias("driver_avg_rating"),
         "active_status",
     )
-    c = star.dim_city.withColumnRenamed("city", "_c_city")
-    p = star.dim_promo.withColumnRenamed("promo_code", "_p_code")
-    dd = star.dim_date.withColumnRenamed("date", "_d_date")
-    joined = (
-        r.join(d, F.col("driver_id") == F.col("_d_id"))
-        .join(c, F.col("city") == F.col("_c_city"))
-        .join(p, F.col("promo_code") == F.col("_p_code"))
-        .join(dd, F.col("date") == F.col("_d_date"))
-    )
-    return joined.select(
+    return described.join(d, F.col("driver_id") == F.col("_d_id")).select(
         "ride_id", "driver_id", "driver_name", "driver_age", "driver_city", "experience_years",
         "driver_avg_rating", "active_status",
         F.col("city").alias("ride_city"), "state", "country", "region",
@@ -233,10 +251,10 @@ def rides_analytics_view(star: StarSchema) -> DataFrame:
     )
 
 
-def register_analytics_view(star: StarSchema, name: str = VIEW_NAME) -> DataFrame:
+def register_analytics_view(view: DataFrame, name: str = VIEW_NAME) -> DataFrame:
     """Publishes the wide view under ``name`` (replacing it) and returns it; queries inline it."""
-    rides_analytics_view(star).createOrReplaceTempView(name)
-    return star.rides.sparkSession.table(name)
+    view.createOrReplaceTempView(name)
+    return view.sparkSession.table(name)
 
 
 def primary_key_checks(star: StarSchema) -> DataFrame:
@@ -245,7 +263,7 @@ def primary_key_checks(star: StarSchema) -> DataFrame:
     The fact holds the staged rides row for row with the same ``ride_id``, so
     one aggregate over the staged keys answers both ride tables.
     """
-    ride_ids = _ride_key_counts(star).select((F.col("n_rows") - F.col("n_ids")).alias("n_violations"))
+    ride_ids = _ride_key_counts(star.rides_df).select((F.col("n_rows") - F.col("n_ids")).alias("n_violations"))
     checks = [
         ("drivers_df", "driver_id", primary_key_violations(star.drivers_df, "driver_id")),
         ("rides_df", "ride_id", ride_ids),
@@ -258,16 +276,16 @@ def primary_key_checks(star: StarSchema) -> DataFrame:
     return check_rows([({"table_name": t, "column_name": c}, df) for t, c, df in checks])
 
 
-def not_null_checks(star: StarSchema) -> DataFrame:
+def not_null_checks(rides_df: DataFrame, drivers: DataFrame) -> DataFrame:
     """Six rows: staged driver id, driver name, and the fact's four foreign keys.
 
     The fact's key columns are the staged ride columns unchanged, so one
     aggregate over the staged keys gives the staged and the fact counts.
     """
-    keys = _ride_key_counts(star)
+    keys = _ride_key_counts(rides_df)
     rows = [
         ("rides_df", "driver_id", keys.select(F.col("null_driver_id").alias("n_violations"))),
-        ("drivers", "name", not_null_violations(star.drivers, "name")),
+        ("drivers", "name", not_null_violations(drivers, "name")),
         *[("rides", c, keys.select(F.col(f"null_{c}").alias("n_violations"))) for c in FACT_FOREIGN_KEYS],
     ]
     return check_rows([({"table_name": t, "column_name": c}, df) for t, c, df in rows])
@@ -299,9 +317,9 @@ def foreign_key_checks(star: StarSchema) -> DataFrame:
 FACT_FOREIGN_KEYS = ["driver_id", "city", "promo_code", "date"]
 
 
-def _ride_key_counts(star: StarSchema) -> DataFrame:
+def _ride_key_counts(rides_df: DataFrame) -> DataFrame:
     """One pass over the staged ride keys: rows, distinct ride ids, NULLs per foreign key."""
-    return star.rides_df.agg(
+    return rides_df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("ride_id").alias("n_ids"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in FACT_FOREIGN_KEYS],
@@ -312,7 +330,7 @@ def constraint_checks(star: StarSchema) -> DataFrame:
     """All 17 declared constraints: ``table_name, check_name, column_name, n_violations``."""
     parts = [
         ("primary_key", primary_key_checks(star)),
-        ("not_null", not_null_checks(star)),
+        ("not_null", not_null_checks(star.rides_df, star.drivers)),
         ("foreign_key", foreign_key_checks(star)),
     ]
     out = None

@@ -76,10 +76,3 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> bool:
         fs.delete(tmp, False)
         return False
     return bool(fs.rename(tmp, final))
-
-
-def delete_tree(spark: SparkSession, path: str) -> None:
-    """Removes ``path`` recursively.  Callers pass only folders they created in the same run."""
-    p, fs = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -222,7 +222,7 @@ def test_impossible_date_and_violations(spark, fixture_frames):
     clean, drivers = fixture_frames(_change(RIDES_CSV, 1, "Date", "2/30/2024"))
     assert clean.where("ride_id = 1").collect()[0]["date"] is None
     star = warehouse.star_schema(clean, drivers, _rules(spark), _regions(spark))
-    checks = {(r["table_name"], r["column_name"]): r["n_violations"] for r in warehouse.not_null_checks(star).collect()}
+    checks = {(r["table_name"], r["column_name"]): r["n_violations"] for r in warehouse.not_null_checks(star.rides_df, star.drivers).collect()}
     assert checks[("rides", "date")] == 1
 
 
@@ -268,6 +268,6 @@ def test_csv_readers_sort_and_view_registration(spark, scratch):
     summary = exploration.driver_summary(cleaning.enriched_rides(clean, drivers))
     assert [r["driver_id"] for r in sort_desc(summary, "avg_fare", ["driver_id"]).collect()] == [102, 103, 101, 104]
     star = warehouse.star_schema(clean, drivers, _rules(spark), _regions(spark))
-    view = warehouse.register_analytics_view(star)
+    view = warehouse.register_analytics_view(warehouse.rides_analytics_view(star))
     assert spark.sql(f"SELECT count(*) FROM {warehouse.VIEW_NAME}").collect()[0][0] == 8
     assert view.columns[:3] == ["ride_id", "driver_id", "driver_name"]
