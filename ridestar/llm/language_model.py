@@ -122,7 +122,7 @@ def word_scores(documents: DataFrame, vocabulary: str) -> tuple[DataFrame, dict[
                 scores.append((high + math.log1p(math.exp(low - high))) / math.log(10))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["word", "uses", "trained", "score"])
 
-    return stored(words.mapInArrow(score, "word string, uses bigint, trained bigint, score double"), "word-scores"), totals
+    return stored(words.sortWithinPartitions("word").mapInArrow(score, "word string, uses bigint, trained bigint, score double"), "word-scores"), totals
 
 
 @cache

@@ -34,29 +34,44 @@ class Pieces:
         return Lattice(names, single, math.log((words + 1) / total))
 
 
+#: Stands for a string that only ends a piece; scores are never above zero.
+ONLY_ENDS = 1.0
+
+
 class Lattice:
     """Unigram scores (natural logarithms) of pieces, of single bytes, and of the end of a word."""
 
     def __init__(self, pieces: dict[str, float], single_bytes: list[float], stop: float):
-        self.pieces, self.single_bytes, self.stop = pieces, single_bytes, stop
-        self.longest = max(map(len, pieces))
+        self.known = {name[k:]: ONLY_ENDS for name in pieces for k in range(1, len(name))} | pieces
+        self.single_bytes, self.stop = single_bytes, stop
+        self.text, self.reached = "", [0.0]
 
     def score(self, word: str) -> float:
         """Log probability of the word: the sum over all segmentations.
 
         Forward recursion: a beginning of the word is reached from each shorter one by
         the piece between them.  A character that is no piece is reached by its bytes.
+        What the word before began with too is not worked out again, so words are best
+        scored in alphabetical order.
         """
-        text, get, longest = BEGIN + word, self.pieces.get, self.longest
-        reached = [0.0]
-        for stop in range(1, len(text) + 1):
+        text, get = BEGIN + word, self.known.get
+        same = 0
+        for a, b in zip(text, self.text):
+            if a != b:
+                break
+            same += 1
+        reached = self.reached[: same + 1]
+        for stop in range(same + 1, len(text) + 1):
             ways = []
-            for start in range(stop - longest if stop > longest else 0, stop):
+            for start in range(stop - 1, -1, -1):
                 piece = get(text[start:stop])
-                if piece is not None:
+                if piece is None:
+                    break
+                if piece <= 0:
                     ways.append(reached[start] + piece)
-            if text[stop - 1] not in self.pieces:
+            if get(text[stop - 1], ONLY_ENDS) > 0:
                 ways.append(reached[-1] + sum(self.single_bytes[b] for b in text[stop - 1].encode()))
             best = max(ways)
             reached.append(best if len(ways) == 1 else best + math.log(sum([math.exp(w - best) for w in ways])))
+        self.text, self.reached = text, reached
         return reached[-1] + self.stop
