@@ -6,10 +6,12 @@ HyperLogLog sketch per line hash; sketches merge before and after the shuffle, s
 a line on a third of all pages costs one small row per task.  Lines whose estimate
 lies near the threshold get an exact count of distinct sites.
 
-Copies of whole documents also share their lines across sites.  Removing those
-would empty them, so a document in which widespread lines make up more than
-``most_share`` of the characters is left whole; such copies are the business of
-near-duplicate removal.
+Copies of whole documents also share their lines across sites, and removing those
+would leave nothing of the text in any copy.  So where widespread lines make up more
+than ``most_share`` of a document, only those go that also stand on ``min_sites``
+sites in documents with mostly text of their own.  A short page loses its long
+footer; a copy keeps its body even if a line of it was edited, and is the business
+of near-duplicate removal.  No document is emptied.
 
 Odd rows: lines are compared without surrounding blanks; lines of fewer than
 ``min_words`` words never count as boilerplate; a missing text has no lines and
@@ -37,14 +39,22 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line))
 
 
+def _row_key() -> Column:
+    """Tells rows apart; rows that share it are alike in all that matters here."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def _lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """Each distinct countable line of each document: its key and the document's id and site."""
-    keys = F.array_distinct(
-        F.transform(
-            F.filter(F.split("text", "\n"), lambda line: F.size(F.split(F.btrim(line), r"\s+")) >= min_words), line_key
-        )
+    """Each distinct countable line of each document: its key and length, and the document's
+    row key, site and length of all such lines."""
+    words = lambda line: F.size(F.split(line, r"\s+"))
+    lines = F.array_distinct(
+        F.filter(F.transform(F.split("text", "\n"), lambda line: F.btrim(line)), lambda line: words(line) >= min_words)
     )
-    return documents.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), F.explode(keys).alias("line"))
+    rows = documents.select(_row_key().alias("row"), F.coalesce("source", F.lit("")).alias("site"), lines.alias("lines"))
+    return rows.select(
+        "row", "site", F.length(F.array_join("lines", "")).alias("n_chars"), F.explode("lines").alias("text")
+    ).select("row", "site", "n_chars", line_key(F.col("text")).alias("line"), F.length("text").alias("length"))
 
 
 def widespread_lines(documents: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -69,31 +79,60 @@ def widespread_lines(documents: DataFrame, min_sites: int = MIN_SITES, min_words
     return sure.select("line").unionByName(exact.select("line"))
 
 
+def _removable(lines: DataFrame, widespread: DataFrame, min_sites: int, most_share: float) -> DataFrame:
+    """The widespread lines (``removable``) that each document (``of_row``) can do without."""
+    shared = stored(
+        lines.join(widespread, "line", "left_semi")
+        .groupBy("row")
+        .agg(
+            F.first("site").alias("site"),
+            F.first("n_chars").alias("n_chars"),
+            F.collect_set(F.struct("line", "length")).alias("shared"),
+        )
+        .select(
+            "row",
+            "site",
+            F.col("shared.line").alias("lines"),
+            (F.aggregate("shared.length", F.lit(0), lambda a, b: a + b) <= most_share * F.col("n_chars")).alias("own"),
+        ),
+        "shared-lines",
+    )
+    beside_own_text = (
+        shared.where("own")
+        .select("site", F.explode("lines").alias("line"))
+        .distinct()
+        .groupBy("line")
+        .agg(F.count("*").alias("sites"))
+        .where(F.col("sites") >= min_sites)
+    )
+    from_others = (
+        shared.where("not own")
+        .select("row", F.explode("lines").alias("line"))
+        .join(beside_own_text, "line", "left_semi")
+        .groupBy("row")
+        .agg(F.collect_set("line").alias("lines"))
+    )
+    return shared.where("own").select("row", "lines").unionByName(from_others).toDF("of_row", "removable")
+
+
 def remove_widespread_lines(
     documents: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS, most_share: float = MOST_SHARE
 ) -> DataFrame:
     """One row per document: ``document`` (all its columns, less the boilerplate lines),
     ``n_lines`` and ``n_removed``."""
     widespread = stored(widespread_lines(documents, min_sites, min_words), "widespread-lines")
-    hits = (
-        _lines(documents, min_words)
-        .join(widespread, "line", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("widespread"))
-        .withColumnRenamed("doc_id", "hit_id")
-    )
-    rows = documents.select(F.struct("*").alias("document"))
-    rows = rows.join(hits, F.col("document.doc_id").eqNullSafe(F.col("hit_id")), "left")
+    removable = _removable(_lines(documents, min_words), widespread, min_sites, most_share)
+    rows = documents.select(F.struct("*").alias("document"), _row_key().alias("row"))
+    rows = rows.join(removable, F.col("row") == F.col("of_row"), "left")
     lines = F.split("document.text", "\n")
     rest = F.when(
-        F.col("widespread").isNotNull(),
-        F.filter(lines, lambda line: ~F.array_contains("widespread", line_key(line))),
+        F.col("removable").isNotNull(),
+        F.filter(lines, lambda line: ~F.array_contains("removable", line_key(line))),
     )
     rows = rows.select("document", lines.alias("lines"), rest.alias("rest"))
-    text = F.array_join("rest", "\n")
-    cut = F.col("rest").isNotNull() & (F.length(text) >= (1 - most_share) * F.length("document.text"))
+    cut = F.coalesce(F.exists("rest", lambda line: line.rlike(r"\S")), F.lit(False))
     return rows.select(
-        F.col("document").withField("text", F.when(cut, text).otherwise(F.col("document.text"))).alias("document"),
+        F.col("document").withField("text", F.when(cut, F.array_join("rest", "\n")).otherwise(F.col("document.text"))).alias("document"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.when(cut, F.size("lines") - F.size("rest")).otherwise(0).cast("long").alias("n_removed"),
     )

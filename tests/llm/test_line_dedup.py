@@ -30,6 +30,20 @@ def test_copies_of_whole_documents_stay_whole(spark):
     assert {r[1] for r in cleaned(copies, min_sites=5).values()} == {prose(1, 80)}
 
 
+def test_short_pages_lose_a_long_footer(spark):
+    footer = prose(500, 30).replace("\n", " ")
+    pages = [f"{prose(k, 90)}\n{footer}" for k in range(12)] + [f"Page number {k} is short\n{footer}" for k in range(12)]
+    rows = cleaned(documents(spark, [*pages, footer], sources=12).fillna("s99", ["source"]), min_sites=8)
+    assert [rows[k + 13][1] for k in range(12)] == [f"Page number {k} is short" for k in range(12)]
+    assert rows[25][1] == footer
+
+
+def test_edited_copies_keep_their_body(spark):
+    copies = [f"{prose(1, 80)}\nThis copy was edited by site {k}" for k in range(30)]
+    rows = cleaned(documents(spark, copies, sources=15), min_sites=5)
+    assert [rows[k][1] for k in range(1, 31)] == copies
+
+
 def test_odd_rows(spark):
     frame = documents(spark, ODD_TEXTS * 3, sources=11)
     frame = frame.union(frame).unionByName(frame.selectExpr("cast(null as bigint) doc_id", "* except (doc_id)"))
