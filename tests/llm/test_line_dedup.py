@@ -44,6 +44,12 @@ def test_edited_copies_keep_their_body(spark):
     assert [rows[k][1] for k in range(1, 31)] == copies
 
 
+def test_menu_entries_go_and_ordinary_short_lines_stay(spark):
+    texts = [f"Home\nContact us\n{prose(k, 90)}" + "\nVery well." * (k < 7) for k in range(12)]
+    rows = cleaned(documents(spark, texts, sources=12), min_sites=5)
+    assert [rows[k + 1][1] for k in range(12)] == [text.removeprefix("Home\nContact us\n") for text in texts]
+
+
 def test_odd_rows(spark):
     frame = documents(spark, ODD_TEXTS * 3, sources=11)
     frame = frame.union(frame).unionByName(frame.selectExpr("cast(null as bigint) doc_id", "* except (doc_id)"))
