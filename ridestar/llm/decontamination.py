@@ -8,7 +8,7 @@ A document word is *hit* when it lies inside any occurrence of a window.
 The windows are broadcast as a hash set and looked up by their words, so a hash
 match is verified by comparing the words themselves.  A benchmark too large for
 one broadcast is worked through in parts of a bounded size, each against all
-documents.
+documents.  Nothing is cut before all parts have seen the text.
 
 Odd rows: a missing text or item has no words and matches nothing; an item
 without an id still marks words and is listed as empty text; items that share an
@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -62,6 +63,19 @@ def hit_words(words: list[bytes], windows: Windows) -> tuple[list[int], list[str
     return sorted(hits), sorted(items)
 
 
+def without_words(text: bytes, spans: list[tuple[int, int]], hits: list[int]) -> bytes:
+    """The text less every hit word and what stands between neighbouring hit words.
+
+    ``spans`` has the place of every word, ``hits`` the sorted positions of those hit.
+    """
+    kept, at = [], 0
+    for k, hit in enumerate(hits):
+        if k == 0 or hits[k - 1] != hit - 1:
+            kept.append(text[at : spans[hit][0]])
+        at = spans[hit][1]
+    return b"".join([*kept, text[at:]])
+
+
 def without_passages(text: bytes, windows: Windows) -> bytes:
     """The text less every hit word and what stands between hit words.
 
@@ -72,19 +86,17 @@ def without_passages(text: bytes, windows: Windows) -> bytes:
         hits, _ = hit_words([text[a:b].lower() for a, b in spans], windows)
         if not hits:
             return text
-        kept, at = [], 0
-        for k, hit in enumerate(hits):
-            if k == 0 or hits[k - 1] != hit - 1:
-                kept.append(text[at : spans[hit][0]])
-            at = spans[hit][1]
-        text = b"".join([*kept, text[at:]])
+        text = without_words(text, spans, hits)
 
 
-def _parts(benchmark: DataFrame) -> Iterator[Windows]:
+def _n_parts(benchmark: DataFrame) -> int:
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return size // BYTES_PER_PASS + 1
+
+
+def _parts(benchmark: DataFrame, parts: int) -> Iterator[Windows]:
     """The benchmark's windows, in parts of a bounded size."""
     items = benchmark.select(F.col("item_id"), F.col("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // BYTES_PER_PASS + 1
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toLocalIterator()
         yield windows_of((row[0], row[1]) for row in rows)
@@ -136,7 +148,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     and the ids of the items found, as strings.
     """
     rows = documents.select(F.struct("*").alias("document"))
-    for part, windows in enumerate(_parts(benchmark)):
+    for part, windows in enumerate(_parts(benchmark, _n_parts(benchmark))):
         found = _finder(documents, windows)(F.col("document.text"))
         if part == 0:
             rows = rows.withColumn("found", found)
@@ -146,6 +158,39 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return rows
 
 
+def _without_hits(text: Column, hits: Column) -> Column:
+    """The text less the words at the positions in ``hits``."""
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        rest = []
+        for text, found in zip(byte_strings(texts), hits.to_pylist()):
+            spans = [m.span() for m in WORD.finditer(text.lower())]
+            rest.append(without_words(text, spans, sorted(found)).decode())
+        return pa.array(rest, pa.string())
+
+    return cut(text, hits)
+
+
+def _removed_in_parts(documents: DataFrame, benchmark: DataFrame, most_share: float) -> DataFrame:
+    """As :func:`remove_passages`, for a benchmark of several parts.
+
+    The hits of all parts on the whole text decide what is dropped and cut.  Only
+    texts that were cut are looked at again, for the words that a cut brought together.
+    """
+    done, rest = [], documents
+    while True:
+        n_hit = F.size("found.hits")
+        rows = find_passages(rest, benchmark)
+        rows = stored(rows if done else rows.where(n_hit <= most_share * F.col("found.n_words")), "passages")
+        done.append(rows.where(n_hit == 0).select("document.*"))
+        hit = rows.where(n_hit > 0)
+        if hit.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        text = _without_hits(F.col("document.text"), F.col("found.hits"))
+        rest = stored(hit.select(F.col("document").withField("text", text).alias("document")).select("document.*"), "cut-texts")
+
+
 def remove_passages(documents: DataFrame, benchmark: DataFrame, most_share: float = 0.5) -> DataFrame:
     """The documents without benchmark passages, with the columns they came with.
 
@@ -153,12 +198,9 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, most_share: floa
     ``most_share`` of the words are hit is a copy of the test and is dropped.
     Documents without a hit stay exactly as they are.
     """
-    rows = documents.select(F.struct("*").alias("document"))
-    for part, windows in enumerate(_parts(benchmark)):
-        rows = stored(rows, "passages") if part else rows
-        rows = (
-            rows.withColumn("cut", _cutter(documents, windows)(F.col("document.text")))
-            .where(F.col("cut.share") <= most_share)
-            .select(F.col("document").withField("text", F.coalesce("cut.text", "document.text")).alias("document"))
-        )
-    return rows.select("document.*")
+    if _n_parts(benchmark) > 1:
+        return _removed_in_parts(documents, benchmark, most_share)
+    (windows,) = _parts(benchmark, 1)
+    rows = documents.select(F.struct("*").alias("document")).withColumn("cut", _cutter(documents, windows)(F.col("document.text")))
+    text = F.coalesce("cut.text", "document.text")
+    return rows.where(F.col("cut.share") <= most_share).select(F.col("document").withField("text", text).alias("document")).select("document.*")

@@ -75,6 +75,24 @@ def test_removal_leaves_no_window_and_clean_documents_alone(corpus):
             assert rows[k].found == "extra"
 
 
+def test_removal_in_parts_is_the_same_as_at_once(spark, monkeypatch):
+    context = " ".join(f"context{j}" for j in range(12))
+    items = [f"{context} " + " ".join(f"question{k}x{j}" for j in range(6)) for k in range(8)]
+    items += [" ".join(f"item{k}x{j}" for j in range(12)) for k in range(8)]
+    own = lambda k, n: " ".join(f"own{k}x{j}" for j in range(n))
+    texts = [f"{own(k, 30)} {items[k]} {own(k + 50, 30)}" for k in range(8)]
+    texts += [f"{items[8 + k]} {own(k, 16)} {items[8 + (k + 1) % 8]}" for k in range(8)]
+    texts += [f"{own(99, 30)} {items[8][:50]} {items[9]} {items[8][50:]} {own(98, 30)}".replace("  ", " "), own(97, 40), None]
+    frame = documents(spark, texts)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    at_once = {r.doc_id: r.text for r in decontamination.remove_passages(frame, benchmark).collect()}
+    monkeypatch.setattr(decontamination, "BYTES_PER_PASS", 600)
+    in_parts = {r.doc_id: r.text for r in decontamination.remove_passages(frame, benchmark).collect()}
+    assert in_parts == at_once
+    assert set(at_once) == {*range(1, 9), 17, 18, 19}
+    assert not any("question" in at_once[k] for k in range(1, 9))
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "item_id bigint, text string")
     assert decontamination.find_passages(empty(spark), nothing).count() == 0
