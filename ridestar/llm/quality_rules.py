@@ -6,6 +6,11 @@ every measure gives its median and lower quantiles, and a document fails when a
 measure lies far above them.  The distance is taken from the lower half, so junk of
 up to half of a group does not shift the limit.
 
+A small group says little about what is usual, and a whole source may be junk.  So a
+source's limit is drawn towards that of its language, and a language's towards that
+of all documents, the more so the fewer documents it has, and exceeds it by a
+bounded amount at most.
+
 Everything is DataFrame expressions.  A document's own measures need no shuffle,
 and the sketches are merged before the shuffle, so a source holding a third of all
 rows costs one small row per task.
@@ -30,6 +35,10 @@ MOST_REPEATED = 50
 ROOM = {"symbol_share": 0.05, "capital_share": 0.3, "repeated_line_share": 0.3}
 #: How many times the distance from the 5th hundredth to the median a measure may lie above the median.
 REACH = 4.0
+#: How many documents of its own a group needs for its limit to count as much as the wider group's.
+FEW = 20
+#: How far a group's limit may lie above the wider group's.
+LIFT = {"symbol_share": 0.1, "capital_share": 0.3, "repeated_line_share": 0.3}
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -104,16 +113,39 @@ def _with_shares(rows: DataFrame) -> DataFrame:
     )
 
 
-def limits(rows: DataFrame) -> DataFrame:
-    """The highest accepted value of each adaptive measure, by language and source."""
-    sketches = rows.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m).alias(m) for m in ROOM])
+def _own_limits(sketches: DataFrame, prefix: str) -> DataFrame:
+    """Each group's number of documents and limits, as its own sketches give them."""
 
     def limit(measure: str) -> Column:
         median = F.kll_sketch_get_quantile_double(measure, F.lit(0.5))
         low = F.kll_sketch_get_quantile_double(measure, F.lit(0.05))
-        return (median + F.greatest(F.lit(ROOM[measure]), REACH * (median - low))).alias(f"most_{measure}")
+        return (median + F.greatest(F.lit(ROOM[measure]), REACH * (median - low))).alias(f"{prefix}_{measure}")
+
+    groups = [c for c in sketches.columns if c not in ROOM]
+    n = F.kll_sketch_get_n_double(next(iter(ROOM))).alias(f"{prefix}_n")
+    return sketches.select(*groups, n, *[limit(m) for m in ROOM])
+
+
+def _drawn(n: Column, own: Column, wider: Column, measure: str) -> Column:
+    """A group's limit, drawn towards the wider group's."""
+    return F.least((n * own + FEW * wider) / (n + FEW), wider + LIFT[measure])
+
+
+def limits(rows: DataFrame) -> DataFrame:
+    """The highest accepted value of each adaptive measure, by language and source."""
+    by_source = stored(
+        rows.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m).alias(m) for m in ROOM]), "measure-sketches"
+    )
+    merged = [F.kll_merge_agg_double(m).alias(m) for m in ROOM]
+    by_lang = _own_limits(by_source.groupBy(F.col("lang").alias("of_lang")).agg(*merged), "lang")
+    groups = _own_limits(by_source, "source").join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
+    groups = groups.crossJoin(F.broadcast(_own_limits(by_source.agg(*merged), "all")))
+
+    def limit(measure: str) -> Column:
+        of_lang = _drawn(F.col("lang_n"), F.col(f"lang_{measure}"), F.col(f"all_{measure}"), measure)
+        return _drawn(F.col("source_n"), F.col(f"source_{measure}"), of_lang, measure).alias(f"most_{measure}")
 
-    return sketches.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[limit(m) for m in ROOM])
+    return groups.select("of_lang", F.col("source").alias("of_source"), *[limit(m) for m in ROOM])
 
 
 def judged(documents: DataFrame, carried: list[str] | None = None) -> DataFrame:

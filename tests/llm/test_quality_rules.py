@@ -48,5 +48,15 @@ def test_limits_follow_each_source(spark):
     assert all(rows[k + 1000].kept for k in range(60))
 
 
+def test_junk_cannot_set_its_own_limit(spark):
+    # The words with stars are made up for the test.
+    plain = [" ".join(f"w{k}x{j}" for j in range(80)) for k in range(90)]
+    junk = [" ".join(f"j{k}x{j}***" for j in range(80)) for k in range(41)]
+    source = "case when doc_id < 1000 then 'usual' when doc_id = 1000 then 'lone' else 'spam' end source"
+    frame = documents(spark, plain).unionByName(documents(spark, junk, first_id=1000))
+    rows = verdicts(frame.selectExpr("* except (source)", source))
+    assert {k for k, r in rows.items() if r.kept} == set(range(1, 91))
+
+
 def test_empty_table(spark):
     assert quality_rules.judged(empty(spark)).count() == 0
