@@ -149,6 +149,15 @@ def near_links(values: DataFrame, radius: int = RADIUS) -> DataFrame:
     return trees.repartition(*tree).sortWithinPartitions(*tree, "side").mapInPandas(_tree_links(radius), "a bigint, b bigint")
 
 
+def _rooted(marked: DataFrame, radius: int) -> DataFrame:
+    """(value, first_id, root): each fingerprint with its smallest id and the name of its group."""
+    values = stored(marked.groupBy("value").agg(F.min("doc_id").alias("first_id")), "fingerprint-values")
+    roots = components(near_links(values.select("value"), radius))
+    return values.join(roots, F.col("value") == F.col("node"), "left").select(
+        "value", "first_id", F.coalesce("root", "value").alias("root")
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """(doc_id, value, component_id) for every document.
 
@@ -156,11 +165,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int =
     smallest id among the documents reachable through links.
     """
     marked = stored(documents.select("doc_id", fingerprints(F.col("text"), shingle).alias("value")), "fingerprints")
-    values = stored(marked.groupBy("value").agg(F.min("doc_id").alias("first_id")), "fingerprint-values")
-    roots = components(near_links(values.select("value"), radius))
-    rooted = values.join(roots, F.col("value") == F.col("node"), "left").select(
-        "value", "first_id", F.coalesce("root", "value").alias("root")
-    )
+    rooted = _rooted(marked, radius)
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(names, "root").select(F.col("value").alias("of_value"), "component_id")
     return marked.join(named, F.col("value") == F.col("of_value")).select("doc_id", "value", "component_id")
@@ -169,9 +174,15 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int =
 def one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """The documents without near duplicates: the one with the smallest id of each group stays.
 
-    Of rows that repeat that id, one stays.  Documents without an id cannot be told
-    apart and are dropped.
+    Documents with an id go before those without.  Rows are told apart by id and text,
+    so each group keeps exactly one row, whether ids are missing or repeated.
     """
-    groups = near_duplicates(documents, shingle, radius)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    text_key = F.xxhash64("text").alias("text_key")
+    marked = stored(documents.select("doc_id", text_key, fingerprints(F.col("text"), shingle).alias("value")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    firsts = marked.groupBy("value").agg(first).join(_rooted(marked, radius), "value")
+    kept = firsts.groupBy("root").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", text_key)
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("document.*")

@@ -68,6 +68,15 @@ def test_documents(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in rows.values()})
 
 
+def test_each_group_keeps_one_row_whatever_its_ids(spark):
+    texts = [prose(k, 60) for k in range(6)]
+    frame = documents(spark, [*texts, texts[0], texts[4]])
+    frame = frame.selectExpr("case when doc_id in (1, 2, 8) then null when doc_id in (3, 4) then 3 else doc_id end doc_id", "* except (doc_id)")
+    rows = simhash.one_of_each_group(frame.union(frame)).collect()
+    assert sorted(r.text for r in rows) == sorted(texts)
+    assert {r.text: r.doc_id for r in rows} == dict(zip(texts, [7, None, 3, 3, 5, 6]))
+
+
 def test_missing_ids_and_empty_table(spark):
     frame = documents(spark, ["a b c", "a b c", None]).selectExpr("if(doc_id = 1, null, doc_id) doc_id", "* except (doc_id)")
     assert sorted((r.doc_id or 0, r.component_id) for r in simhash.near_duplicates(frame).collect()) == [(0, 2), (2, 2), (3, 3)]
