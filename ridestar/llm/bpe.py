@@ -18,17 +18,15 @@ import json
 import os
 import re
 from array import array
-from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridestar.llm.common import Memo, byte_characters, strings
+from ridestar.llm.common import Memo, Shared, byte_characters, strings
 from ridestar.llm.merge_automaton import MergeAutomaton
 
 #: str.split() also splits at these, which are no white space to the tokenizer.
@@ -83,16 +81,11 @@ class WordCodec:
         return " ".join(map(self.labels.__getitem__, ids))
 
 
-@cache
-def _codec(content: Broadcast) -> WordCodec:
-    return WordCodec(content.value)
-
-
 class BpeColumns:
     """Column functions for one tokenizer file."""
 
     def __init__(self, spark: SparkSession, name: str = "word_bpe_49k.json", folder: str | None = None):
-        self.content = spark.sparkContext.broadcast(tokenizer_file(name, folder))
+        self.content = Shared(spark, tokenizer_file(name, folder))
 
     def ids(self, text: Column) -> Column:
         """Token ids of a text, as an array of integers."""
@@ -100,7 +93,8 @@ class BpeColumns:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            ids = [_codec(content).encode(t) for t in strings(texts)]
+            codec = content.made(WordCodec)
+            ids = [codec.encode(t) for t in strings(texts)]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
             return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
 
@@ -114,6 +108,7 @@ class BpeColumns:
         def decode(lists: pa.Array) -> pa.Array:
             ends = np.cumsum([0, *(len(ids) if ids.is_valid else 0 for ids in lists)])
             flat = lists.flatten().to_numpy()
-            return pa.array([_codec(content).decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+            codec = content.made(WordCodec)
+            return pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
         return decode(ids)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import pickle
 from collections.abc import Callable
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,14 +57,50 @@ def byte_characters(text: str) -> str:
 
 
 class Memo(dict):
-    """Results of a function by argument, forgotten all at once when they outgrow ``limit``."""
+    """Results of a function by argument, forgotten all at once when there are ``limit`` of them.
+
+    Results for texts of over ``LONGEST`` characters are not kept, which bounds the memory.
+    """
+
+    LONGEST = 64
 
     def __init__(self, function: Callable, limit: int = 700_000):
         super().__init__()
         self.function, self.limit = function, limit
 
     def __missing__(self, key):
+        value = self.function(key)
+        if isinstance(key, str) and len(key) > self.LONGEST:
+            return value
         if len(self) >= self.limit:
             self.clear()
-        value = self[key] = self.function(key)
+        self[key] = value
         return value
+
+
+#: What this Python process last made of shared values: digest and result by function.
+MADE: dict[Callable, tuple[str, Any]] = {}
+
+
+class Shared:
+    """A value of bounded size that is broadcast to all tasks.
+
+    A Python worker serves many queries.  For each function it keeps only what it made
+    last, and finds it by the value's content, so that a query that sends the same file
+    again makes nothing new, and one that sends another file frees the old result.
+    """
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self.digest = hashlib.sha256(pickle.dumps(value)).hexdigest()
+        self.broadcast = spark.sparkContext.broadcast(value)
+
+    @property
+    def value(self) -> Any:
+        return self.broadcast.value
+
+    def made(self, make: Callable) -> Any:
+        """``make(value)``, kept until the process makes it of another value."""
+        if make not in MADE or MADE[make][0] != self.digest:
+            MADE.pop(make, None)
+            MADE[make] = self.digest, make(self.value)
+        return MADE[make][1]

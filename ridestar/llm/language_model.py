@@ -22,15 +22,13 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestar.llm.common import byte_strings, stored
+from ridestar.llm.common import Shared, byte_strings, stored
 from ridestar.llm.subword_lattice import Pieces
 
 FREQUENT = 500_000
@@ -70,16 +68,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
-@cache
-def _pieces(model: Broadcast) -> Pieces:
-    return Pieces(model.value)
-
-
-def _piece_counter(model: Broadcast):
+def _piece_counter(model: Shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_pieces(model).size)
+        total = np.zeros(model.made(Pieces).size)
         for batch in batches:
-            total += _pieces(model).counts(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            total += model.made(Pieces).counts(batch.column(0).to_pylist(), batch.column(1).to_pylist())
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.int64))], ["piece", "uses"])
 
@@ -95,7 +88,7 @@ def word_scores(documents: DataFrame, vocabulary: str) -> tuple[DataFrame, dict[
     """
     spark = documents.sparkSession
     with open(vocabulary, "rb") as file:
-        model = spark.sparkContext.broadcast(file.read())
+        model = Shared(spark, file.read())
     counted = documents.select("text", "training").mapInArrow(_counted, "word string, uses bigint, trained bigint")
     words = stored(counted.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("trained").alias("trained")), "word-counts")
     known = words.where("trained > 0")
@@ -104,7 +97,7 @@ def word_scores(documents: DataFrame, vocabulary: str) -> tuple[DataFrame, dict[
         F.coalesce(F.sum("trained"), F.lit(0)).alias("trained"),
         F.count_if(F.col("trained") > 0).alias("distinct"),
     ).first().asDict()
-    counts = np.zeros(_pieces(model).size)
+    counts = np.zeros(model.made(Pieces).size)
     in_pieces = known.where("word <> ''").select("word", "trained").mapInArrow(_piece_counter(model), "piece bigint, uses bigint")
     for row in in_pieces.groupBy("piece").agg(F.sum("uses")).collect():  # one row per piece of the vocabulary at most
         counts[row[0]] = row[1]
@@ -112,7 +105,7 @@ def word_scores(documents: DataFrame, vocabulary: str) -> tuple[DataFrame, dict[
     trained, left_over = max(1, totals["trained"]), DISCOUNT * totals["distinct"] / max(1, totals["trained"]) or 1.0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _pieces(model).lattice(shared.value, trained)
+        lattice = model.made(Pieces).lattice(shared.value, trained)
         for batch in batches:
             scores = []
             for word, count in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
@@ -125,16 +118,15 @@ def word_scores(documents: DataFrame, vocabulary: str) -> tuple[DataFrame, dict[
     return stored(words.sortWithinPartitions("word").mapInArrow(score, "word string, uses bigint, trained bigint, score double"), "word-scores"), totals
 
 
-@cache
-def _frequent(words: Broadcast) -> tuple[dict[bytes, int], np.ndarray]:
+def by_name(words: tuple[list[bytes], np.ndarray]) -> tuple[dict[bytes, int], np.ndarray]:
     """Row of each frequent word, and its values by row; the last row is zero, for all other words."""
-    names, values = words.value
+    names, values = words
     return {name: k for k, name in enumerate(names)}, np.vstack([values, np.zeros(values.shape[1])])
 
 
-def _scorer(words: Broadcast):
+def _scorer(words: Shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, values = _frequent(words)
+        places, values = words.made(by_name)
         for batch in batches:
             sums, rare = [], []
             for text in byte_strings(batch.column(1)):
@@ -169,7 +161,7 @@ def score_texts(documents: DataFrame, vocabulary: str | None = None) -> DataFram
     often = F.col("uses") * FREQUENT > totals["tokens"]
     frequent = words.where(often).drop("uses").toPandas()
     names = [word.encode() for word in frequent["word"]]
-    shared = spark.sparkContext.broadcast((names, frequent[["known", "base", "score"]].to_numpy(float)))
+    shared = Shared(spark, (names, frequent[["known", "base", "score"]].to_numpy(float)))
     texts = stored(
         documents.select(F.col("doc_id").cast("bigint"), "text")
         .mapInArrow(

@@ -20,18 +20,16 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridestar.llm.bpe import tokenizer_file
-from ridestar.llm.common import Memo, byte_characters, strings
+from ridestar.llm.common import Memo, Shared, byte_characters, strings
 from ridestar.llm.rans import Coder, frequency_table
 
 END_ID = 2
@@ -44,8 +42,6 @@ LATIN_WORDS = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+| ?[0-9²³¹¼½¾]+| ?[^ A-Za-zªµºÀ-ÖØ-öø-ɏ0-9²³¹¼½¾]+| +(?! )| +"
 )
 
-BLANK = byte_characters(" ")
-
 SEGMENTS = (
     "part int, segment int, n_ids bigint, table binary, "
     "blocks array<struct<first bigint, doc_ids array<bigint>, lengths array<int>, ids binary>>"
@@ -71,17 +67,21 @@ class SpacedEncoder:
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.model = self.library.model
         self.words = Memo(self._word)
+        self.parts = Memo(self._part)
+
+    def _part(self, part: str) -> bytes:
+        """Ids of a part that the tokenizer never joins with its neighbours."""
+        return array("I", [token.id for token in self.model.tokenize(byte_characters(part))]).tobytes()
 
     def _word(self, word: str) -> bytes | None:
         """Ids of a word that follows a blank; None if it can only be encoded with its text."""
         if word.isascii() and word.isalpha():
-            return array("I", [token.id for token in self.model.tokenize(BLANK + word)]).tobytes()
+            return self._part(" " + word)
         if not word or word[0].isspace() or word[-1].isspace() or any(s in word for s in self.special):
             return None
         if not LATIN.fullmatch(word):
             return self._ids(" " + word)
-        parts = map(byte_characters, LATIN_WORDS.findall(" " + word))
-        return array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
+        return b"".join(map(self.parts.__getitem__, LATIN_WORDS.findall(" " + word)))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
@@ -95,11 +95,6 @@ class SpacedEncoder:
         return b"".join([self._ids(first), *ids])
 
 
-@cache
-def _encoder(content: Broadcast) -> SpacedEncoder:
-    return SpacedEncoder(content.value)
-
-
 def _segment(part: int, number: int, first: int, doc_ids: list, texts: list[bytes]) -> pa.RecordBatch:
     """One row with these documents, the first of which begins ``first`` ids into the part."""
     ids = np.frombuffer(b"".join(texts), np.uint32)
@@ -117,17 +112,18 @@ def _segment(part: int, number: int, first: int, doc_ids: list, texts: list[byte
     return pa.RecordBatch.from_pylist([row], ARROW_SEGMENTS)
 
 
-def _writer(content: Broadcast, end_id: int):
+def _writer(content: Shared, end_id: int):
     end = np.uint32(end_id).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, first, held = TaskContext.get().partitionId(), 0, 0, 0
         doc_ids: list = []
         texts: list[bytes] = []
+        encoder = content.made(SpacedEncoder)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), strings(batch.column(1))):
                 doc_ids.append(doc_id)
-                texts.append(_encoder(content).encode(text) + end)
+                texts.append(encoder.encode(text) + end)
                 held += len(texts[-1]) // 4
                 if held >= SEGMENT:
                     yield _segment(part, number, first, doc_ids, texts)
@@ -140,7 +136,7 @@ def _writer(content: Broadcast, end_id: int):
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str = "byte_bpe_50k.json", end_id: int = END_ID) -> None:
     """Write the token ids of all texts under ``path``, a new folder that all executors share."""
-    content = documents.sparkSession.sparkContext.broadcast(tokenizer_file(tokenizer))
+    content = Shared(documents.sparkSession, tokenizer_file(tokenizer))
     ordered = documents.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(_writer(content, end_id), SEGMENTS).write.option("compression", "none").parquet(path)
 

@@ -18,15 +18,13 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridestar.llm.common import Memo, strings
+from ridestar.llm.common import Memo, Shared, strings
 
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 17
@@ -109,18 +107,18 @@ def train(texts: list[str], labels: list[int]) -> Model:
     return Model((vectors @ towards[:-1]).astype(np.float64) * frequent, float(towards[-1]))
 
 
-@cache
-def _amounts(model: Broadcast) -> Memo:
-    return Memo(model.value.word)
+def word_amounts(model: Model) -> Memo:
+    """Amount of each word, looked up or worked out."""
+    return Memo(model.word)
 
 
 def scored_by(model: Model, text: Column, spark) -> Column:
     """Probability that a text is toxic."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = Shared(spark, model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        amounts, logits = _amounts(shared), []
+        amounts, logits = shared.made(word_amounts), []
         for text in strings(texts):
             words = WORD.findall(text.lower())
             logits.append(shared.value.bias + sum(map(amounts.__getitem__, words)) / max(1, len(words)))
