@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from ridestar.llm import (
     decontamination,
+    hard_negatives,
+    importance_sampling,
     language_model,
     line_dedup,
+    packing,
     passage_dedup,
     quality_classifier,
     quality_rules,
@@ -124,3 +127,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = passage_dedup.remove_repeated_passages(documents)
     digest = F.sha2("cut.rest", 256).alias("kept_sha256")
     return rows.select("document.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", digest)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of each document towards the benchmark's words, and the order in which a tenth of them is drawn."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    rows = importance_sampling.resample(documents, read(spark, data_dir, "benchmark"), carried=["doc_id"])
+    return rows.select("document.doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of each document's pieces in sequences of a fixed size."""
+    pieces = packing.pack(read(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector has its label moved on by one first."""
+    embeddings = read(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(embeddings.withColumn("label", label), F.col("vec_id") % 100 == 0)
