@@ -36,10 +36,10 @@ END_ID = 2
 SEGMENT = 1 << 22
 BLOCK = 1 << 19
 
-#: The tokenizer's own split, for texts of Latin characters with no blank but the plain one.
-LATIN = re.compile("[ -~¡-ɏ]*")
-LATIN_WORDS = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+| ?[0-9²³¹¼½¾]+| ?[^ A-Za-zªµºÀ-ÖØ-öø-ɏ0-9²³¹¼½¾]+| +(?! )| +"
+#: The tokenizer's own split, for texts of Latin characters, common punctuation and plain white space.
+LATIN = re.compile("[\t\n\r -~¡-ɏ‐-‧‰-⁞]*")
+LATIN_PARTS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+| ?[0-9²³¹¼½¾]+| ?[^\sA-Za-zªµºÀ-ÖØ-öø-ɏ0-9²³¹¼½¾]+|\s+(?!\S)|\s+"
 )
 
 SEGMENTS = (
@@ -55,42 +55,44 @@ ARROW_SEGMENTS = pa.schema(
 
 
 class SpacedEncoder:
-    """Ids of whole texts from the tokenizers library, asking it only once for each word in sight.
+    """Ids of whole texts from the tokenizers library, asking it only once for each part in sight.
 
-    A byte-level tokenizer splits before a single blank between two words, so the
-    parts can be encoded apart and remembered.  Texts with other blanks, or with
-    the string of a special token, are encoded as a whole.
+    The tokenizer splits a text into parts that it encodes apart: a word with the blank
+    before it, a number, punctuation.  The parts of Latin texts are remembered.  In other
+    texts what stands between single blanks is, unless it begins or ends with white space.
+    A text with the string of a special token is encoded as a whole.
     """
 
     def __init__(self, content: str):
         self.library = Tokenizer.from_str(content)
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.model = self.library.model
-        self.words = Memo(self._word)
         self.parts = Memo(self._part)
+        self.words = Memo(self._word)
 
     def _part(self, part: str) -> bytes:
-        """Ids of a part that the tokenizer never joins with its neighbours."""
         return array("I", [token.id for token in self.model.tokenize(byte_characters(part))]).tobytes()
 
     def _word(self, word: str) -> bytes | None:
         """Ids of a word that follows a blank; None if it can only be encoded with its text."""
-        if word.isascii() and word.isalpha():
-            return self._part(" " + word)
-        if not word or word[0].isspace() or word[-1].isspace() or any(s in word for s in self.special):
+        if not word or word[0].isspace() or word[-1].isspace():
             return None
-        if not LATIN.fullmatch(word):
-            return self._ids(" " + word)
-        return b"".join(map(self.parts.__getitem__, LATIN_WORDS.findall(" " + word)))
+        if LATIN.fullmatch(word):
+            return b"".join(map(self.parts.__getitem__, LATIN_PARTS.findall(" " + word)))
+        return self._ids(" " + word)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers."""
+        if any(s in text for s in self.special):
+            return self._ids(text)
+        if LATIN.fullmatch(text):
+            return b"".join(map(self.parts.__getitem__, LATIN_PARTS.findall(text)))
         first, *words = text.split(" ")
         ids = list(map(self.words.__getitem__, words))
-        if None in ids or first[-1:].isspace() or any(s in first for s in self.special):
+        if None in ids or first[-1:].isspace():
             return self._ids(text)
         return b"".join([self._ids(first), *ids])
 
