@@ -18,6 +18,11 @@ def parse_ride_date(text: Column) -> Column:
     return F.when(text.rlike(RIDE_DATE_PATTERN), F.try_to_date(text, "M/d/yyyy"))
 
 
+def utc_date(time: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def weekday_abbrev(d: Column) -> Column:
     """English three-letter day name, ``Mon`` to ``Sun``."""
     return F.date_format(d, "EEE")

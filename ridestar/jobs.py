@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridestar.operators import profiling, quality
 from ridestar.operators.latest import latest_per_key
-from ridestar.plans import audits, cleaning, dashboard, exploration, incremental, warehouse
+from ridestar.plans import audits, cleaning, dashboard, exploration, incremental, warehouse, warehouse_load
 from ridestar.session import run_folder
 from ridestar.sources.landed import DRIVER_FIELDS, RIDE_FIELDS, read_table, typed_drivers, typed_rides
 from ridestar.streaming import city_daily, ride_ingest
@@ -369,6 +369,22 @@ def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = Non
     return incremental.build_star_schema(spark, _star(spark, data_dir), root or run_folder(spark, "warehouse"))
 
 
+def load_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merges the landed files into the warehouse under ``root``, setting aside what breaks a key.
+
+    Returns the rows published and set aside per table.  With the same ``root``, ``data_dir``
+    may hold only the files that landed since the last load.
+    """
+    return warehouse_load.load(
+        spark,
+        root or run_folder(spark, "warehouse"),
+        read_table(spark, data_dir, "promo_rules"),
+        read_table(spark, data_dir, "city_regions"),
+        ride_files=read_table(spark, data_dir, "trip_log"),
+        driver_files=read_table(spark, data_dir, "driver_roster"),
+    )
+
+
 # Dashboard panels and reconciliations ---------------------------------------
 
 

@@ -15,15 +15,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def version(df: DataFrame, key: str, order: Sequence[str]) -> Column:
+    """A row's values but its key, as a struct that compares by age: the greatest is current."""
+    return F.struct(*order, *[c for c in df.columns if c != key and c not in order])
+
+
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per distinct ``key``: the row with the greatest ``order`` values."""
-    rest = [c for c in df.columns if c != key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    best = df.groupBy(key).agg(F.max(packed).alias("_best"))
+    best = df.groupBy(key).agg(F.max(version(df, key, order)).alias("_best"))
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key]).select(*df.columns)
 
 

@@ -38,10 +38,11 @@ def promo_uplift_by_month(rides: DataFrame) -> DataFrame:
     has dated rides.  Rides are aggregated per month and code before anything is joined;
     the months are few (one per calendar month), so each code carries their list.
     """
+    fare = F.col("fare").try_cast("decimal(18,6)")  # exact, so that parts can be taken off a sum
     used = (
         rides.where("date IS NOT NULL")
         .groupBy(F.trunc("date", "month").alias("month"), "promo_code")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("fare").alias("fares"), F.count("fare").alias("n_fares"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(fare).alias("fares"), F.count(fare).alias("n_fares"))
     )
     months = used.groupBy("month").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "fares", "n_fares")])
     every = F.array_agg(F.struct("month", "all_n", "all_fares", "all_n_fares")).alias("months")
@@ -55,6 +56,6 @@ def promo_uplift_by_month(rides: DataFrame) -> DataFrame:
         "promo_code",
         zero("n").cast("bigint").alias("n_with"),
         (F.col("all_n") - zero("n")).cast("bigint").alias("n_without"),
-        F.try_divide("fares", "n_fares").alias("avg_fare_with"),
-        F.try_divide(zero("all_fares") - zero("fares"), others).alias("avg_fare_without"),
+        F.try_divide(F.col("fares").cast("double"), "n_fares").alias("avg_fare_with"),
+        F.try_divide((zero("all_fares") - zero("fares")).cast("double"), others).alias("avg_fare_without"),
     )

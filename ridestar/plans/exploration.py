@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridestar.functions import dates
 from ridestar.functions.rules import NO_PROMO
 from ridestar.operators.aggregates import present_avg, strict_avg, strict_sum
 from ridestar.operators.distributions import histogram, linear_trend, scatter_points
@@ -198,8 +199,7 @@ def late_line_report(lines: DataFrame) -> DataFrame:
     counts as ``same_day``.  Sizes the correction window the streams must
     accept.
     """
-    load_date_utc = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
-    days = F.datediff(load_date_utc, F.col("date"))
+    days = F.datediff(dates.utc_date(F.col("loaded_at")), F.col("date"))
     bucket = F.when(F.col("date").isNull(), F.lit("no_ride_date"))
     for label, lo, hi in DELAY_BUCKETS:
         cond = F.lit(True)
@@ -309,7 +309,7 @@ def eda_report(enriched: DataFrame) -> DataFrame:
     add(
         "driver_summary",
         drivers,
-        F.concat_ws(":", *DRIVER_KEYS),
+        F.concat_ws(":", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in DRIVER_KEYS]),
         ["n_rides", "avg_fare", "avg_rating_rides", "avg_distance"],
     )
     add("rating_distribution", rating_distribution(enriched), F.col("rating"), ["n_rides"])

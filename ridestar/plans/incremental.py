@@ -13,7 +13,7 @@ idempotent and order-independent, so re-merging a file changes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,29 +104,33 @@ def build_star_schema(spark: SparkSession, star: warehouse.StarSchema, root: str
     result = spark.createDataFrame(rows, checks.schema)
     if all(r["n_violations"] == 0 for r in rows):
         store = VersionedTable(spark, root)
-        store.commit_tables(
-            {"drivers_df": star.drivers_df, "rides_df": star.rides_df, **star.tables()},
-            meta={"kind": "star_schema"},
-        )
-        register_published_view(spark, root)
+        version = store.next_version()
+        folder = store.new_folder(version)
+        tables = {"drivers_df": star.drivers_df, "rides_df": star.rides_df, **star.tables()}
+        publish_warehouse(store, version, {name: store.write(folder, name, df) for name, df in tables.items()})
     return result
 
 
-def published_star(spark: SparkSession, root: str) -> warehouse.StarSchema | None:
-    """The currently published warehouse tables under ``root``, or None."""
-    store = VersionedTable(spark, root)
-    if store.current() is None:
-        return None
-    names = ["rides_df", "drivers_df", "drivers", "dim_city", "dim_promo", "dim_date", "rides"]
-    return warehouse.StarSchema(**{n: store.read(n) for n in names})
+def publish_warehouse(store: VersionedTable, version: int, entries: Mapping[str, dict]) -> None:
+    """Publishes written warehouse tables with the definition of the dashboard view over them."""
+    view = warehouse.analytics_view_sql({name: entry["path"] for name, entry in entries.items()})
+    store.publish(version, entries, meta={"views": {warehouse.VIEW_NAME: view}})
+    open_views(store.spark, store.root)
 
 
-def register_published_view(spark: SparkSession, root: str, name: str = warehouse.VIEW_NAME) -> DataFrame:
-    """Registers (or replaces) the dashboard view over the published tables."""
-    star = published_star(spark, root)
-    if star is None:
+def open_views(spark: SparkSession, root: str) -> list[str]:
+    """Registers the views of the warehouse under ``root`` in this session; returns their names.
+
+    Their definitions are stored with the tables, so every new session can open them.  Where
+    the session's catalog is a metastore, the views are created there for all sessions.
+    """
+    record = VersionedTable(spark, root).current()
+    if record is None:
         raise RuntimeError(f"no warehouse is published under {root}")
-    return warehouse.register_analytics_view(warehouse.rides_analytics_view(star), name)
+    lasting = spark.conf.get("spark.sql.catalogImplementation") == "hive"
+    for name, query in record["meta"]["views"].items():
+        spark.sql(f"CREATE OR REPLACE {'' if lasting else 'TEMPORARY '}VIEW {name} AS {query}")
+    return list(record["meta"]["views"])
 
 
 def current_rides_table(spark: SparkSession, root: str) -> VersionedTable:

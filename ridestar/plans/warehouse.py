@@ -13,7 +13,7 @@ violations and ``build_star_schema`` publishes nothing unless all are zero.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,18 +28,43 @@ from ridestar.operators.quality import (
     not_null_violations,
     primary_key_violations,
 )
+from ridestar.session import checkpoint_root
 
 STAGED_DECIMAL = "decimal(18,6)"
 RIDE_MEASURE_COLUMNS = ["distance_km", "duration_min", "fare", "rating"]
 DRIVER_MEASURE_COLUMNS = ["age", "experience_years", "average_rating"]
 
+# Measures that the fact adds to a staged ride.
+FACT_MEASURES = ["speed_kmh", "revenue_per_min", "long_ride", "discount_amount"]
 FACT_COLUMNS = [
-    "ride_id", "driver_id", "city", "promo_code", "date", "distance_km", "duration_min", "fare", "rating",
-    "speed_kmh", "revenue_per_min", "long_ride", "discount_amount",
+    "ride_id", "driver_id", "city", "promo_code", "date", "distance_km", "duration_min", "fare", "rating", *FACT_MEASURES,
 ]
 
 VIEW_NAME = "v_rides_analytics"
 
+# Key columns of the rides: their own, then those that refer to a dimension.
+RIDE_KEYS = ["ride_id", "driver_id", "city", "promo_code", "date"]
+FACT_FOREIGN_KEYS = RIDE_KEYS[1:]
+
+# Columns of the dashboard view in order, by the table that they come from.
+VIEW_COLUMNS = (
+    ("rides", ["ride_id", "driver_id"]),
+    ("drivers", [
+        "name AS driver_name", "age AS driver_age", "city AS driver_city", "experience_years",
+        "average_rating AS driver_avg_rating", "active_status",
+    ]),
+    ("rides", ["city AS ride_city"]),
+    ("dim_city", ["state", "country", "region"]),
+    ("rides", ["promo_code"]),
+    ("dim_promo", ["promo_type", "discount_percent", "discount_fixed_amount"]),
+    ("rides", ["date"]),
+    ("dim_date", ["day", "month", "month_name", "year", "quarter", "week_number", "weekday_name", "is_weekend"]),
+    ("rides", [
+        "distance_km", "duration_min", "fare", "rating AS ride_rating",
+        "speed_kmh", "revenue_per_min", "long_ride", "discount_amount",
+    ]),
+)
+
 
 def staged_rides(clean: DataFrame) -> DataFrame:
     """Clean rides with the four measures as ``decimal(18,6)``; nothing dropped."""
@@ -156,9 +181,9 @@ class StarSchema:
     ride_keys: DataFrame | None = None
 
     def keys(self) -> DataFrame:
-        """Distinct ``(city, promo_code, date)`` of the rides with their ride counts."""
+        """The keys of the rides, see ``key_summary``."""
         if self.ride_keys is None:
-            self.ride_keys = ride_key_combinations(self.rides_df)
+            self.ride_keys = key_summary(self.rides_df)
         return self.ride_keys
 
     def tables(self) -> dict[str, DataFrame]:
@@ -173,33 +198,48 @@ class StarSchema:
 
 
 def star_schema(clean_rides: DataFrame, typed_drivers: DataFrame, rules: DataFrame, regions: DataFrame) -> StarSchema:
-    """Builds (lazily) the staging tables, four dimensions and the fact.
-
-    The city, promotion and date dimensions come from the distinct
-    ``(city, promo_code, date)`` combinations of the rides, a table bounded by
-    those key cardinalities rather than by the number of rides.  Column
-    pruning reduces each dimension to a distinct aggregate of its own key
-    column, which reads one column and pre-aggregates before its shuffle; the
-    constraint checks reuse the combination table itself.
+    """Builds the staging tables, four dimensions and the fact.
+
+    One scan of the rides stores a summary of their keys.  The city, promotion and
+    date dimensions and all constraint checks come from it; everything else is lazy.
     """
     rides_df = staged_rides(clean_rides)
     drivers_df = staged_drivers(typed_drivers)
-    ride_keys = ride_key_combinations(rides_df)
+    keys = key_summary(rides_df)
     return StarSchema(
         rides_df=rides_df,
         drivers_df=drivers_df,
         drivers=dim_drivers(drivers_df),
-        dim_city=dim_city(ride_keys, regions),
-        dim_promo=dim_promo(ride_keys, rules),
-        dim_date=dim_date(ride_keys),
+        **ride_dimensions(keys, rules, regions),
         rides=fact_rides(rides_df, rules),
-        ride_keys=ride_keys,
+        ride_keys=keys,
     )
 
 
-def ride_key_combinations(rides: DataFrame) -> DataFrame:
-    """Distinct ``(city, promo_code, date)`` of staged or fact rides, with how many rides carry each."""
-    return rides.groupBy("city", "promo_code", "date").agg(F.count(F.lit(1)).alias("n_rides"))
+def ride_dimensions(keys: DataFrame, rules: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
+    """City, promotion and date dimension of the rides with these ``keys``."""
+    of = lambda key: keys.where(F.col("key") == key)
+    return {
+        "dim_city": dim_city(of("city"), regions),
+        "dim_promo": dim_promo(of("promo_code"), rules),
+        "dim_date": dim_date(of("date")),
+    }
+
+
+def key_summary(rides: DataFrame) -> DataFrame:
+    """The keys of staged or fact rides: ``key, driver_id, city, promo_code, date, n_rows, n_ids``.
+
+    One row for each distinct driver, city, code and date, missing ones included, with the
+    number of rides that carry it; and one row for all ride ids, with the number of distinct
+    ones.  ``key`` names the column that a row is about.  One scan makes all of them, and the
+    result, as small as the dimensions, is stored for the checks and dimensions that read it.
+    """
+    checkpoint_root(rides.sparkSession)
+    grouped = rides.groupingSets([[F.col(k)] for k in RIDE_KEYS], *RIDE_KEYS)
+    about = F.coalesce(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in RIDE_KEYS])
+    counted = grouped.agg(about.alias("key"), F.count(F.lit(1)).alias("n"))
+    summary = counted.groupBy("key", *FACT_FOREIGN_KEYS).agg(F.sum("n").alias("n_rows"), F.count("ride_id").alias("n_ids"))
+    return summary.checkpoint(eager=True)
 
 
 def rides_analytics_view(star: StarSchema) -> DataFrame:
@@ -251,6 +291,18 @@ def _with_drivers(described: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
+def analytics_view_sql(paths: Mapping[str, str]) -> str:
+    """The same view as a query over stored tables, given their folders by name.
+
+    Any Spark session can run it, or create a view from it, without this library.
+    """
+    columns = ", ".join(f"{table}.{column}" for table, names in VIEW_COLUMNS for column in names)
+    source = lambda table: f"parquet.`{paths[table]}` AS {table}"
+    keys = {"drivers": "driver_id", "dim_city": "city", "dim_promo": "promo_code", "dim_date": "date"}
+    joins = " ".join(f"JOIN {source(table)} ON rides.{key} = {table}.{key}" for table, key in keys.items())
+    return f"SELECT {columns} FROM {source('rides')} {joins}"
+
+
 def register_analytics_view(view: DataFrame, name: str = VIEW_NAME) -> DataFrame:
     """Publishes the wide view under ``name`` (replacing it) and returns it; queries inline it."""
     view.createOrReplaceTempView(name)
@@ -261,9 +313,10 @@ def primary_key_checks(star: StarSchema) -> DataFrame:
     """Seven rows ``table_name, column_name, n_violations``: rows minus distinct non-NULL keys.
 
     The fact holds the staged rides row for row with the same ``ride_id``, so
-    one aggregate over the staged keys answers both ride tables.
+    one count answers both ride tables.
     """
-    ride_ids = _ride_key_counts(star.rides_df).select((F.col("n_rows") - F.col("n_ids")).alias("n_violations"))
+    all_ids = star.keys().where("key = 'ride_id'")
+    ride_ids = all_ids.agg(F.coalesce(F.sum(F.col("n_rows") - F.col("n_ids")), F.lit(0)).alias("n_violations"))
     checks = [
         ("drivers_df", "driver_id", primary_key_violations(star.drivers_df, "driver_id")),
         ("rides_df", "ride_id", ride_ids),
@@ -276,17 +329,21 @@ def primary_key_checks(star: StarSchema) -> DataFrame:
     return check_rows([({"table_name": t, "column_name": c}, df) for t, c, df in checks])
 
 
-def not_null_checks(rides_df: DataFrame, drivers: DataFrame) -> DataFrame:
+def not_null_checks(rides_df: DataFrame, drivers: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Six rows: staged driver id, driver name, and the fact's four foreign keys.
 
-    The fact's key columns are the staged ride columns unchanged, so one
-    aggregate over the staged keys gives the staged and the fact counts.
+    The fact's key columns are the staged ride columns unchanged, so ``keys``, the
+    summary of the staged keys, answers for both.
     """
-    keys = _ride_key_counts(rides_df)
+    keys = key_summary(rides_df) if keys is None else keys
+    missing = {
+        c: keys.where((F.col("key") == c) & F.col(c).isNull()).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_violations"))
+        for c in FACT_FOREIGN_KEYS
+    }
     rows = [
-        ("rides_df", "driver_id", keys.select(F.col("null_driver_id").alias("n_violations"))),
+        ("rides_df", "driver_id", missing["driver_id"]),
         ("drivers", "name", not_null_violations(drivers, "name")),
-        *[("rides", c, keys.select(F.col(f"null_{c}").alias("n_violations"))) for c in FACT_FOREIGN_KEYS],
+        *[("rides", c, missing[c]) for c in FACT_FOREIGN_KEYS],
     ]
     return check_rows([({"table_name": t, "column_name": c}, df) for t, c, df in rows])
 
@@ -294,43 +351,23 @@ def not_null_checks(rides_df: DataFrame, drivers: DataFrame) -> DataFrame:
 def foreign_key_checks(star: StarSchema) -> DataFrame:
     """Four rows: non-NULL fact keys that match no dimension key.
 
-    Fact keys are pre-aggregated before the anti join: driver ids to one row
-    per driver, and city, code and date through the shared table of distinct
-    key combinations, so no anti join shuffles individual rides.
+    The summary of the keys has one row per key, so no anti join shuffles single rides.
     """
-    drivers_used = star.rides_df.groupBy("driver_id").agg(F.count(F.lit(1)).alias("_n"))
-    combos = star.keys()
-    checks = [
-        ("driver_id", drivers_used, star.drivers),
-        ("city", combos.groupBy("city").agg(F.sum("n_rides").alias("_n")), star.dim_city),
-        ("promo_code", combos.groupBy("promo_code").agg(F.sum("n_rides").alias("_n")), star.dim_promo),
-        ("date", combos.groupBy("date").agg(F.sum("n_rides").alias("_n")), star.dim_date),
-    ]
+    dimensions = {"driver_id": star.drivers, "city": star.dim_city, "promo_code": star.dim_promo, "date": star.dim_date}
+    used = lambda key: star.keys().where(F.col("key") == key)
     return check_rows(
         [
-            ({"table_name": "rides", "column_name": c}, foreign_key_violations(used, c, dim, c, weight="_n"))
-            for c, used, dim in checks
+            ({"table_name": "rides", "column_name": c}, foreign_key_violations(used(c), c, dim, c, weight="n_rows"))
+            for c, dim in dimensions.items()
         ]
     )
 
 
-FACT_FOREIGN_KEYS = ["driver_id", "city", "promo_code", "date"]
-
-
-def _ride_key_counts(rides_df: DataFrame) -> DataFrame:
-    """One pass over the staged ride keys: rows, distinct ride ids, NULLs per foreign key."""
-    return rides_df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("ride_id").alias("n_ids"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in FACT_FOREIGN_KEYS],
-    )
-
-
 def constraint_checks(star: StarSchema) -> DataFrame:
     """All 17 declared constraints: ``table_name, check_name, column_name, n_violations``."""
     parts = [
         ("primary_key", primary_key_checks(star)),
-        ("not_null", not_null_checks(star.rides_df, star.drivers)),
+        ("not_null", not_null_checks(star.rides_df, star.drivers, star.keys())),
         ("foreign_key", foreign_key_checks(star)),
     ]
     out = None

@@ -1,19 +1,15 @@
-"""Versioned tables: atomic replace and idempotent upsert without a table format.
-
-A store lives in a root folder.  Each version's rows are written by Spark
-into new folders ``data/<version>-<id>/<table>``; only then is a commit
-record ``_log/<version>.json`` created by an atomic rename.  Readers take
-the highest committed version, so a stopped or failed write leaves the
-previous version readable, and a rerun replaces the tables instead of
-appending.  One version may hold several tables (a warehouse publishes its
-five tables in one commit).  Commit records carry metadata such as the
-last stream batch applied, which makes re-applying the same input a no-op.
-
-Keyed tables are merge-on-read: ``upsert_latest`` writes only the new rows
-(one per key) as a delta, and ``read`` takes the latest row per key (see
-``ridestar.operators.latest``) over the base and its deltas.  When the deltas
-outgrow a fraction of the base, a merge compacts them into a new base, so a
-stream of small increments never rewrites the whole table each time.
+"""Versioned tables: atomic replace and repeatable upsert over plain Parquet folders.
+
+A store lives in a root folder.  Spark writes each version's rows into new
+folders ``data/<version>-<id>/<table>``; only then is a commit record
+``_log/<version>.json`` created by an atomic rename.  Readers take the highest
+committed version, so a stopped or failed write leaves the previous version
+readable, and a rerun replaces the tables instead of appending.  One version
+may hold several tables, which become visible together.  Commit records carry
+metadata such as the last stream batch applied.
+
+An upsert reads the last version, adds the new rows, keeps the latest row per
+key and writes the result as the next version.
 """
 
 from __future__ import annotations
@@ -30,9 +26,6 @@ from ridestar.sources import fs
 
 DEFAULT_TABLE = "rows"
 
-# Deltas are compacted into a new base once they exceed this share of the base's bytes.
-COMPACT_RATIO = 0.25
-
 
 class VersionedTable:
     """A folder of atomically committed versions of one or more tables."""
@@ -62,75 +55,51 @@ class VersionedTable:
         return self.record()
 
     def read(self, table: str = DEFAULT_TABLE, version: int | None = None) -> DataFrame | None:
-        """The rows of ``table`` at ``version`` (default: current); keyed tables merge their deltas on read."""
+        """The rows of ``table`` at ``version`` (default: current), or None before the first commit."""
         rec = self.record(version)
-        if rec is None:
-            return None
-        entry = rec["tables"][table]
+        return None if rec is None else self.open(rec["tables"][table])
+
+    def open(self, entry: Mapping[str, str]) -> DataFrame:
+        """The rows of one table of a version, published or not."""
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        deltas = entry.get("deltas", [])
-        rows = self.spark.read.schema(schema).parquet(entry["path"], *deltas)
-        return latest_per_key(rows, entry["key"], entry["order"]) if deltas else rows
+        return self.spark.read.schema(schema).parquet(entry["path"])
 
-    def commit_tables(self, tables: Mapping[str, DataFrame], meta: dict | None = None) -> dict:
-        """Writes every table in order as the next version, then publishes them in one atomic commit."""
-        previous = self.versions()
-        version = (previous[-1] + 1) if previous else 1
-        base = f"{self.root}/data/{version:010d}-{uuid.uuid4().hex[:8]}"
-        entries = {}
-        for name, df in tables.items():
-            path = f"{base}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            entries[name] = {"path": path, "schema": df.schema.json()}
-        rec = {"version": version, "tables": entries, "meta": meta or {}}
+    def new_folder(self, version: int) -> str:
+        """A folder that no other write uses, for the tables of ``version``."""
+        return f"{self.root}/data/{version:010d}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, folder: str, table: str, rows: DataFrame) -> dict[str, str]:
+        """Writes one table, not yet visible to readers; returns its entry for ``publish``."""
+        rows.write.mode("errorifexists").parquet(f"{folder}/{table}")
+        return {"path": f"{folder}/{table}", "schema": rows.schema.json()}
+
+    def publish(self, version: int, entries: Mapping[str, dict], meta: dict | None = None) -> dict:
+        """Makes written tables the given version, all at once.
+
+        ``version`` follows the one that the tables were made from.  If another
+        writer has published it meanwhile, nothing changes and an error is raised.
+        """
+        rec = {"version": version, "tables": dict(entries), "meta": meta or {}}
         if not fs.write_text_atomic(self.spark, f"{self._log()}/{version}.json", json.dumps(rec)):
             raise RuntimeError(f"another writer committed version {version} of {self.root} first")
         return rec
 
+    def next_version(self) -> int:
+        return max(self.versions(), default=0) + 1
+
+    def commit_tables(self, tables: Mapping[str, DataFrame], meta: dict | None = None) -> dict:
+        """Writes every table in order as the next version, then publishes them together."""
+        version = self.next_version()
+        folder = self.new_folder(version)
+        return self.publish(version, {name: self.write(folder, name, df) for name, df in tables.items()}, meta)
+
     def commit(self, df: DataFrame, meta: dict | None = None) -> dict:
         return self.commit_tables({DEFAULT_TABLE: df}, meta)
 
-    def upsert_latest(
-        self,
-        incoming: DataFrame,
-        key: str,
-        order: Sequence[str],
-        meta: dict | None = None,
-        compact_ratio: float = COMPACT_RATIO,
-    ) -> dict:
-        """Merges ``incoming`` so the table keeps the latest row per ``key``; returns the commit record.
-
-        The increment, reduced to its latest row per key, is written as a
-        delta, so a merge costs what the increment costs.  When the deltas
-        together exceed ``compact_ratio`` times the base, this merge compacts
-        base and deltas into a new base instead; over many merges every row
-        is rewritten a bounded number of times.
-        """
-        rec = self.current()
-        version = (rec["version"] + 1) if rec else 1
-        folder = f"{self.root}/data/{version:010d}-{uuid.uuid4().hex[:8]}"
-        fresh = latest_per_key(incoming, key, order)
-        if rec is None:
-            fresh.write.mode("errorifexists").parquet(f"{folder}/base")
-            entry = self._keyed_entry(f"{folder}/base", fresh, key, order, [])
-        else:
-            entry = dict(rec["tables"][DEFAULT_TABLE])
-            schema = T.StructType.fromJson(json.loads(entry["schema"]))
-            fresh.select(*schema.names).write.mode("errorifexists").parquet(f"{folder}/delta")
-            deltas = [*entry.get("deltas", []), f"{folder}/delta"]
-            delta_bytes = sum(fs.size(self.spark, d) for d in deltas)
-            if delta_bytes > compact_ratio * fs.size(self.spark, entry["path"]):
-                rows = self.spark.read.schema(schema).parquet(entry["path"], *deltas)
-                compacted = latest_per_key(rows, key, order)
-                compacted.write.mode("errorifexists").parquet(f"{folder}/base")
-                entry = self._keyed_entry(f"{folder}/base", compacted, key, order, [])
-            else:
-                entry["deltas"] = deltas
-        out = {"version": version, "tables": {DEFAULT_TABLE: entry}, "meta": meta or {}}
-        if not fs.write_text_atomic(self.spark, f"{self._log()}/{version}.json", json.dumps(out)):
-            raise RuntimeError(f"another writer committed version {version} of {self.root} first")
-        return out
-
-    @staticmethod
-    def _keyed_entry(path: str, df: DataFrame, key: str, order: Sequence[str], deltas: list[str]) -> dict:
-        return {"path": path, "schema": df.schema.json(), "key": key, "order": list(order), "deltas": deltas}
+    def upsert_latest(self, incoming: DataFrame, key: str, order: Sequence[str], meta: dict | None = None) -> dict:
+        """Merges ``incoming`` so the table keeps the latest row per ``key``; returns the commit record."""
+        version = self.next_version()
+        kept = self.read(version=version - 1)
+        rows = incoming if kept is None else kept.unionByName(incoming.select(*kept.columns))
+        folder = self.new_folder(version)
+        return self.publish(version, {DEFAULT_TABLE: self.write(folder, DEFAULT_TABLE, latest_per_key(rows, key, order))}, meta)

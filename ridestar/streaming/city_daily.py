@@ -1,10 +1,9 @@
 """Continuously maintained rides and fare per ride city and ride date.
 
 The totals equal a batch aggregate over the current version of every ride,
-but are maintained from deltas: for each micro-batch the current-rides
+but are maintained from changes: for each micro-batch the current-rides
 table is upserted, and the rides it touched contribute their old version
-with sign -1 and their new version with sign +1 to a per-(city, date)
-delta that is added to the totals table.  A correction therefore moves its
+with sign -1 and their new version with sign +1 to the sums per (city, date).  A correction therefore moves its
 ride's old values out and new values in, whatever the delay of the line.
 
 Both tables are ``VersionedTable`` stores whose commits record the batch: its id
@@ -18,60 +17,59 @@ exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.operators.latest import latest_per_key
+from ridestar.operators.latest import latest_per_key, version
 from ridestar.plans.incremental import LATEST_ORDER, ride_lines
 from ridestar.streaming.ride_ingest import FILES_PER_BATCH, landed_ride_stream
 from ridestar.sources.table_store import VersionedTable
 
 GROUP = ["city", "date"]
+INFINITE = float("inf")
 
+# Sums that are kept per group, and their types.  Infinite fares are counted apart, so that a
+# correction can take them out again.
+SUMS = {"n_rides": "bigint", "n_fares": "bigint", "fare_sum": "decimal(38,6)", "n_above": "bigint", "n_below": "bigint"}
 
-def _touched(rides: DataFrame | None, keys: DataFrame) -> DataFrame | None:
-    if rides is None:
-        return None
-    return rides.join(keys, F.col("ride_id") == F.col("_key"), "left_semi")
 
+def _of_ride() -> dict[str, Column]:
+    """What one ride adds to each sum."""
+    fare = F.col("fare")
+    return {
+        "n_rides": F.lit(1),
+        "n_fares": fare.isNotNull().cast("int"),
+        "fare_sum": F.coalesce(fare.try_cast("decimal(28,6)"), F.lit(0)),
+        "n_above": fare.eqNullSafe(INFINITE).cast("int"),
+        "n_below": fare.eqNullSafe(-INFINITE).cast("int"),
+    }
 
-def _signed(rides: DataFrame, sign: int) -> DataFrame:
-    return rides.select(
-        *GROUP,
-        F.lit(sign).alias("_sign"),
-        F.col("fare"),
-    )
 
+def group_changes(before: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Change of each sum per (city, date) when ``incoming`` lines, one per ride, are merged into the rides ``before``.
 
-def group_deltas(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Per (city, date): change in rides, in the fare sum, and in the count of non-NULL fares."""
-    signed = _signed(new, 1) if old is None else _signed(new, 1).unionByName(_signed(old, -1))
-    fare = F.coalesce(F.col("fare"), F.lit(0.0))
-    return signed.groupBy(*GROUP).agg(
-        F.sum("_sign").alias("d_rides"),
-        F.sum(F.col("_sign") * fare).alias("d_fare"),
-        F.sum(F.when(F.col("fare").isNotNull(), F.col("_sign")).otherwise(0)).alias("d_fares"),
-    )
+    The touched rides are read once: a ride's old version leaves its group and its new one enters.
+    """
+    versions = incoming.withColumn("stored", F.lit(False))
+    if before is not None:
+        touched = before.join(incoming.select(F.col("ride_id").alias("_key")), F.col("ride_id") == F.col("_key"), "left_semi")
+        versions = versions.unionByName(touched.withColumn("stored", F.lit(True)))
+    line = version(incoming, "ride_id", LATEST_ORDER)
+    rides = versions.groupBy("ride_id").agg(F.max(line).alias("new"), F.max(F.when(F.col("stored"), line)).alias("old"))
+    moves = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("ride")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("ride")))
+    moved = rides.select(F.inline(moves)).where(F.col("ride").isNotNull()).select("sign", "ride.*")
+    signed = moved.select(*GROUP, *[(F.col("sign") * value).alias(name) for name, value in _of_ride().items()])
+    return _summed(signed)
 
 
-def add_deltas(totals: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Totals plus deltas by null-safe (city, date); groups left with no ride disappear."""
-    if totals is None:
-        merged = deltas.select(*GROUP, F.col("d_rides").alias("n_rides"), F.col("d_fare").alias("fare_sum"),
-                               F.col("d_fares").alias("n_fares"))
-    else:
-        d = deltas.withColumnsRenamed({"city": "_d_city", "date": "_d_date"})
-        cond = F.col("city").eqNullSafe(F.col("_d_city")) & F.col("date").eqNullSafe(F.col("_d_date"))
-        joined = totals.join(d, cond, "full_outer")
-        present = F.col("n_rides").isNotNull()
-        merged = joined.select(
-            F.when(present, F.col("city")).otherwise(F.col("_d_city")).alias("city"),
-            F.when(present, F.col("date")).otherwise(F.col("_d_date")).alias("date"),
-            (F.coalesce(F.col("n_rides"), F.lit(0)) + F.coalesce(F.col("d_rides"), F.lit(0))).alias("n_rides"),
-            (F.coalesce(F.col("fare_sum"), F.lit(0.0)) + F.coalesce(F.col("d_fare"), F.lit(0.0))).alias("fare_sum"),
-            (F.coalesce(F.col("n_fares"), F.lit(0)) + F.coalesce(F.col("d_fares"), F.lit(0))).alias("n_fares"),
-        )
-    return merged.where(F.col("n_rides") != 0)
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*GROUP).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in SUMS.items()])
+
+
+def add_changes(totals: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Totals with the changes added; groups left with no ride disappear."""
+    rows = changes if totals is None else totals.unionByName(changes)
+    return _summed(rows).where(F.col("n_rides") != 0)
 
 
 def batch_meta(batch: DataFrame, batch_id: int) -> dict:
@@ -92,28 +90,19 @@ def apply_batch(rides: VersionedTable, totals: VersionedTable, batch: DataFrame,
     if is_recorded(totals, meta):
         return
     incoming = latest_per_key(ride_lines(batch), "ride_id", LATEST_ORDER)
-    keys = incoming.select(F.col("ride_id").alias("_key"))
-    rides_rec = rides.current()
     if is_recorded(rides, meta):
-        before_version = rides_rec["version"] - 1
-        before = rides.read(version=before_version) if before_version >= 1 else None
+        before = rides.read(version=rides.current()["version"] - 1)
     else:
         before = rides.read()
         rides.upsert_latest(incoming, "ride_id", LATEST_ORDER, meta=meta)
-    after = rides.read()
-    deltas = group_deltas(_touched(before, keys), _touched(after, keys))
-    totals.commit(add_deltas(totals.read(), deltas), meta=meta)
+    totals.commit(add_changes(totals.read(), group_changes(before, incoming)), meta=meta)
 
 
 def city_daily_totals(totals: VersionedTable) -> DataFrame:
     """The maintained totals as ``city, date, n_rides, total_fare``."""
-    t = totals.read()
-    return t.select(
-        "city",
-        "date",
-        F.col("n_rides").cast("bigint").alias("n_rides"),
-        F.when(F.col("n_fares") > 0, F.col("fare_sum")).alias("total_fare"),
-    )
+    infinite = F.when(F.col("n_above") > 0, F.lit(INFINITE)).otherwise(0.0) + F.when(F.col("n_below") > 0, F.lit(-INFINITE)).otherwise(0.0)
+    total = F.when(F.col("n_fares") > 0, F.col("fare_sum").cast("double") + infinite)
+    return totals.read().select(*GROUP, "n_rides", total.alias("total_fare"))
 
 
 def run_until_caught_up(

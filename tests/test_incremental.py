@@ -82,7 +82,7 @@ def test_upsert_is_order_independent_and_idempotent(spark, chunks, expected_late
     assert first == chunks[0].select("Ride_ID").distinct().count()
 
 
-def test_small_increment_is_a_delta_and_wins(spark, landed, scratch, expected_latest):
+def test_small_increment_wins(spark, landed, scratch, expected_latest):
     table = VersionedTable(spark, f"{scratch}/c")
     incremental.upsert_ride_lines(table, landed)
     one_file = landed.select("source_file").orderBy("source_file").first()[0]
@@ -92,8 +92,6 @@ def test_small_increment_is_a_delta_and_wins(spark, landed, scratch, expected_la
     )
     incremental.upsert_ride_lines(table, fix)
     incremental.upsert_ride_lines(table, fix)
-    entry = table.current()["tables"]["rows"]
-    assert len(entry["deltas"]) == 2
     got = _as_frame(table.read())
     fixed_ids = {r[0] for r in fix.select("Ride_ID").distinct().collect()}
     assert len(got) == len(expected_latest)
