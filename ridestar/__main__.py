@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from ridestar import jobs
+from ridestar.operators.ranking import sort_desc
 from ridestar.plans.cleaning import write_csv_export
 from ridestar.session import build_session
 
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out", nargs="?", help="output folder, which must not exist yet")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--root", help="folder in which the job keeps its tables between runs")
+    parser.add_argument("--sort", metavar="COLUMN", help="write one file with the largest values of a number first; for small reports")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
     available = reports()
@@ -60,6 +62,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.root and "root" not in inspect.signature(job).parameters:
         parser.error(f"{args.report} keeps nothing between runs; leave out --root")
     df = job(spark, args.data_dir, root=args.root) if args.root else job(spark, args.data_dir)
+    if args.sort:
+        if args.sort not in df.columns:
+            parser.error(f"{args.report} has no column {args.sort!r}; it has {df.columns}")
+        df = sort_desc(df, args.sort, [c for c in df.columns if c != args.sort]).coalesce(1)
     if args.format == "csv":
         nested = [f.name for f in df.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
         write_csv_export(df.withColumns({name: F.to_json(name) for name in nested}), args.out)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridestar.functions.text import trim_space
+
 # A ride date as landed: month and day of one or two digits, a four-digit year.
 RIDE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -18,6 +20,16 @@ def parse_ride_date(text: Column) -> Column:
     return F.when(text.rlike(RIDE_DATE_PATTERN), F.try_to_date(text, "M/d/yyyy"))
 
 
+# A local clock time: one or two digits of an hour up to 23, a colon, and two digits of a minute.
+CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+
+
+def clock_hour(text: Column) -> Column:
+    """Hour of a 24-hour clock time such as ``7:05``; anything else is NULL."""
+    trimmed = trim_space(text)
+    return F.when(trimmed.rlike(CLOCK_PATTERN), F.split_part(trimmed, F.lit(":"), F.lit(1)).cast("int"))
+
+
 def utc_date(time: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))

@@ -1,8 +1,8 @@
 """Entry points: one function per report or job, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the landed tables as Parquet: ``trip_log`` (ride lines),
-``driver_roster`` (driver snapshot lines), ``promo_rules`` and
-``city_regions``.  Each function reads what it needs, applies the library,
+``driver_roster`` (driver snapshot lines), ``ride_starts`` (start times),
+``promo_rules`` and ``city_regions``.  Each function reads what it needs, applies the library,
 and returns a DataFrame; nothing is collected.  Jobs whose purpose is to
 write (exports, staging, quarantine, warehouse, upserts) write into a new
 folder under the session's checkpoint folder and return what they wrote,
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ridestar.operators import profiling, quality
 from ridestar.operators.latest import latest_per_key
-from ridestar.plans import audits, cleaning, dashboard, exploration, incremental, warehouse, warehouse_load
+from ridestar.plans import audits, cleaning, current_rides, dashboard, exploration, incremental, warehouse, warehouse_load
 from ridestar.session import run_folder
-from ridestar.sources.landed import DRIVER_FIELDS, RIDE_FIELDS, read_table, typed_drivers, typed_rides
+from ridestar.sources.landed import DRIVER_FIELDS, RIDE_FIELDS, START_FIELDS, read_table, typed, typed_drivers, typed_rides
 from ridestar.streaming import city_daily, ride_ingest
 
 RIDE_NUMERIC = {f.header: f.name for f in RIDE_FIELDS if f.dtype != "string"}
@@ -448,11 +448,46 @@ def city_daily_stream(spark: SparkSession, data_dir: str, root: str | None = Non
     return city_daily.run_until_caught_up(spark, f"{data_dir.rstrip('/')}/trip_log.parquet", root or run_folder(spark, "city_daily"))
 
 
+# Current rides and their history -----------------------------------------------
+
+
+def _current_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = incremental.ride_lines(read_table(spark, data_dir, "trip_log"))
+    return latest_per_key(lines, "ride_id", incremental.LATEST_ORDER)
+
+
+def rides_with_driver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    drivers = typed_drivers(read_table(spark, data_dir, "driver_roster"), keep=incremental.LATEST_ORDER)
+    return current_rides.with_driver_as_of(_current_rides(spark, data_dir), drivers)
+
+
+def revenue_at_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_rides.revenue_at_month_close(incremental.ride_lines(read_table(spark, data_dir, "trip_log")))
+
+
+def unusual_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides with a speed or revenue per minute far outside their city's usual range; the measured rides are stored once."""
+    staged = warehouse.staged_rides(_current_rides(spark, data_dir))
+    fact = warehouse.fact_rides(staged, read_table(spark, data_dir, "promo_rules"))
+    path = run_folder(spark, "measured_rides")
+    measured = fact.select("ride_id", "city", "speed_kmh", "revenue_per_min")
+    measured.write.parquet(path)
+    return current_rides.unusual_rides(spark.read.schema(measured.schema).parquet(path))
+
+
+def driver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_rides.driver_retention(_current_rides(spark, data_dir))
+
+
+def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    starts = typed(read_table(spark, data_dir, "ride_starts"), START_FIELDS, keep=incremental.LATEST_ORDER)
+    return current_rides.demand_by_hour(_current_rides(spark, data_dir), starts)
+
+
 def driver_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = typed_drivers(read_table(spark, data_dir, "driver_roster"), keep=incremental.LATEST_ORDER)
     return audits.driver_record_changes(lines)
 
 
 def promo_uplift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = incremental.ride_lines(read_table(spark, data_dir, "trip_log"))
-    return audits.promo_uplift_by_month(latest_per_key(lines, "ride_id", incremental.LATEST_ORDER))
+    return audits.promo_uplift_by_month(_current_rides(spark, data_dir))

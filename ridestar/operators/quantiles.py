@@ -4,7 +4,11 @@ Exact quantiles use linear interpolation between order statistics: for the
 sorted non-missing values ``x1..xn`` of a group, quantile ``p`` sits at
 position ``1 + (n - 1)p``.  Finding order statistics needs global ranks, and
 a group here can be a whole column of a very large table, so no group may be
-sorted in one task.  The operator therefore works as a distributed prefix sum:
+sorted in one task.  Nor need all values be sorted.  A quantile sketch, built
+where the values lie, gives a narrow interval around each wanted order statistic.
+Values between the intervals move to the next interval's edge, which leaves the
+wanted order statistics where they are and few distinct values to rank.  The
+operator then works as a distributed prefix sum:
 
 1. collapse repeated values into ``(value, weight)`` (map-side combined);
 2. range-partition those by ``(group, value)`` and write them to the
@@ -31,6 +35,11 @@ from ridestar.session import checkpoint_root
 # Rank error of the approximate sketch is about 1 / APPROX_ACCURACY of the count.
 APPROX_ACCURACY = 10_000
 
+# Half the width of an interval around a wanted order statistic, as a share of all values: four
+# times the sketch's error.  Groups of fewer values than SMALL_GROUP are ranked as they are.
+INTERVAL = 4 / APPROX_ACCURACY
+SMALL_GROUP = 100_000
+
 
 def _range_parts(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -50,22 +59,35 @@ def _on(cols: Sequence[str], prefix: str):
     return cond
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group of ``keys``.
+def _near_wanted(values: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """``values`` (``keys``, ``_v``) with those between the intervals of ``probs`` moved to an interval's edge.
 
-    Returns ``keys..., p, n, quantile`` with one row per group that has at
-    least one non-missing value and per probability.  NULL and NaN values are
-    ignored.
+    The move keeps the order of values and does not touch those inside the intervals, so
+    the order statistics there stay the same.
+    """
+    edges = [min(max(p + side, 0.0), 1.0) for p in sorted(probs) for side in (-INTERVAL, INTERVAL)]
+    sketch = F.when(F.count(F.lit(1)) >= SMALL_GROUP, F.percentile_approx("_v", edges, APPROX_ACCURACY))
+    intervals = _prefixed(values.groupBy(*keys).agg(sketch.alias("_edges")), keys, "_i")
+    v, edge = F.col("_v"), lambda k: F.element_at("_edges", k + 1)
+    moved = F.when(F.col("_edges").isNull(), v)
+    for k in range(0, len(edges), 2):
+        if edges[k] > 0:
+            moved = moved.when(v < edge(k), edge(max(k - 1, 0)))
+        moved = moved.when(v <= edge(k + 1), v) if edges[k + 1] < 1 else moved.when(F.lit(True), v)
+    return values.join(intervals, _on(keys, "_i")).select(*keys, moved.otherwise(edge(len(edges) - 1)).alias("_v"))
+
+
+def order_statistics(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """The values that exact quantiles lie between: ``keys..., p, n, low, high, share``.
+
+    Quantile ``p`` of the ``n`` non-missing values of a group is ``low + share * (high - low)``.
+    Groups without any have no row.  ``df`` is read twice.
     """
     keys = list(keys)
     checkpoint_root(df.sparkSession)
     v = F.col(value)
-    freq = (
-        df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v"))
-        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
+    values = df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    freq = _near_wanted(values, keys, probs).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
     ranged = (
         freq.repartitionByRange(_range_parts(df), *[F.col(k).asc_nulls_last() for k in keys], F.col("_v"))
         .withColumn("_part", F.spark_partition_id())
@@ -107,20 +129,21 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     picked = ranked.join(targets, cond).select(*keys, "n", "p", "_frac", "_side", "_v")
     lo = F.max(F.when(F.col("_side") == "lo", F.col("_v")))
     hi = F.max(F.when(F.col("_side") == "hi", F.col("_v")))
-    result = (
-        picked.groupBy(*keys, "n", "p")
-        .agg(lo.alias("_lo_v"), hi.alias("_hi_v"), F.first("_frac").alias("_frac"))
-        .select(
-            *keys,
-            "p",
-            "n",
-            F.when(F.col("_frac") == 0, F.col("_lo_v"))
-            .otherwise(F.col("_lo_v") + F.col("_frac") * (F.col("_hi_v") - F.col("_lo_v")))
-            .alias("quantile"),
-        )
-    )
+    result = picked.groupBy(*keys, "n", "p").agg(lo.alias("low"), hi.alias("high"), F.first("_frac").alias("share"))
     # Groups x probabilities rows: saved once so callers that read it twice do not rank again.
-    return result.checkpoint(eager=True)
+    return result.select(*keys, "p", "n", "low", "high", "share").checkpoint(eager=True)
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group of ``keys``.
+
+    Returns ``keys..., p, n, quantile`` with one row per group that has at
+    least one non-missing value and per probability.  NULL and NaN values are
+    ignored.
+    """
+    between = F.col("low") + F.col("share") * (F.col("high") - F.col("low"))
+    quantile = F.when(F.col("share") == 0, F.col("low")).otherwise(between)
+    return order_statistics(df, keys, value, probs).select(*keys, "p", "n", quantile.alias("quantile"))
 
 
 def approx_quantiles(

@@ -44,8 +44,8 @@ def warehouse_step(
     spark: SparkSession, files: CleanedFiles, rules: DataFrame, regions: DataFrame, root: str
 ) -> DataFrame:
     """Loads the cleaned files, then validates and publishes the warehouse under ``root``; returns the checks."""
-    rides = cleaning.read_csv_export(spark, files.rides, cleaning.CLEAN_RIDES_SCHEMA)
-    drivers = cleaning.read_csv_export(spark, files.drivers, cleaning.CLEAN_DRIVERS_SCHEMA)
+    rides = incremental.load_staging(spark, files.rides, "rides")
+    drivers = incremental.load_staging(spark, files.drivers, "drivers")
     star = warehouse.star_schema(rides, drivers, rules, regions)
     return incremental.build_star_schema(spark, star, root)
 

@@ -1,7 +1,7 @@
 """Independent SQL (DuckDB dialect) stating what some reports return.
 
 Each ``<report>.sql`` file reads the landed tables ``trip_log``,
-``driver_roster``, ``promo_rules`` and ``city_regions`` as views and
+``driver_roster``, ``ride_starts``, ``promo_rules`` and ``city_regions`` as views and
 computes the report directly, so tests can compare the Spark job with an
 independent formulation.  ``_typed.sql`` holds the shared typed reading as
 common table expressions and is prepended to every query that uses it.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridestar.functions.text import clean_text, nan_to_null, trim_space
+from ridestar.functions.text import clean_names, clean_text, nan_to_null, snake_case
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,12 @@ DRIVER_FIELDS = (
     Field("Active_Status", "active_status", "string"),
 )
 
+# Declared columns of a landed start-time line, in export order.
+START_FIELDS = (
+    Field("Ride_ID", "ride_id", "bigint"),
+    Field("Start_Time", "start_time", "string"),
+)
+
 # Columns the loader adds to every landed line.
 LINEAGE_FIELDS = (
     Field("source_file", "source_file", "string"),
@@ -71,29 +77,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def resolve_name(df: DataFrame, header: str) -> str:
-    """The name of the column of ``df`` that equals ``header``, ignoring case."""
-    by_lower = {c.lower(): c for c in df.columns}
-    try:
-        return by_lower[header.lower()]
-    except KeyError:
-        raise ValueError(f"landed data has no column {header!r}; it has {df.columns}") from None
-
-
-def resolve(df: DataFrame, header: str) -> Column:
-    """The column of ``df`` whose name equals ``header``, ignoring case."""
-    return F.col(f"`{resolve_name(df, header)}`")
-
-
 def typed_column(df: DataFrame, field: Field) -> Column:
-    """One declared column, typed and cleaned, under its clean name."""
-    name = resolve_name(df, field.header)
-    src = F.col(f"`{name}`")
-    source_type = df.schema[name].dataType
+    """One declared column of ``df``, which has clean names, typed and cleaned."""
+    src = F.col(field.name)
     if field.dtype == "string":
         value = clean_text(src.cast("string"))
     else:
-        if isinstance(source_type, T.StringType):
+        if isinstance(df.schema[field.name].dataType, T.StringType):
             value = clean_text(src).try_cast(field.dtype)
         else:
             value = src.cast(field.dtype)
@@ -105,12 +95,17 @@ def typed_column(df: DataFrame, field: Field) -> Column:
 def typed(df: DataFrame, fields: Sequence[Field], keep: Sequence[str | tuple[str, str]] = ()) -> DataFrame:
     """The typed reading of a landed table.
 
-    ``keep`` passes extra landed columns through unchanged: a name, or a
+    Headers are compared by their clean names, so ``Ride_ID``, ``RideID`` and ``ride id``
+    are one.  ``keep`` passes extra landed columns through unchanged: a name, or a
     ``(landed name, new name)`` pair to keep a raw copy of a declared column.
     """
+    named = clean_names(df)
     pairs = [k if isinstance(k, tuple) else (k, k) for k in keep]
-    extras = [resolve(df, src).alias(name) for src, name in pairs]
-    return df.select(*[typed_column(df, f) for f in fields], *extras)
+    missing = {f.header for f in fields if f.name not in named.columns} | {k for k, _ in pairs if snake_case(k) not in named.columns}
+    if missing:
+        raise ValueError(f"landed data has no column {', '.join(sorted(missing))}; it has {df.columns}")
+    extras = [F.col(snake_case(source)).alias(name) for source, name in pairs]
+    return named.select(*[typed_column(named, f) for f in fields], *extras)
 
 
 def typed_rides(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -153,13 +148,13 @@ def read_drivers_csv(spark: SparkSession, path: str) -> DataFrame:
 __all__ = [
     "DRIVER_FIELDS",
     "RIDE_FIELDS",
+    "START_FIELDS",
     "Field",
     "landed_schema",
     "read_drivers_csv",
     "read_rides_csv",
     "read_landed_csv",
     "read_table",
-    "trim_space",
     "typed",
     "typed_drivers",
     "typed_rides",

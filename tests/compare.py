@@ -9,7 +9,7 @@ import math
 import duckdb
 import numpy as np
 
-LANDED_TABLES = ("trip_log", "driver_roster", "promo_rules", "city_regions")
+LANDED_TABLES = ("trip_log", "driver_roster", "ride_starts", "promo_rules", "city_regions")
 
 
 class Expected:

@@ -89,6 +89,12 @@ def test_reports_with_nested_columns_are_written_as_csv(spark, scratch):
     assert all(row["hist"].startswith("[") for row in written.collect())
 
 
+def test_reports_can_be_written_largest_first(spark, scratch):
+    assert main(["rides_by_city", data_dir("sf0.001"), f"{scratch}/cities", "--format", "csv", "--sort", "n_rides"]) == 0
+    counts = [r.n_rides for r in spark.read.csv(f"{scratch}/cities", header=True, inferSchema=True).collect()]
+    assert len(counts) > 3 and counts == sorted(counts, reverse=True)
+
+
 def test_view_shuffles_rides_only_to_meet_their_drivers(spark):
     limit = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(limit)
