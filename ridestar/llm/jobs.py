@@ -109,8 +109,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents").select("doc_id", quality_classifier.statistics("text").alias("statistics"))
     labels = _learnable_labels(spark, data_dir, "quality")
     rows = quality_classifier.classify(stored(documents, "document-statistics"), labels)
-    held_out = (crc32_bucket("doc_id", 3) == 1).alias("held_out")
-    return rows.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    held_out = (crc32_bucket("document.doc_id", 3) == 1).alias("held_out")
+    return rows.select("document.doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,12 +156,12 @@ def fit(examples: DataFrame) -> Model:
 
 
 def classify(documents: DataFrame, examples: DataFrame) -> DataFrame:
-    """``documents`` with a ``score`` from 0 to 1, given ``examples`` (``doc_id``, ``label``).
+    """``document`` (all columns) and its ``score`` from 0 to 1, given ``examples`` (``doc_id``, ``label``).
 
     ``documents`` has the columns ``doc_id`` and ``statistics``; store it first, since
     fitting and scoring both read it.
     """
     labels = examples.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.avg("label").alias("label")).where("label is not null")
-    known = documents.join(labels, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "statistics", "label")
-    return documents.withColumn("score", scored_by(fit(known), F.col("statistics")))
+    known = documents.select("doc_id", "statistics").join(labels, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "statistics", "label")
+    return documents.select(F.struct("*").alias("document"), scored_by(fit(known), F.col("statistics")).alias("score"))
 

@@ -136,6 +136,6 @@ def fit(documents: DataFrame, examples: DataFrame, most: dict[int, int] = EXAMPL
     of_label = lambda label: examples.where(F.col("label") == label).distinct()
     picked = [of_label(label).orderBy(order, "doc_id").limit(most[label]) for label in (0, 1)]
     sample = picked[0].union(picked[1]).select(F.col("doc_id").alias("labelled_id"), "label")
-    rows = documents.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "label", "text")
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "label", "text")
     rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.label, r.text or ""))
     return train([r.text or "" for r in rows], [r.label for r in rows])

@@ -48,3 +48,11 @@ def test_odd_rows_and_no_labels(spark):
         assert len(scores) == 4 * len(ODD_TEXTS)
         assert all(s == 0.5 if examples is none else 0 <= s <= 1 for s in scores)
     assert quality_classifier.classify(empty(spark).withColumn("statistics", quality_classifier.statistics("text")), some).count() == 0
+
+
+def test_documents_may_have_a_label_and_a_score(spark):
+    frame = documents(spark, [prose(k, 60) for k in range(12)]).selectExpr("*", "'own' label", "'own' score")
+    some = spark.createDataFrame([(k, k % 2) for k in range(1, 12)], "doc_id bigint, label int")
+    assert len(toxicity.fit(frame, some).amounts) == toxicity.BUCKETS
+    rows = quality_classifier.classify(frame.withColumn("statistics", quality_classifier.statistics("text")), some).collect()
+    assert {(r.document.label, r.document.score) for r in rows} == {("own", "own")} and all(0 <= r.score <= 1 for r in rows)
