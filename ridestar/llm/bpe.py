@@ -26,7 +26,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridestar.llm.common import Memo, Shared, byte_characters, strings
+from ridestar.llm.common import Memo, Shared, byte_characters
 from ridestar.llm.merge_automaton import MergeAutomaton
 
 #: str.split() also splits at these, which are no white space to the tokenizer.
@@ -93,10 +93,12 @@ class BpeColumns:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            codec = content.made(WordCodec)
-            ids = [codec.encode(t) for t in strings(texts)]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-            return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
+            pa.default_memory_pool().release_unused()  # of the last batch; workers share their machine's memory
+            codec, ids, ends = content.made(WordCodec), bytearray(), [0]
+            for text in texts:
+                ids += codec.encode(text.as_py() or "")
+                ends.append(len(ids) // 4)
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, np.int32))
 
         return encode(text)
 
@@ -106,6 +108,7 @@ class BpeColumns:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
+            pa.default_memory_pool().release_unused()
             ends = np.cumsum([0, *(len(ids) if ids.is_valid else 0 for ids in lists)])
             flat = lists.flatten().to_numpy()
             codec = content.made(WordCodec)

@@ -64,7 +64,7 @@ class Memo(dict):
 
     LONGEST = 64
 
-    def __init__(self, function: Callable, limit: int = 700_000):
+    def __init__(self, function: Callable, limit: int = 500_000):
         super().__init__()
         self.function, self.limit = function, limit
 
