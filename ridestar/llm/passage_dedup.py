@@ -7,13 +7,20 @@ A full suffix array would exchange one suffix per byte.  Here each string is ass
 to its anchor, the place inside it where ``HEAD`` bytes have the smallest hash.  Equal
 strings have equal anchors, and neighbouring strings mostly share one, so one suffix
 per anchor, from the anchor on and followed by what stands before it, carries about
-17 strings.  Each task sorts its suffixes into front-coded runs, one per bucket of
-anchors; each bucket merges its runs with a loser tree that uses the known common
-prefixes (see :mod:`ridestar.llm.sorted_runs`).
+17 strings.
+
+1. Tasks exchange a few bytes of hash per anchor, to find those that stand in two
+   documents.  Others cannot begin a repeated string and go no further.
+2. Tasks sort the suffixes at shared anchors into front-coded runs, by bucket of anchors.
+   Each bucket merges its runs with a loser tree that uses the known common prefixes
+   (see :mod:`ridestar.llm.sorted_runs`), and the same prefixes tell which strings are equal.
+3. The spans found meet the texts, in the shuffle that step 2 read them from.
 
 A suffix that a task holds in several documents is settled there: all but the earliest
-document lose it, and only that one is passed on.  So a passage that stands in a third
-of all documents costs one suffix per task.
+document lose it, and only that one is passed on.  At the edges of a passage the text
+beside it differs, so its anchors have many different suffixes.  Anchors that stand in
+more than ``HOT`` places are therefore exchanged as single strings, each in the bucket of
+its own bytes, which spreads a passage of a third of all documents over all buckets.
 
 Odd rows: a missing text is empty; texts shorter than a string lose nothing;
 documents without an id lose nothing and take nothing from others; repeated rows count
@@ -23,6 +30,9 @@ as one document; rows that share an id should share their text; other columns ar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,13 +40,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestar.llm.common import byte_strings
+from ridestar.llm.common import Shared, byte_strings, stored
 from ridestar.llm.sorted_runs import HEAD, Run, front_coded, merged, pack, unpack
 
 LENGTH = 50
-#: Bytes of text per bucket, and suffixes that a task sorts at a time.
-BUCKET_BYTES = 8 << 20
-HELD_SUFFIXES = 400_000
+#: Bytes of text per bucket of anchors and of suffixes, and the largest number of buckets.
+ANCHOR_BUCKET_BYTES = 64 << 20
+SUFFIX_BUCKET_BYTES = 16 << 20
+MOST_BUCKETS = 1 << 18
+#: Anchors and suffixes that a task sorts at a time.
+HELD_ANCHORS = 1_000_000
+HELD_SUFFIXES = 300_000
+#: Places from which on an anchor's strings are exchanged one by one; more in tables of
+#: over 2**24 * HOT bytes, so that there are never more than a million such anchors.
+HOT = 10_000
 #: Stands between the two parts of a suffix; no UTF-8 text has this byte.
 GAP = b"\xff"
 PLACE_BITS = 28
@@ -52,7 +69,7 @@ def anchored(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     low += np.ndarray((n,), "<u8", text, 8, (1,)) * np.uint64(0xC2B2AE3D27D4EB4F)
     low ^= low >> np.uint64(32)
     low *= np.uint64(0xBF58476D1CE4E5B9)
-    place = np.uint64(PLACE_BITS)
+    hashed, place = low ^ (low >> np.uint64(31)), np.uint64(PLACE_BITS)
     low = (low >> place << place) | np.arange(n, dtype=np.uint64)
     width, reach = LENGTH - HEAD + 1, 1
     while 2 * reach <= width:
@@ -62,7 +79,8 @@ def anchored(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         low = np.minimum(low[: reach - width], low[width - reach :])
     first = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
     last = np.append(first[1:], len(low)) - 1
-    return first, last, (low[first] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64), low[first] >> place
+    anchor = (low[first] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    return first, last, anchor, hashed[anchor]
 
 
 def _pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
@@ -72,73 +90,192 @@ def _pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
         yield at, text[at : at + step + LENGTH - 1]
 
 
-def _runs(buckets: int):
-    """Front-coded runs of the suffixes of a task's texts, by bucket, with the spans settled here."""
+def _keys(hashed: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each hash, and 32 more of its bits: enough to tell a bucket's anchors apart."""
+    size = np.uint64(buckets)
+    return (hashed % size) << np.uint64(32) | (hashed // size) & np.uint64(0xFFFFFFFF)
 
-    def rows(held: list[list]) -> Iterator[pa.RecordBatch]:
-        for bucket, entries in enumerate(held):
-            if not entries:
-                continue
-            entries.sort()
-            strings, docs, starts, sizes, spans = [], [], [], [], []
-            for string, doc, start in entries:
-                if not strings or string != strings[-1]:
-                    strings.append(string)
-                    sizes.append(0)
-                elif doc != docs[-1]:
-                    spans.append((doc, start, start + len(string) - 1))
-                    continue
-                sizes[-1] += 1
-                docs.append(doc)
-                starts.append(start)
-            settled = list(zip(*spans)) or [[], [], []]
-            columns = [
-                pa.array([bucket], pa.int32()),
-                pa.array([front_coded(strings)]),
-                pa.array([pack(np.array(sizes, np.int32), np.array(docs, np.int64), np.array(starts, np.int32))]),
-                pa.array([pack(*(np.array(c, kind) for c, kind in zip(settled, SPANS)))]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "suffixes", "places", "settled"])
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [[] for _ in range(buckets)], 0
+def _steps(numbers: np.ndarray) -> bytes:
+    """Differences of neighbouring numbers, lowest bytes first, which compresses well."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _summed(steps: bytes) -> np.ndarray:
+    """The numbers of :func:`_steps`."""
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+
+
+def _segments(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place, size and whether it has two documents, of each key; sorted by key and document."""
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    size = np.diff(np.append(first, len(keys)))
+    return first, size, docs[first] != docs[first + size - 1]
+
+
+def _anchor_places(buckets: int):
+    """Keys and places of a task's anchors, by bucket.
+
+    Of an anchor that the task finds in two documents, one place is sent with the number of
+    all; the places themselves are ``known`` to be shared and spread over all rows.
+    """
+
+    def rows(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        keys, docs, starts = (np.concatenate(column) for column in zip(*held))
+        order = np.lexsort((docs, keys))
+        keys, docs, starts = keys[order], docs[order], starts[order]
+        first, size, shared = _segments(keys, docs)
+        counts, known = np.ones(len(keys), np.int32), np.repeat(shared, size)
+        counts[first[shared]] = size[shared]
+        sent = ~known
+        sent[first] = True
+        known_docs, known_starts = docs[known], starts[known]
+        keys, docs, starts, counts = keys[sent], docs[sent], starts[sent], counts[sent]
+        order = np.lexsort((starts, docs, keys >> np.uint64(32)))
+        keys, docs, starts, counts = keys[order], docs[order], starts[order], counts[order]
+        names, begins = np.unique(keys >> np.uint64(32), return_index=True)
+        for k, (name, a, b) in enumerate(zip(names.tolist(), begins, [*begins[1:], len(keys)])):
+            also = slice(len(known_docs) * k // len(names), len(known_docs) * (k + 1) // len(names))
+            places = pack(keys[a:b].astype(np.uint32), counts[a:b], _steps(docs[a:b]), _steps(starts[a:b]))
+            known = pack(_steps(known_docs[also]), _steps(known_starts[also]))
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([name], pa.int32()), "places": [places], "known": [known]})
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), byte_strings(batch.column(1))):
                 for at, piece in _pieces(text) if len(text) >= LENGTH else ():
-                    first, last, anchor, hashed = anchored(piece)
-                    targets = (hashed % np.uint64(buckets)).tolist()
-                    for a, b, k, target in zip(first.tolist(), last.tolist(), anchor.tolist(), targets):
-                        held[target].append((piece[k : b + LENGTH] + GAP + piece[a:k], doc, at + a))
+                    first, _, _, hashed = anchored(piece)
+                    held.append((_keys(hashed, buckets), np.full(len(first), doc, np.int64), (first + at).astype(np.int32)))
                     size += len(first)
-                if size >= HELD_SUFFIXES:
-                    yield from rows(held)
-                    held, size = [[] for _ in range(buckets)], 0
+                    if size >= HELD_ANCHORS:
+                        yield from rows(held)
+                        held, size = [], 0
+        if held:
+            yield from rows(held)
+
+    return find
+
+
+def _shared_places(hot: int):
+    """Places of a bucket's anchors that stand in two documents, by document, and the keys of its hot anchors."""
+
+    def of(rows: pa.Table) -> pa.Table:
+        parts = [unpack(p, [np.uint32, np.int32, bytes, bytes]) for p in rows["places"].to_pylist()]
+        known = [unpack(p, [bytes, bytes]) for p in rows["known"].to_pylist()]
+        keys, counts = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
+        docs, starts = (np.concatenate([_summed(part[k]) for part in parts]) for k in (2, 3))
+        order = np.lexsort((docs, keys))
+        keys, counts, docs, starts = keys[order], counts[order], docs[order], starts[order]
+        first, size, shared = _segments(keys, docs)
+        shared |= np.maximum.reduceat(counts, first) > 1
+        found = np.repeat(shared, size) & (counts == 1)
+        docs = np.concatenate([docs[found], *(_summed(d) for d, _ in known)])
+        starts = np.concatenate([starts[found], *(_summed(s) for _, s in known)])
+        order = np.argsort(docs, kind="stable")
+        names, begins = np.unique(docs[order], return_index=True)
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.append(begins, len(docs)), pa.int32()), pa.array(starts[order].astype(np.int32))
+        )
+        often = keys[first[np.add.reduceat(counts.astype(np.int64), first) > hot]].astype(np.int64)
+        often |= rows["bucket"][0].as_py() << 32
+        columns = {"doc": pa.array(names, pa.int64()), "starts": lists, "hot": pa.nulls(len(names), pa.int64())}
+        others = {"doc": pa.nulls(len(often), pa.int64()), "starts": pa.nulls(len(often), lists.type), "hot": pa.array(often)}
+        return pa.concat_tables([pa.table(columns), pa.table(others)])
+
+    return of
+
+
+def _runs(buckets: int, anchor_buckets: int, hot: Shared):
+    """Front-coded runs of the suffixes at shared anchors, by bucket, with the spans settled here."""
+
+    def run(bucket: int, entries: Iterator[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
+        strings, docs, starts, sizes, spans = [], [], [], [], []
+        for _, string, doc, start in entries:
+            if not strings or string != strings[-1]:
+                strings.append(string)
+                sizes.append(0)
+            elif doc != docs[-1]:
+                spans.append((doc, start, start + len(string) - len(GAP)))
+                continue
+            sizes[-1] += 1
+            docs.append(doc)
+            starts.append(start)
+        settled = list(zip(*spans)) or [[], [], []]
+        columns = [
+            pa.array([bucket], pa.int32()),
+            pa.array([front_coded(strings)]),
+            pa.array([pack(np.array(sizes, np.int32), np.array(docs, np.int64), np.array(starts, np.int32))]),
+            pa.array([pack(*(np.array(c, kind) for c, kind in zip(settled, SPANS)))]),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "suffixes", "places", "settled"])
+
+    def rows(held: list[tuple[int, bytes, int, int]]) -> Iterator[pa.RecordBatch]:
+        held.sort()
+        for bucket, entries in groupby(held, itemgetter(0)):
+            yield run(bucket, entries)
+
+    def suffixes(doc: int, at: int, piece: bytes, wanted: np.ndarray) -> Iterator[tuple[int, bytes, int, int]]:
+        first, last, anchor, hashed = anchored(piece)
+        shared = np.isin(first + at, wanted)
+        first, last, anchor, hashed = first[shared], last[shared], anchor[shared], hashed[shared]
+        often = np.isin(_keys(hashed, anchor_buckets), hot.value)
+        targets = (hashed % np.uint64(buckets)).tolist()
+        for a, b, k, target, single in zip(first.tolist(), last.tolist(), anchor.tolist(), targets, often.tolist()):
+            if single:
+                for start in range(a, b + 1):
+                    string = piece[start : start + LENGTH]
+                    yield crc32(string) % buckets, string + GAP, doc, at + start
+            else:
+                yield target, piece[k : b + LENGTH] + GAP + piece[a:k], doc, at + a
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[int, bytes, int, int]] = []
+        for batch in batches:
+            texts = byte_strings(batch.column("document").field("text"))
+            for doc, text, places in zip(batch.column("doc").to_pylist(), texts, batch.column("places")):
+                if not places.is_valid:
+                    continue
+                wanted = places.values.flatten().to_numpy()
+                for at, piece in _pieces(text) if len(text) >= LENGTH else ():
+                    held.extend(suffixes(doc, at, piece, wanted))
+                    if len(held) >= HELD_SUFFIXES:
+                        yield from rows(held)
+                        held = []
         yield from rows(held)
 
     return sort
 
 
-def _settle(group: list[tuple[bytes, list[int], list[int]]]) -> Iterator[tuple[int, int, int]]:
-    """Spans to remove among the suffixes with one anchor: (string, documents, starts) each."""
-    if len({doc for _, docs, _ in group for doc in docs}) < 2:
+def _settle(group: list[tuple[bytes, int, list[int], list[int]]]) -> Iterator[tuple[int, int, int]]:
+    """Spans to remove among sorted suffixes with one head: (suffix, prefix shared with the last, documents, starts) each.
+
+    A string that starts ``k`` bytes before the anchor has ``LENGTH - k`` bytes after it.
+    Two suffixes agree on these if no prefix between them is shorter, so the place where
+    such a stretch of suffixes begins stands for the bytes; only the ``k`` bytes before the
+    anchor are looked up.
+    """
+    if len({doc for _, _, docs, _ in group for doc in docs}) < 2:
         return
     if len(group) == 1:  # the same strings everywhere
-        (suffix, docs, starts), size = group[0], len(group[0][0]) - len(GAP)
+        (suffix, _, docs, starts), size = group[0], len(group[0][0]) - len(GAP)
         first = min(docs)
         yield from ((doc, start, start + size) for doc, start in zip(docs, starts) if doc != first)
         return
-    texts, earliest = [], {}
-    for suffix, docs, _ in group:
+    begins, keys, earliest = [0] * (LENGTH + 1), [], {}
+    for place, (suffix, common, docs, _) in enumerate(group):
+        if common < LENGTH:
+            begins[common + 1 :] = [place] * (LENGTH - common)
         after, before = suffix.split(GAP)
-        text = before + after
-        texts.append((text, len(before)))
-        doc = min(docs)
-        for k in range(len(text) - LENGTH + 1):
-            string = (len(before) - k, text[k : k + LENGTH])
+        size, doc = len(before), min(docs)
+        strings = [(begins[LENGTH - size + k], before[k:]) for k in range(size + len(after) - LENGTH + 1)]
+        for string in strings:
             if earliest.get(string, doc) >= doc:
                 earliest[string] = doc
-    for (text, anchor), (_, docs, starts) in zip(texts, group):
-        first = [earliest[anchor - k, text[k : k + LENGTH]] for k in range(len(text) - LENGTH + 1)]
+        keys.append(strings)
+    for strings, (_, _, docs, starts) in zip(keys, group):
+        first = [earliest[string] for string in strings]
         for doc, start in zip(docs, starts):
             begin = None
             for k, other in enumerate([*first, doc]):
@@ -162,7 +299,7 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     bounds = np.cumsum([0, *(len(run.heads) for run in runs)])
     wanted = [np.flatnonzero(shared[a:b]) for a, b in zip(bounds, bounds[1:])]
     spans: list[tuple[int, int, int]] = []
-    group: list[tuple[bytes, list, list]] = []
+    group: list[tuple[bytes, int, list, list]] = []
     for suffix, common, run, place in merged([r.strings(w) for r, w in zip(runs, wanted)]):
         if common < HEAD and group:
             spans += _settle(group)
@@ -170,22 +307,39 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = ends[run][place], ends[run][place + 1]
         docs, starts = places[run][1][a:b].tolist(), places[run][2][a:b].tolist()
         if group and group[-1][0] == suffix:
-            group[-1][1].extend(docs)
-            group[-1][2].extend(starts)
+            group[-1][2].extend(docs)
+            group[-1][3].extend(starts)
         else:
-            group.append((suffix, docs, starts))
+            group.append((suffix, common if group else 0, docs, starts))
     spans += _settle(group)
     found = [np.array(c, kind) for c, kind in zip(list(zip(*spans)) or [[], [], []], SPANS)]
     settled = [unpack(packed, SPANS) for packed in rows["settled"]]
     return pd.DataFrame({name: np.concatenate([found[k], *(s[k] for s in settled)]) for k, name in enumerate(["doc", "start", "stop"])})
 
 
+def _rows_by_document(documents: DataFrame) -> DataFrame:
+    """``document`` (all columns) and ``doc``; both joins read it alike, so that its shuffle is made once."""
+    return documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint").alias("doc"))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(doc, start, stop): byte ranges that stand in strings of earlier documents; they may overlap."""
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    runs = texts.mapInArrow(
-        _runs(size // BUCKET_BYTES + 1), "bucket int, suffixes binary, places binary, settled binary"
+    anchor_buckets, buckets = (min(size // b + 1, MOST_BUCKETS) for b in (ANCHOR_BUCKET_BYTES, SUFFIX_BUCKET_BYTES))
+    anchors = texts.mapInArrow(_anchor_places(anchor_buckets), "bucket int, places binary, known binary")
+    shared = anchors.groupBy("bucket").applyInArrow(_shared_places(max(HOT, size >> 24)), "doc bigint, starts array<int>, hot bigint")
+    shared = stored(shared, "shared-anchors")
+    hot = shared.where("hot is not null").select("hot").toArrow()["hot"].to_numpy().astype(np.uint64)
+    places = shared.where("doc is not null").groupBy("doc").agg(F.collect_list("starts").alias("places"))
+    runs = (
+        _rows_by_document(documents)
+        .join(places, "doc", "left")
+        .select("doc", "document", "places")
+        .mapInArrow(
+            _runs(buckets, anchor_buckets, Shared(documents.sparkSession, hot)),
+            "bucket int, suffixes binary, places binary, settled binary",
+        )
     )
     return runs.groupBy("bucket").applyInPandas(_merge, "doc bigint, start int, stop int")
 
@@ -213,7 +367,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     ranges = F.struct("start", "stop")
     spans = repeated_spans(documents).groupBy("doc").agg(F.collect_list(ranges).alias("spans"))
-    rows = documents.select(F.struct("*").alias("document")).join(spans, F.col("document.doc_id") == F.col("doc"), "left")
+    rows = _rows_by_document(documents).join(spans, "doc", "left")
     kind = pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "rest": pa.binary()})
 
     @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,rest:binary>")

@@ -182,7 +182,9 @@ def one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, radius: int
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
     firsts = marked.groupBy("value").agg(first).join(_rooted(marked, radius), "value")
     kept = firsts.groupBy("root").agg(F.min("first").alias("first"))
-    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
-    rows = documents.select(F.struct("*").alias("document"), "doc_id", text_key)
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("document.*")
+    # The same plain columns tell rows apart in the join and after it, so texts are shuffled once.
+    row_key = ["unnamed", "id", "text_key"]
+    kept = kept.select("first.unnamed", F.coalesce("first.doc_id", F.lit(0)).alias("id"), "first.text_key")
+    unnamed, row_id = F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id")
+    rows = documents.select(F.struct("*").alias("document"), unnamed, row_id, text_key)
+    return rows.join(kept, row_key, "left_semi").dropDuplicates(row_key).select("document.*")

@@ -59,6 +59,14 @@ def test_same_as_looking_up_every_string(spark):
     check(frame.union(frame), texts)
 
 
+def test_strings_of_frequent_anchors_are_exchanged_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "HOT", 5)
+    monkeypatch.setattr(passage_dedup, "SUFFIX_BUCKET_BYTES", 4000)
+    passage = prose(7, 30)
+    texts = [f"{prose(400 + k % 31, 12)} {passage} {prose(500 + k % 17, 12)}" for k in range(40)]
+    check(documents(spark, texts).repartition(5), [*texts])
+
+
 def test_missing_ids_and_empty_table(spark):
     frame = documents(spark, [prose(1, 60)] * 3).selectExpr("if(doc_id = 1, null, doc_id) doc_id", "text")
     rows = passage_dedup.remove_repeated_passages(frame).select("document.doc_id", "cut.n_removed").collect()
