@@ -29,6 +29,7 @@ as one document; rows that share an id should share their text; other columns ar
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -50,15 +51,19 @@ SUFFIX_BUCKET_BYTES = 16 << 20
 MOST_BUCKETS = 1 << 18
 #: Anchors and suffixes that a task sorts at a time.
 HELD_ANCHORS = 1_000_000
-HELD_SUFFIXES = 300_000
+HELD_SUFFIXES = 400_000
 #: Places from which on an anchor's strings are exchanged one by one; more in tables of
 #: over 2**24 * HOT bytes, so that there are never more than a million such anchors.
 HOT = 10_000
 #: Stands between the two parts of a suffix; no UTF-8 text has this byte.
 GAP = b"\xff"
+#: Bucket of suffixes that are yet to be cut into single strings.
+UNCUT = -1
 PLACE_BITS = 28
 
 SPANS = [np.int64, np.int32, np.int32]
+#: Bucket, suffix, document and start of its first string.
+Entry = tuple[int, bytes, int, int]
 
 
 def anchored(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -158,8 +163,8 @@ def _anchor_places(buckets: int):
     return find
 
 
-def _shared_places(hot: int):
-    """Places of a bucket's anchors that stand in two documents, by document, and the keys of its hot anchors."""
+def _shared_places(buckets: int, hot: int):
+    """Places of a bucket's anchors that stand in two documents, by group of documents, and the keys of its hot anchors."""
 
     def of(rows: pa.Table) -> pa.Table:
         parts = [unpack(p, [np.uint32, np.int32, bytes, bytes]) for p in rows["places"].to_pylist()]
@@ -173,71 +178,101 @@ def _shared_places(hot: int):
         found = np.repeat(shared, size) & (counts == 1)
         docs = np.concatenate([docs[found], *(_summed(d) for d, _ in known)])
         starts = np.concatenate([starts[found], *(_summed(s) for _, s in known)])
-        order = np.argsort(docs, kind="stable")
-        names, begins = np.unique(docs[order], return_index=True)
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.append(begins, len(docs)), pa.int32()), pa.array(starts[order].astype(np.int32))
-        )
+        groups = (docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)
+        order = np.lexsort((starts, docs, groups))
+        names, begins = np.unique(groups[order], return_index=True)
+        parts = [pack(_steps(docs[part]), _steps(starts[part])) for part in np.split(order, begins)[1:]]
         often = keys[first[np.add.reduceat(counts.astype(np.int64), first) > hot]].astype(np.int64)
         often |= rows["bucket"][0].as_py() << 32
-        columns = {"doc": pa.array(names, pa.int64()), "starts": lists, "hot": pa.nulls(len(names), pa.int64())}
-        others = {"doc": pa.nulls(len(often), pa.int64()), "starts": pa.nulls(len(often), lists.type), "hot": pa.array(often)}
-        return pa.concat_tables([pa.table(columns), pa.table(others)])
+        return pa.table(
+            {
+                "documents": pa.array([*names.tolist(), *[None] * len(often)], pa.int32()),
+                "places": pa.array([*parts, *[None] * len(often)], pa.binary()),
+                "hot": pa.array([*[None] * len(names), *often.tolist()], pa.int64()),
+            }
+        )
 
     return of
 
 
+def _by_document(rows: pa.Table) -> pa.Table:
+    """One row per document with all its shared places."""
+    parts = [unpack(p, [bytes, bytes]) for p in rows["places"].to_pylist()]
+    docs, starts = (np.concatenate([_summed(part[k]) for part in parts]) for k in (0, 1))
+    order = np.argsort(docs, kind="stable")
+    names, begins = np.unique(docs[order], return_index=True)
+    ends = pa.array(np.append(begins, len(docs)), pa.int32())
+    lists = pa.ListArray.from_arrays(ends, pa.array(starts[order].astype(np.int32)))
+    return pa.table({"doc": pa.array(names, pa.int64()), "places": lists})
+
+
 def _runs(buckets: int, anchor_buckets: int, hot: Shared):
     """Front-coded runs of the suffixes at shared anchors, by bucket, with the spans settled here."""
 
-    def run(bucket: int, entries: Iterator[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
-        strings, docs, starts, sizes, spans = [], [], [], [], []
-        for _, string, doc, start in entries:
+    def once(entries: list[Entry]) -> tuple[list[Entry], list[tuple[int, int, int]]]:
+        """Sorted suffixes without those that an earlier document has too, and the spans of these."""
+        kept, spans, last = [], [], None
+        for entry in entries:
+            _, string, doc, start = entry
+            if string != last:
+                last, first = string, doc
+            elif doc != first:
+                spans.append((doc, start, start + len(string) - len(GAP)))
+                continue
+            kept.append(entry)
+        return kept, spans
+
+    def run(bucket: int, entries: list[Entry], spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        strings, sizes = [], []
+        for _, string, _, _ in entries:
             if not strings or string != strings[-1]:
                 strings.append(string)
                 sizes.append(0)
-            elif doc != docs[-1]:
-                spans.append((doc, start, start + len(string) - len(GAP)))
-                continue
             sizes[-1] += 1
-            docs.append(doc)
-            starts.append(start)
+        docs, starts = np.array([e[2] for e in entries], np.int64), np.array([e[3] for e in entries], np.int32)
         settled = list(zip(*spans)) or [[], [], []]
         columns = [
             pa.array([bucket], pa.int32()),
             pa.array([front_coded(strings)]),
-            pa.array([pack(np.array(sizes, np.int32), np.array(docs, np.int64), np.array(starts, np.int32))]),
+            pa.array([pack(np.array(sizes, np.int32), docs, starts)]),
             pa.array([pack(*(np.array(c, kind) for c, kind in zip(settled, SPANS)))]),
         ]
         return pa.RecordBatch.from_arrays(columns, ["bucket", "suffixes", "places", "settled"])
 
-    def rows(held: list[tuple[int, bytes, int, int]]) -> Iterator[pa.RecordBatch]:
+    def rows(held: list[Entry]) -> Iterator[pa.RecordBatch]:
         held.sort()
-        for bucket, entries in groupby(held, itemgetter(0)):
-            yield run(bucket, entries)
+        uncut, spans = once(held[: bisect_left(held, (UNCUT + 1,))])
+        del held[: len(uncut) + len(spans)]
+        for _, suffix, doc, at in uncut:
+            after, before = suffix.split(GAP)
+            text = before + after
+            for k in range(len(text) - LENGTH + 1):
+                string = text[k : k + LENGTH]
+                held.append((crc32(string) % buckets, string + GAP, doc, at + k))
+        held.sort()
+        found = [(bucket, list(entries)) for bucket, entries in groupby(held, itemgetter(0))]
+        for k, (bucket, entries) in enumerate(found):  # spans of cut suffixes are dealt to all rows
+            kept, settled = once(entries)
+            yield run(bucket, kept, settled + spans[k :: len(found)])
 
-    def suffixes(doc: int, at: int, piece: bytes, wanted: np.ndarray) -> Iterator[tuple[int, bytes, int, int]]:
+    def suffixes(doc: int, at: int, piece: bytes, wanted: np.ndarray) -> Iterator[Entry]:
         first, last, anchor, hashed = anchored(piece)
         shared = np.isin(first + at, wanted)
         first, last, anchor, hashed = first[shared], last[shared], anchor[shared], hashed[shared]
         often = np.isin(_keys(hashed, anchor_buckets), hot.value)
-        targets = (hashed % np.uint64(buckets)).tolist()
-        for a, b, k, target, single in zip(first.tolist(), last.tolist(), anchor.tolist(), targets, often.tolist()):
-            if single:
-                for start in range(a, b + 1):
-                    string = piece[start : start + LENGTH]
-                    yield crc32(string) % buckets, string + GAP, doc, at + start
-            else:
-                yield target, piece[k : b + LENGTH] + GAP + piece[a:k], doc, at + a
+        targets = (hashed % np.uint64(buckets)).astype(np.int64)
+        targets[often] = UNCUT
+        for a, b, k, target in zip(first.tolist(), last.tolist(), anchor.tolist(), targets.tolist()):
+            yield target, piece[k : b + LENGTH] + GAP + piece[a:k], doc, at + a
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, bytes, int, int]] = []
+        held: list[Entry] = []
         for batch in batches:
             texts = byte_strings(batch.column("document").field("text"))
             for doc, text, places in zip(batch.column("doc").to_pylist(), texts, batch.column("places")):
                 if not places.is_valid:
                     continue
-                wanted = places.values.flatten().to_numpy()
+                wanted = places.values.to_numpy()
                 for at, piece in _pieces(text) if len(text) >= LENGTH else ():
                     held.extend(suffixes(doc, at, piece, wanted))
                     if len(held) >= HELD_SUFFIXES:
@@ -276,7 +311,13 @@ def _settle(group: list[tuple[bytes, int, list[int], list[int]]]) -> Iterator[tu
         keys.append(strings)
     for strings, (_, _, docs, starts) in zip(keys, group):
         first = [earliest[string] for string in strings]
+        least, most = min(first), max(first)
         for doc, start in zip(docs, starts):
+            if least >= doc:
+                continue
+            if most < doc:
+                yield doc, start, start + len(first) - 1 + LENGTH
+                continue
             begin = None
             for k, other in enumerate([*first, doc]):
                 if other < doc and begin is None:
@@ -328,10 +369,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchor_buckets, buckets = (min(size // b + 1, MOST_BUCKETS) for b in (ANCHOR_BUCKET_BYTES, SUFFIX_BUCKET_BYTES))
     anchors = texts.mapInArrow(_anchor_places(anchor_buckets), "bucket int, places binary, known binary")
-    shared = anchors.groupBy("bucket").applyInArrow(_shared_places(max(HOT, size >> 24)), "doc bigint, starts array<int>, hot bigint")
+    find = _shared_places(anchor_buckets, max(HOT, size >> 24))
+    shared = anchors.groupBy("bucket").applyInArrow(find, "documents int, places binary, hot bigint")
     shared = stored(shared, "shared-anchors")
     hot = shared.where("hot is not null").select("hot").toArrow()["hot"].to_numpy().astype(np.uint64)
-    places = shared.where("doc is not null").groupBy("doc").agg(F.collect_list("starts").alias("places"))
+    places = shared.where("documents is not null").groupBy("documents").applyInArrow(_by_document, "doc bigint, places array<int>")
     runs = (
         _rows_by_document(documents)
         .join(places, "doc", "left")
