@@ -8,7 +8,9 @@ deterministic: the result depends neither on row order nor on how often the
 same rows are merged.  This makes an upsert idempotent.
 
 The selection is one grouped ``max`` over a struct led by the order
-columns: one shuffle on the key, with a partial aggregate before it.
+columns.  Rows are dealt by key first and compared where they arrive.  Comparing
+them before that as well would sort every input part, which spills once a part
+outgrows its task's memory, and saves little: versions of a key rarely lie together.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def version(df: DataFrame, key: str, order: Sequence[str]) -> Column:
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per distinct ``key``: the row with the greatest ``order`` values."""
-    best = df.groupBy(key).agg(F.max(version(df, key, order)).alias("_best"))
+    best = df.repartition(key).groupBy(key).agg(F.max(version(df, key, order)).alias("_best"))
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key]).select(*df.columns)
 
 

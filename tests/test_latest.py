@@ -48,3 +48,11 @@ def test_latest_per_key_is_brute_force_and_order_free(spark, rows, seed):
     merged = merge_latest(latest_per_key(first, "k", ["loaded_at", "source_file"]), rest, "k", ["loaded_at", "source_file"])
     again = merge_latest(merged, rest, "k", ["loaded_at", "source_file"])
     assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_rows_are_compared_only_after_the_shuffle(spark):
+    """Comparing them before it would sort, and spill, every input part."""
+    rows = spark.createDataFrame([(1, 1, "a.csv", 1.5, "x"), (1, 2, "a.csv", 2.5, "y")], SCHEMA)
+    plan = latest_per_key(rows, "k", ["loaded_at", "source_file"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1] and "Sort" not in plan.split("Exchange")[1]
