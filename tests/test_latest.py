@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridestar.operators.latest import latest_per_key, merge_latest
+from ridestar.operators.quality import duplicate_keys
 
 SCHEMA = "k bigint, loaded_at bigint, source_file string, v double, note string"
 
@@ -56,3 +57,11 @@ def test_rows_are_compared_only_after_the_shuffle(spark):
     plan = latest_per_key(rows, "k", ["loaded_at", "source_file"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan.split("Exchange")[1] and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_duplicate_keys_take_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (2, "b"), (None, "c"), (None, "c")], "k bigint, v string")
+    found = duplicate_keys(rows, "k", rows.columns)
+    assert [tuple(r) for r in found.collect()] == [(1, 3, 2)]
+    plan = duplicate_keys(rows, "k", rows.columns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
