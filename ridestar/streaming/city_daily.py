@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ridestar.operators.latest import latest_per_key, version
 from ridestar.plans.incremental import LATEST_ORDER, ride_lines
-from ridestar.streaming.ride_ingest import FILES_PER_BATCH, landed_ride_stream
+from ridestar.streaming.ride_ingest import landed_ride_stream
 from ridestar.sources.table_store import VersionedTable
 
 GROUP = ["city", "date"]
@@ -106,7 +106,7 @@ def city_daily_totals(totals: VersionedTable) -> DataFrame:
 
 
 def run_until_caught_up(
-    spark: SparkSession, source: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Processes everything landed so far into ``folder`` and returns the totals."""
     rides = VersionedTable(spark, f"{folder}/rides")

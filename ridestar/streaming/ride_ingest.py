@@ -5,7 +5,8 @@ Each micro-batch is cleaned and upserted by ``ride_id`` into a
 ``VersionedTable``.  Spark's checkpoint makes a restarted query resume at the
 first batch not yet marked done.  Applying a batch again changes nothing, so
 no line is lost or counted twice, even if the progress folder is lost and all
-files are read anew.  There is no lateness cutoff: a
+files are read anew.  A merge rewrites the table, so a micro-batch takes every file
+that has landed since the last one, unless a number of files is given.  There is no lateness cutoff: a
 line loaded months after its ride still updates that ride.
 """
 
@@ -18,9 +19,6 @@ from ridestar.sources import fs
 from ridestar.sources.landed import RIDE_FIELDS, landed_schema
 from ridestar.sources.table_store import VersionedTable
 
-# Files taken per micro-batch; bounds the size of one merge.
-FILES_PER_BATCH = 100
-
 
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder, a glob, or a single file as a glob."""
@@ -29,13 +27,12 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def landed_ride_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def landed_ride_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed ride lines under ``path`` as a stream, with the declared schema."""
-    return (
-        spark.readStream.schema(landed_schema(RIDE_FIELDS))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_source(spark, path))
-    )
+    reader = spark.readStream.schema(landed_schema(RIDE_FIELDS))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_source(spark, path))
 
 
 def apply_ride_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +41,7 @@ def apply_ride_batch(table: VersionedTable, batch: DataFrame, batch_id: int) ->
 
 
 def start(
-    spark: SparkSession, source: str, folder: str, available_now: bool = True, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, folder: str, available_now: bool = True, files_per_batch: int | None = None
 ):
     """Starts the ingest query; the table lives in ``folder/table``, progress in ``folder/progress``."""
     table = VersionedTable(spark, f"{folder}/table")
@@ -58,7 +55,7 @@ def start(
 
 
 def run_until_caught_up(
-    spark: SparkSession, source: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Processes everything landed so far, then returns the current-rides table."""
     query, table = start(spark, source, folder, files_per_batch=files_per_batch)

@@ -237,3 +237,12 @@ def test_star_schema_published_when_clean(spark, scratch):
     incremental.build_star_schema(spark, star, root)
     assert store.versions() == [1, 2]
     assert store.read("rides").count() == rides.count()
+
+
+@pytest.mark.parametrize("stream, table", [(ride_ingest, "table"), (city_daily, "rides")])
+def test_all_landed_files_are_merged_at_once(spark, landed, stream, table, scratch):
+    """Every merge rewrites the table, so their number must not grow with the number of files."""
+    landed.limit(240).repartition(120).write.parquet(f"{scratch}/landing")
+    assert len(glob.glob(f"{scratch}/landing/part-*.parquet")) > 100
+    stream.run_until_caught_up(spark, f"{scratch}/landing", f"{scratch}/run")
+    assert VersionedTable(spark, f"{scratch}/run/{table}").versions() == [1]
