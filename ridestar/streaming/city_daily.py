@@ -2,25 +2,26 @@
 
 The totals equal a batch aggregate over the current version of every ride,
 but are maintained from changes: for each micro-batch the current-rides
-table is upserted, and the rides it touched contribute their old version
-with sign -1 and their new version with sign +1 to the sums per (city, date).  A correction therefore moves its
-ride's old values out and new values in, whatever the delay of the line.
+table is upserted, and rides contribute their old version with sign -1 and
+their new version with sign +1 to the sums per (city, date).  A correction
+therefore moves its ride's old values out and new values in, whatever the
+delay of the line.
 
 Both tables are ``VersionedTable`` stores whose commits record the batch: its id
 and that of the streaming query, which changes when progress is lost and ids start
 again.  A batch that is read anew finds its rides unchanged and adds nothing.
 If a run stops after the rides commit but before the totals commit, the
-replayed batch finds the rides already applied and takes the old versions
-from the previous, still readable, rides version, so the totals are fixed
-exactly once.
+replayed batch finds the rides already applied.  The old versions come from
+the previous, still readable, rides version, so the totals are fixed exactly once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.operators.latest import latest_per_key, version
 from ridestar.plans.incremental import LATEST_ORDER, ride_lines
 from ridestar.streaming.ride_ingest import landed_ride_stream
 from ridestar.sources.table_store import VersionedTable
@@ -45,21 +46,15 @@ def _of_ride() -> dict[str, Column]:
     }
 
 
-def group_changes(before: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Change of each sum per (city, date) when ``incoming`` lines, one per ride, are merged into the rides ``before``.
+def group_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Change of each sum per (city, date) between two versions of the current rides.
 
-    The touched rides are read once: a ride's old version leaves its group and its new one enters.
+    Every ride leaves its group as it was and enters one as it is, so unchanged rides cancel
+    out.  Both versions are summed where they lie; no ride is looked up by its id.
     """
-    versions = incoming.withColumn("stored", F.lit(False))
-    if before is not None:
-        touched = before.join(incoming.select(F.col("ride_id").alias("_key")), F.col("ride_id") == F.col("_key"), "left_semi")
-        versions = versions.unionByName(touched.withColumn("stored", F.lit(True)))
-    line = version(incoming, "ride_id", LATEST_ORDER)
-    rides = versions.groupBy("ride_id").agg(F.max(line).alias("new"), F.max(F.when(F.col("stored"), line)).alias("old"))
-    moves = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("ride")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("ride")))
-    moved = rides.select(F.inline(moves)).where(F.col("ride").isNotNull()).select("sign", "ride.*")
-    signed = moved.select(*GROUP, *[(F.col("sign") * value).alias(name) for name, value in _of_ride().items()])
-    return _summed(signed)
+    signed = [(after, 1)] if before is None else [(after, 1), (before, -1)]
+    parts = [rides.select(*GROUP, *[(F.lit(sign) * value).alias(name) for name, value in _of_ride().items()]) for rides, sign in signed]
+    return _summed(reduce(DataFrame.unionByName, parts))
 
 
 def _summed(rows: DataFrame) -> DataFrame:
@@ -89,13 +84,11 @@ def apply_batch(rides: VersionedTable, totals: VersionedTable, batch: DataFrame,
     meta = batch_meta(batch, batch_id)
     if is_recorded(totals, meta):
         return
-    incoming = latest_per_key(ride_lines(batch), "ride_id", LATEST_ORDER)
-    if is_recorded(rides, meta):
-        before = rides.read(version=rides.current()["version"] - 1)
-    else:
-        before = rides.read()
-        rides.upsert_latest(incoming, "ride_id", LATEST_ORDER, meta=meta)
-    totals.commit(add_changes(totals.read(), group_changes(before, incoming)), meta=meta)
+    if not is_recorded(rides, meta):
+        rides.upsert_latest(ride_lines(batch), "ride_id", LATEST_ORDER, meta=meta)
+    version = rides.current()["version"]
+    changes = group_changes(rides.read(version=version - 1), rides.read(version=version))
+    totals.commit(add_changes(totals.read(), changes), meta=meta)
 
 
 def city_daily_totals(totals: VersionedTable) -> DataFrame:

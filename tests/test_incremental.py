@@ -246,3 +246,13 @@ def test_all_landed_files_are_merged_at_once(spark, landed, stream, table, scrat
     assert len(glob.glob(f"{scratch}/landing/part-*.parquet")) > 100
     stream.run_until_caught_up(spark, f"{scratch}/landing", f"{scratch}/run")
     assert VersionedTable(spark, f"{scratch}/run/{table}").versions() == [1]
+
+
+def test_daily_changes_shuffle_sums_only(spark):
+    rides = "ride_id bigint, city string, date date, fare double"
+    before = spark.createDataFrame([(1, "A", None, 5.0), (2, "A", None, 7.5), (3, "B", None, None)], rides)
+    after = spark.createDataFrame([(1, "A", None, 5.0), (2, "B", None, 8.0), (3, "B", None, None), (4, "C", None, 1.0)], rides)
+    changes = city_daily.group_changes(before, after)
+    got = {r.city: (r.n_rides, r.n_fares, float(r.fare_sum)) for r in changes.collect()}
+    assert got == {"A": (-1, -1, -7.5), "B": (1, 1, 8.0), "C": (1, 1, 1.0)}
+    assert "ride_id" not in city_daily.group_changes(before, after)._jdf.queryExecution().executedPlan().toString().split("Scan")[0]
