@@ -67,14 +67,15 @@ def _near_wanted(values: DataFrame, keys: Sequence[str], probs: Sequence[float])
     """
     edges = [min(max(p + side, 0.0), 1.0) for p in sorted(probs) for side in (-INTERVAL, INTERVAL)]
     sketch = F.when(F.count(F.lit(1)) >= SMALL_GROUP, F.percentile_approx("_v", edges, APPROX_ACCURACY))
-    intervals = _prefixed(values.groupBy(*keys).agg(sketch.alias("_edges")), keys, "_i")
+    sketches = values.groupBy(*keys).agg(sketch.alias("_edges")).where(F.col("_edges").isNotNull())
+    intervals = F.broadcast(_prefixed(sketches, keys, "_i"))  # at most one per SMALL_GROUP values
     v, edge = F.col("_v"), lambda k: F.element_at("_edges", k + 1)
     moved = F.when(F.col("_edges").isNull(), v)
     for k in range(0, len(edges), 2):
         if edges[k] > 0:
             moved = moved.when(v < edge(k), edge(max(k - 1, 0)))
         moved = moved.when(v <= edge(k + 1), v) if edges[k + 1] < 1 else moved.when(F.lit(True), v)
-    return values.join(intervals, _on(keys, "_i")).select(*keys, moved.otherwise(edge(len(edges) - 1)).alias("_v"))
+    return values.join(intervals, _on(keys, "_i"), "left").select(*keys, moved.otherwise(edge(len(edges) - 1)).alias("_v"))
 
 
 def order_statistics(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
