@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridestar.functions import dates
 from ridestar.operators.asof import as_of_join
+from ridestar.operators.joins import broadcast_if_small
 from ridestar.operators.latest import latest_per_key, version
 from ridestar.operators.quantiles import order_statistics
 from ridestar.plans import warehouse
@@ -102,7 +103,7 @@ def unusual_rides(fact: DataFrame, measures: tuple[str, ...] = ("speed_kmh", "re
     )
     of_city = F.col("city").eqNullSafe(F.col("_city")) & (F.col("measure") == F.col("_measure"))
     beyond = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
-    return long.join(fences, of_city & beyond).select("ride_id", "city", "measure", "value", "lower_fence", "upper_fence")
+    return long.join(broadcast_if_small(fences), of_city & beyond).select("ride_id", "city", "measure", "value", "lower_fence", "upper_fence")
 
 
 def driver_retention(current: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Quantiles of groups that hold most of a table: right values, and no group sent to one task."""
+"""Quantiles and fences of groups that hold most of a table: right values, and no group sent to one task."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestar.operators import quantiles
+from ridestar.plans import current_rides
 
 
 @pytest.fixture()
@@ -28,3 +29,10 @@ def test_values_are_not_dealt_by_group(spark, monkeypatch, large_tables):
         ("large", 0.0): (5000, 1.0), ("large", 0.5): (5000, 2500.5), ("large", 1.0): (5000, 5000.0),
         ("small", 0.0): (1, 5001.0), ("small", 0.5): (1, 5001.0), ("small", 1.0): (1, 5001.0),
     }
+
+
+def test_rides_meet_the_fences_of_their_city_where_they_lie(spark, large_tables):
+    fact = spark.range(1, 22).selectExpr("id ride_id", "'A' city", "if(id = 21, 900, id) speed_kmh", "1 revenue_per_min")
+    found = current_rides.unusual_rides(fact)
+    assert [(r.ride_id, r.measure) for r in found.collect()] == [(21, "speed_kmh")]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
