@@ -10,12 +10,16 @@ per anchor, from the anchor on and followed by what stands before it, carries ab
 17 strings.
 
 1. Tasks exchange a few bytes of hash per anchor, to find those that stand in two
-   documents.  Others cannot begin a repeated string and go no further.
+   documents.  Others cannot begin a repeated string and go no further.  The places found
+   travel packed, in one row per bucket and group of documents.
 2. Tasks sort the suffixes at shared anchors into front-coded runs, by bucket of anchors.
    Each bucket merges its runs with a loser tree that uses the known common prefixes
    (see :mod:`ridestar.llm.sorted_runs`), and the same prefixes tell which strings are equal.
 3. The spans found meet the texts, in the shuffle that step 2 read them from.
 
+A document whose whole text an earlier one has too loses all of it.  Every string of it
+stands in the earliest copy, so the others need not send theirs.
+
 A suffix that a task holds in several documents is settled there: all but the earliest
 document lose it, and only that one is passed on.  At the edges of a passage the text
 beside it differs, so its anchors have many different suffixes.  Anchors that stand in
@@ -51,6 +55,8 @@ MOST_BUCKETS = 1 << 18
 #: Anchors and suffixes that a task sorts at a time.
 HELD_ANCHORS = 1_000_000
 HELD_SUFFIXES = 300_000
+#: Merged suffixes that are compared at a time, or one group with the same head if that has more.
+HELD_ENTRIES = 30_000
 #: Places from which on an anchor's strings are exchanged one by one; more in tables of
 #: over 2**24 * HOT bytes, so that there are never more than a million such anchors.
 HOT = 10_000
@@ -107,6 +113,13 @@ def _summed(steps: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
 
 
+def _among(numbers: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each number is one of some sorted ones."""
+    if not len(ordered):
+        return np.zeros(len(numbers), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, numbers), len(ordered) - 1)] == numbers
+
+
 def _segments(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First place, size and whether it has two documents, of each key; sorted by key and document."""
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -158,8 +171,9 @@ def _anchor_places(buckets: int):
     return find
 
 
-def _shared_places(hot: int):
-    """Places of a bucket's anchors that stand in two documents, by document, and the keys of its hot anchors."""
+def _shared_places(hot: int, chunks: int):
+    """Places of a bucket's anchors that stand in two documents, one row per chunk of documents, and the keys
+    of its hot anchors."""
 
     def of(rows: pa.Table) -> pa.Table:
         parts = [unpack(p, [np.uint32, np.int32, bytes, bytes]) for p in rows["places"].to_pylist()]
@@ -173,20 +187,30 @@ def _shared_places(hot: int):
         found = np.repeat(shared, size) & (counts == 1)
         docs = np.concatenate([docs[found], *(_summed(d) for d, _ in known)])
         starts = np.concatenate([starts[found], *(_summed(s) for _, s in known)])
-        order = np.argsort(docs, kind="stable")
-        names, begins = np.unique(docs[order], return_index=True)
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.append(begins, len(docs)), pa.int32()), pa.array(starts[order].astype(np.int32))
-        )
+        chunk = (docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(chunks)
+        order = np.lexsort((docs, chunk))
+        docs, starts = docs[order], starts[order]
+        names, begins = np.unique(chunk[order], return_index=True)
+        places = [pack(_steps(docs[a:b]), _steps(starts[a:b])) for a, b in zip(begins, [*begins[1:], len(docs)])]
         often = keys[first[np.add.reduceat(counts.astype(np.int64), first) > hot]].astype(np.int64)
         often |= rows["bucket"][0].as_py() << 32
-        columns = {"doc": pa.array(names, pa.int64()), "starts": lists, "hot": pa.nulls(len(names), pa.int64())}
-        others = {"doc": pa.nulls(len(often), pa.int64()), "starts": pa.nulls(len(often), lists.type), "hot": pa.array(often)}
+        columns = {"chunk": pa.array(names.astype(np.int32)), "places": pa.array(places, pa.binary()), "hot": pa.nulls(len(names), pa.int64())}
+        others = {"chunk": pa.nulls(len(often), pa.int32()), "places": pa.nulls(len(often), pa.binary()), "hot": pa.array(often)}
         return pa.concat_tables([pa.table(columns), pa.table(others)])
 
     return of
 
 
+def _places_by_document(rows: pa.Table) -> pa.Table:
+    """The places in each document of a chunk."""
+    parts = [unpack(packed, [bytes, bytes]) for packed in rows["places"].to_pylist()]
+    docs, starts = (np.concatenate([_summed(part[k]) for part in parts]) for k in (0, 1))
+    order = np.lexsort((starts, docs))
+    names, begins = np.unique(docs[order], return_index=True)
+    ends = pa.array(np.append(begins, len(docs)), pa.int32())
+    return pa.table({"doc": names, "places": pa.ListArray.from_arrays(ends, pa.array(starts[order].astype(np.int32)))})
+
+
 def _runs(buckets: int, anchor_buckets: int, hot: Shared):
     """Front-coded runs of the suffixes at shared anchors, by bucket, with the spans settled here."""
 
@@ -218,9 +242,9 @@ def _runs(buckets: int, anchor_buckets: int, hot: Shared):
 
     def suffixes(doc: int, at: int, piece: bytes, wanted: np.ndarray) -> Iterator[tuple[int, bytes, int, int]]:
         first, last, anchor, hashed = anchored(piece)
-        shared = np.isin(first + at, wanted)
+        shared = _among(first + at, wanted)
         first, last, anchor, hashed = first[shared], last[shared], anchor[shared], hashed[shared]
-        often = np.isin(_keys(hashed, anchor_buckets), hot.value)
+        often = _among(_keys(hashed, anchor_buckets), hot.value)
         targets = (hashed % np.uint64(buckets)).tolist()
         for a, b, k, target, single in zip(first.tolist(), last.tolist(), anchor.tolist(), targets, often.tolist()):
             if single:
@@ -237,7 +261,7 @@ def _runs(buckets: int, anchor_buckets: int, hot: Shared):
             for doc, text, places in zip(batch.column("doc").to_pylist(), texts, batch.column("places")):
                 if not places.is_valid:
                     continue
-                wanted = places.values.flatten().to_numpy()
+                wanted = places.values.to_numpy()
                 for at, piece in _pieces(text) if len(text) >= LENGTH else ():
                     held.extend(suffixes(doc, at, piece, wanted))
                     if len(held) >= HELD_SUFFIXES:
@@ -248,49 +272,52 @@ def _runs(buckets: int, anchor_buckets: int, hot: Shared):
     return sort
 
 
-def _settle(group: list[tuple[bytes, int, list[int], list[int]]]) -> Iterator[tuple[int, int, int]]:
-    """Spans to remove among sorted suffixes with one head: (suffix, prefix shared with the last, documents, starts) each.
+def _settle(suffixes: list[bytes], common: np.ndarray, owner: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Documents, starts and stops of the spans to remove among sorted suffixes.
 
-    A string that starts ``k`` bytes before the anchor has ``LENGTH - k`` bytes after it.
-    Two suffixes agree on these if no prefix between them is shorter, so the place where
-    such a stretch of suffixes begins stands for the bytes; only the ``k`` bytes before the
-    anchor are looked up.
+    ``common`` is the prefix that each shares with the one before, ``owner`` the suffix of each
+    place.  A string that starts ``k`` bytes before the anchor has ``LENGTH - k`` bytes after it.
+    Two suffixes agree on these if no prefix between them is shorter, so the place where such a
+    stretch of suffixes begins stands for the bytes.  The ``k`` bytes before the anchor are told
+    apart one by one, and suffixes that no other agrees with drop out.
     """
-    if len({doc for _, _, docs, _ in group for doc in docs}) < 2:
-        return
-    if len(group) == 1:  # the same strings everywhere
-        (suffix, _, docs, starts), size = group[0], len(group[0][0]) - len(GAP)
-        first = min(docs)
-        yield from ((doc, start, start + size) for doc, start in zip(docs, starts) if doc != first)
-        return
-    begins, keys, earliest = [0] * (LENGTH + 1), [], {}
-    for place, (suffix, common, docs, _) in enumerate(group):
-        if common < LENGTH:
-            begins[common + 1 :] = [place] * (LENGTH - common)
-        after, before = suffix.split(GAP)
-        size, doc = len(before), min(docs)
-        strings = [(begins[LENGTH - size + k], before[k:]) for k in range(size + len(after) - LENGTH + 1)]
-        for string in strings:
-            if earliest.get(string, doc) >= doc:
-                earliest[string] = doc
-        keys.append(strings)
-    for strings, (_, _, docs, starts) in zip(keys, group):
-        first = [earliest[string] for string in strings]
-        for doc, start in zip(docs, starts):
-            begin = None
-            for k, other in enumerate([*first, doc]):
-                if other < doc and begin is None:
-                    begin = k
-                elif other >= doc and begin is not None:
-                    yield doc, start + begin, start + k - 1 + LENGTH
-                    begin = None
+    n, width = len(suffixes), LENGTH - HEAD
+    after, before = zip(*(suffix.split(GAP) for suffix in suffixes))
+    size = np.array([len(part) for part in before])
+    strings = size + np.array([len(part) for part in after]) - LENGTH + 1
+    text = np.frombuffer(b"".join(part.rjust(width) for part in before), np.uint8).reshape(n, width)
+    own = np.minimum.reduceat(docs, np.searchsorted(owner, np.arange(n)))
+    earliest = np.where(np.arange(width + 1) < strings[:, None], own[:, None], np.iinfo(np.int64).max)
+    rows, kin = np.arange(n), np.cumsum(common < HEAD) - 1
+    for k in range(width + 1):
+        if k:
+            longer = size[rows] >= k
+            rows = rows[longer]
+            _, kin = np.unique(kin[longer] * 256 + text[rows, width - k], return_inverse=True)
+        others = np.bincount(kin)[kin] > 1 if len(rows) else np.zeros(0, bool)
+        rows, kin = rows[others], kin[others]
+        whole = size[rows] - k < strings[rows]
+        if not whole.any():
+            continue
+        begins = np.maximum.accumulate(np.where(common < LENGTH - k, np.arange(n), 0))
+        found = rows[whole]
+        alike = begins[found] * n + kin[whole]
+        order = np.argsort(alike)
+        found, alike = found[order], alike[order]
+        first = np.flatnonzero(np.concatenate([[True], alike[1:] != alike[:-1]]))
+        least = np.minimum.reduceat(own[found], first)
+        earliest[found, size[found] - k] = np.repeat(least, np.diff(np.append(first, len(found))))
+    edges = np.diff((earliest[owner] < docs[:, None]).astype(np.int8), axis=1, prepend=0, append=0)
+    (place, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+    return [docs[place], starts[place] + begin, starts[place] + end - 1 + LENGTH]
 
 
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     """All spans to remove that a bucket knows of."""
     runs = [Run(packed) for packed in rows["suffixes"]]
-    places = [unpack(packed, [np.int32, np.int64, np.int32]) for packed in rows["places"]]
-    ends = [np.concatenate([[0], np.cumsum(sizes)]) for sizes, _, _ in places]
+    counts, docs, starts = map(np.concatenate, zip(*(unpack(p, [np.int32, np.int64, np.int32]) for p in rows["places"])))
+    offsets = np.cumsum([0, *(len(run.shared) for run in runs)]).tolist()
+    ends = np.cumsum(counts, dtype=np.int64)
     heads = np.concatenate([run.heads for run in runs]).view([("a", "<u8"), ("b", "<u8")])
     sizes = np.concatenate([run.sizes for run in runs])
     # Equal numbers for different heads only mean that a group is looked at in vain.
@@ -298,23 +325,31 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     shared = (np.bincount(number, sizes) > 1)[number]
     bounds = np.cumsum([0, *(len(run.heads) for run in runs)])
     wanted = [np.flatnonzero(shared[a:b]) for a, b in zip(bounds, bounds[1:])]
-    spans: list[tuple[int, int, int]] = []
-    group: list[tuple[bytes, int, list, list]] = []
+    spans = [unpack(packed, SPANS) for packed in rows["settled"]]
+    suffixes: list[bytes] = []
+    prefixes: list[int] = []
+    entries: list[int] = []
+    owners: list[int] = []
+
+    def settle() -> None:
+        entry = np.array(entries)
+        count = counts[entry].astype(np.int64)
+        at = np.repeat(ends[entry] - np.cumsum(count), count) + np.arange(count.sum())
+        spans.append(_settle(suffixes, np.array(prefixes), np.repeat(owners, count), docs[at], starts[at]))
+        for held in (suffixes, prefixes, entries, owners):
+            held.clear()
+
     for suffix, common, run, place in merged([r.strings(w) for r, w in zip(runs, wanted)]):
-        if common < HEAD and group:
-            spans += _settle(group)
-            group = []
-        a, b = ends[run][place], ends[run][place + 1]
-        docs, starts = places[run][1][a:b].tolist(), places[run][2][a:b].tolist()
-        if group and group[-1][0] == suffix:
-            group[-1][2].extend(docs)
-            group[-1][3].extend(starts)
-        else:
-            group.append((suffix, common if group else 0, docs, starts))
-    spans += _settle(group)
-    found = [np.array(c, kind) for c, kind in zip(list(zip(*spans)) or [[], [], []], SPANS)]
-    settled = [unpack(packed, SPANS) for packed in rows["settled"]]
-    return pd.DataFrame({name: np.concatenate([found[k], *(s[k] for s in settled)]) for k, name in enumerate(["doc", "start", "stop"])})
+        if common < HEAD and len(entries) >= HELD_ENTRIES:
+            settle()
+        if not suffixes or suffixes[-1] != suffix:
+            suffixes.append(suffix)
+            prefixes.append(common if len(suffixes) > 1 else 0)
+        entries.append(offsets[run] + place)
+        owners.append(len(suffixes) - 1)
+    if entries:
+        settle()
+    return pd.DataFrame({name: np.concatenate([s[k] for s in spans]).astype(kind) for k, (name, kind) in enumerate(zip(["doc", "start", "stop"], SPANS))})
 
 
 def _rows_by_document(documents: DataFrame) -> DataFrame:
@@ -322,16 +357,31 @@ def _rows_by_document(documents: DataFrame) -> DataFrame:
     return documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint").alias("doc"))
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """(doc, start, stop): the whole text of each document that is a copy of an earlier one."""
+    size = F.octet_length("text")
+    digests = texts.where(size >= LENGTH).select(F.col("doc_id").alias("doc"), size.alias("stop"), F.sha2("text", 256).alias("digest"))
+    digests = stored(digests, "text-digests")
+    firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    copies = digests.join(firsts, "digest").where("doc > first")
+    return stored(copies.select("doc", F.lit(0).alias("start"), "stop"), "later-copies")
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(doc, start, stop): byte ranges that stand in strings of earlier documents; they may overlap."""
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchor_buckets, buckets = (min(size // b + 1, MOST_BUCKETS) for b in (ANCHOR_BUCKET_BYTES, SUFFIX_BUCKET_BYTES))
     anchors = texts.mapInArrow(_anchor_places(anchor_buckets), "bucket int, places binary, known binary")
-    shared = anchors.groupBy("bucket").applyInArrow(_shared_places(max(HOT, size >> 24)), "doc bigint, starts array<int>, hot bigint")
+    shared = anchors.groupBy("bucket").applyInArrow(
+        _shared_places(max(HOT, size >> 24), anchor_buckets), "chunk int, places binary, hot bigint"
+    )
     shared = stored(shared, "shared-anchors")
     hot = shared.where("hot is not null").select("hot").toArrow()["hot"].to_numpy().astype(np.uint64)
-    places = shared.where("doc is not null").groupBy("doc").agg(F.collect_list("starts").alias("places"))
+    hot.sort()
+    places = shared.where("chunk is not null").groupBy("chunk").applyInArrow(_places_by_document, "doc bigint, places array<int>")
+    copies = _later_copies(texts)
+    places = places.join(copies, "doc", "left_anti")
     runs = (
         _rows_by_document(documents)
         .join(places, "doc", "left")
@@ -341,7 +391,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             "bucket int, suffixes binary, places binary, settled binary",
         )
     )
-    return runs.groupBy("bucket").applyInPandas(_merge, "doc bigint, start int, stop int")
+    return runs.groupBy("bucket").applyInPandas(_merge, "doc bigint, start int, stop int").unionAll(copies)
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, bytes]:

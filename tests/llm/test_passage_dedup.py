@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from ridestar.llm import passage_dedup
 from ridestar.llm.sorted_runs import Run, front_coded, merged
@@ -79,3 +80,25 @@ def test_long_texts_in_pieces(spark, monkeypatch):
     monkeypatch.setattr(passage_dedup, "PLACE_BITS", 12)
     starts = [at + a + j for at, piece in passage_dedup._pieces(text) for a, b, *_ in zip(*passage_dedup.anchored(piece)) for j in range(b - a + 1)]
     assert starts == list(range(len(text) - 49))
+
+
+def test_shared_places_travel_in_as_many_rows_as_there_are_chunks():
+    passage = prose(8, 40)
+    texts = [f"{prose(600 + k, 12)} {passage}" for k in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    anchors = pa.Table.from_batches(passage_dedup._anchor_places(1)(iter([batch])))
+    packed = passage_dedup._shared_places(10_000, 4)(anchors)
+    assert packed.num_rows == 4
+    rows = passage_dedup._places_by_document(packed).to_pylist()
+    assert sorted(row["doc"] for row in rows) == list(range(300))
+    for row in rows:
+        assert row["places"] == sorted(row["places"]) and len(row["places"]) > 5
+
+
+def test_later_copies_lose_all_and_send_nothing(spark):
+    texts = [prose(1, 60), prose(2, 60), prose(1, 60), "short", "short", prose(1, 60), prose(1, 60) + "!"]
+    frame = documents(spark, texts)
+    copies = passage_dedup._later_copies(frame.union(frame)).distinct().collect()
+    size = len(texts[0].encode())
+    assert sorted((c.doc, c.start, c.stop) for c in copies) == [(3, 0, size), (6, 0, size)]
+    check(frame, texts)
