@@ -18,10 +18,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridestar.operators.latest import latest_per_key
 from ridestar.operators.quality import check_rows, not_null_violations, primary_key_violations
 from ridestar.plans import cleaning, warehouse
 from ridestar.sources.landed import typed_drivers, typed_rides
-from ridestar.sources.table_store import VersionedTable
+from ridestar.sources.table_store import DEFAULT_TABLE, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -163,13 +164,24 @@ def merge_into_fact(table: VersionedTable, landed: DataFrame, rules: DataFrame,
     """Merges landed ride lines into the stored fact by ``ride_id``.
 
     Fact measures depend only on their own line (and the small rules
-    table), so each incoming line is measured once and the merge keeps the
-    latest measured line per ride.  The ordering columns are stored with the
-    fact so later merges can compare against them.
+    table), so only lines that become current are measured, after the shuffle
+    that finds them; rides that no line replaces keep their stored measures.
+    The ordering columns are stored with the fact so later merges can compare
+    against them.
     """
-    staged = warehouse.staged_rides(ride_lines(landed))
-    fact = warehouse.fact_rides(staged, rules, keep=LATEST_ORDER)
-    return table.upsert_latest(fact, "ride_id", LATEST_ORDER, meta)
+    version = table.next_version()
+    kept = table.read(version=version - 1)
+    columns = [c for c in warehouse.FACT_COLUMNS if c not in warehouse.FACT_MEASURES] + LATEST_ORDER
+    lines = warehouse.staged_rides(ride_lines(landed)).select(*columns)
+    if kept is None:
+        fact = warehouse.fact_rides(latest_per_key(lines, "ride_id", LATEST_ORDER), rules, keep=LATEST_ORDER)
+    else:
+        stored = kept.select(*columns, F.struct(*warehouse.FACT_MEASURES).alias("stored"))
+        current = latest_per_key(stored.unionByName(lines, allowMissingColumns=True), "ride_id", LATEST_ORDER)
+        fact = warehouse.fact_rides(current, rules, keep=[*LATEST_ORDER, "stored"])
+        measured = {m: F.when(F.col("stored").isNull(), F.col(m)).otherwise(F.col(f"stored.{m}")) for m in warehouse.FACT_MEASURES}
+        fact = fact.withColumns(measured).drop("stored")
+    return table.publish(version, {DEFAULT_TABLE: table.write(table.new_folder(version), DEFAULT_TABLE, fact)}, meta)
 
 
 def read_fact(table: VersionedTable) -> DataFrame:

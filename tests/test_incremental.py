@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestar import jobs
+from ridestar.operators.latest import latest_per_key
 from ridestar.plans import incremental, warehouse
 from ridestar.sources.landed import read_table, typed_drivers
 from ridestar.sources.table_store import VersionedTable
@@ -202,6 +203,24 @@ def test_fact_incremental_equals_fact_of_latest(spark, chunks, scratch, expected
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_rides_are_measured_after_the_merge(spark, chunks, scratch, monkeypatch):
+    """Measures are not shuffled, and those of rides that no line replaces stay as stored."""
+    compared = []
+
+    def latest(lines, key, order):
+        compared.append(lines.columns)
+        return latest_per_key(lines, key, order)
+
+    monkeypatch.setattr(incremental, "latest_per_key", latest, raising=False)
+    rules = read_table(spark, data_dir("sf0.01"), "promo_rules")
+    table = VersionedTable(spark, f"{scratch}/measured")
+    incremental.merge_into_fact(table, chunks[0], rules)
+    before = table.read()
+    incremental.merge_into_fact(table, chunks[0], rules.where("false"))
+    assert before.exceptAll(table.read()).count() == 0 and before.count() == table.read().count()
+    assert len(compared) == 2 and not set(compared[0]) & set(warehouse.FACT_MEASURES)
+
+
 def test_star_schema_not_written_when_checks_fail(spark, scratch):
     star = jobs._star(spark, data_dir("sf0.01"))
     root = f"{scratch}/warehouse"
