@@ -26,8 +26,16 @@ def version(df: DataFrame, key: str, order: Sequence[str]) -> Column:
     return F.struct(*order, *[c for c in df.columns if c != key and c not in order])
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per distinct ``key``: the row with the greatest ``order`` values."""
+def latest_per_key(df: DataFrame, key: str, order: Sequence[str], wanted: Sequence[str] | None = None) -> DataFrame:
+    """One row per distinct ``key``: the row with the greatest ``order`` values.
+
+    With ``wanted``, only these columns are returned, of the same rows.  Values are compared in
+    the order of the columns, so those after the last one wanted are not even shuffled.
+    """
+    if wanted is not None:
+        values = [c for c in df.columns if c != key and c not in order]
+        last = max((values.index(c) for c in wanted if c in values), default=-1)
+        return latest_per_key(df.select(key, *order, *values[: last + 1]), key, order).select(*wanted)
     best = df.repartition(key).groupBy(key).agg(F.max(version(df, key, order)).alias("_best"))
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key]).select(*df.columns)
 

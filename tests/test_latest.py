@@ -65,3 +65,10 @@ def test_duplicate_keys_take_one_shuffle(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 3, 2)]
     plan = duplicate_keys(rows, "k", rows.columns)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_values_that_cannot_decide_are_not_shuffled(spark):
+    rows = spark.createDataFrame([(1, 2, "a.csv", 1.5, "x"), (1, 2, "a.csv", 2.5, "b"), (2, 1, "a.csv", None, "y")], SCHEMA)
+    found = latest_per_key(rows, "k", ["loaded_at", "source_file"], ["k", "v"])
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2.5), (2, None)]
+    assert "note" not in found._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
