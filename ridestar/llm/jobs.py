@@ -64,9 +64,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``document`` (all its columns), its token ``ids`` and the text ``decoded`` from them."""
-    bpe = BpeColumns(spark)
-    rows = documents.select(F.struct("*").alias("document"), bpe.ids(F.col("text")).alias("ids"))
-    return rows.withColumn("decoded", bpe.text(F.col("ids")))
+    tokens = BpeColumns(spark).ids_and_text(F.col("text")).alias("tokens")
+    return documents.select(F.struct("*").alias("document"), tokens).select("document", "tokens.ids", "tokens.decoded")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,19 @@ class MergeAutomaton:
     carries in the vocabulary.
     """
 
+    #: Letters by which the lengths of possible tokens are looked up.
+    HEAD = 4
+    #: Beyond any token id; a pair of tokens is looked up as one number, which is faster than a tuple.
+    FACTOR = 1 << 32
+
     def __init__(self, vocabulary: dict[str, int], merges: Sequence[Sequence[str]], end: str = ""):
         self.vocabulary, self.end = vocabulary, end
-        self.longest = max(map(len, vocabulary), default=1)
+        self.short = tuple(range(self.HEAD - 1, 0, -1))
+        lengths: dict[str, set[int]] = {}
+        for token in vocabulary:
+            if len(token) >= self.HEAD and not (end and token.endswith(end)):
+                lengths.setdefault(token[: self.HEAD], set()).add(len(token))
+        self.lengths = {head: (*sorted(found, reverse=True), *self.short) for head, found in lengths.items()}
         self.gadgets: dict[int, tuple[int, int, int]] = {}  # merged token: its place in the order, and its parts
         self.order: dict[tuple[int, int], int] = {}
         for place, (left, right) in enumerate(merges):
@@ -37,7 +47,7 @@ class MergeAutomaton:
             self.order[a, b] = place
             self.gadgets[vocabulary[left + right]] = (place, a, b)
         self.readable = Memo(self._readable)
-        self.arcs = Memo(lambda pair: self.readable[pair[1]] and self._follows(*pair, len(self.order)))
+        self.arcs = Memo(self._arc)
 
     def _readable(self, token: int) -> bool:
         """Whether the token's own text is tokenized as just the token."""
@@ -46,6 +56,11 @@ class MergeAutomaton:
         place, a, b = self.gadgets[token]
         return self.readable[a] and self.readable[b] and self._follows(a, b, place)
 
+    def _arc(self, pair: int) -> bool:
+        """Whether the second token of a pair, written as one number, may follow the first."""
+        a, b = divmod(pair, self.FACTOR)
+        return self.readable[b] and self._follows(a, b, len(self.order))
+
     def _follows(self, a: int, b: int, before: int) -> bool:
         """Whether ``b`` may follow ``a`` in the automaton of the first ``before`` merges."""
         base = (-1, 0, 0)
@@ -67,24 +82,33 @@ class MergeAutomaton:
         on.  Only one path reads a given beginning of the word, so a place that was
         left once is never tried again.
         """
-        size, longest, token_of, arcs = len(word), self.longest, self.vocabulary.get, self.arcs
+        size, head, token_of, end = len(word), self.HEAD, self.vocabulary.get, self.end
+        lengths, short, arcs, readable = self.lengths.get, self.short, self.arcs, self.readable
         found: list[int] = []
         begins: list[int] = []
         left: set[int] = set()
-        at, stop = 0, min(size, longest)
+        at, before = 0, size + 1  # the next token begins at the one and stops before the other
+        last, factor = 0, self.FACTOR
         while at < size:
-            while stop > at:
-                token = token_of(word[at:stop] if stop < size else word[at:] + self.end)
-                if token is not None and stop not in left and (arcs[found[-1], token] if at else self.readable[token]):
+            if before > size:
+                token = token_of(word[at:] + end)
+                if token is not None and (arcs[last + token] if at else readable[token]):
                     found.append(token)
-                    begins.append(at)
-                    at, stop = stop, min(size, stop + longest)
                     break
-                stop -= 1
+                before = size
+            for length in lengths(word[at : at + head], short):
+                stop = at + length
+                if stop < before and stop not in left:
+                    token = token_of(word[at:stop])
+                    if token is not None and (arcs[last + token] if at else readable[token]):
+                        found.append(token)
+                        begins.append(at)
+                        at, before, last = stop, size + 1, token * factor
+                        break
             else:
                 if not found:
                     raise ValueError(f"no tokens for {word!r}")
                 left.add(at)
                 found.pop()
-                at, stop = begins.pop(), at - 1
+                at, before, last = begins.pop(), at, found[-1] * factor if found else 0
         return found

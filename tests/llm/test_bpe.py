@@ -1,11 +1,13 @@
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridestar.llm.bpe import BpeColumns, WordCodec, tokenizer_file
+from ridestar.llm.jobs import encoded
 from ridestar.llm.merge_automaton import MergeAutomaton
 from tests.llm.rows import ODD_TEXTS, documents, empty, prose
 
@@ -51,6 +53,15 @@ def test_automaton_reads_what_merging_makes():
             assert [tokens[t] for t in automaton.tokens(word)] == merged(word, order)
 
 
+def test_words_are_read_once_whatever_stands_around_them(library):
+    codec = WordCodec(tokenizer_file("word_bpe_49k.json"))
+    text = "Rivoneth rivoneth, RIVONETH. (rivoneth)\tit's\n\xa0rivoneth's"  # an invented word
+    read, tokens = [], codec.automaton.tokens
+    codec.automaton.tokens = lambda word: read.append(word) or tokens(word)
+    assert list(memoryview(codec.encode(text)).cast("i")) == library.encode(text, add_special_tokens=False).ids
+    assert read.count("rivoneth") == 1 and len(read) == len(set(read))
+
+
 def test_same_ids_and_texts_as_the_library(spark, library):
     pick = random.Random(6)
     words = ["".join(pick.choice("aeinorst'lé-1") for _ in range(pick.randrange(1, 20))) for _ in range(5000)]
@@ -65,6 +76,15 @@ def test_same_ids_and_texts_as_the_library(spark, library):
     assert empty(spark).select(bpe.text(bpe.ids(F.col("text")))).count() == 0
 
 
+def test_each_text_is_encoded_once(spark):
+    rows = encoded(spark, documents(spark, TEXTS))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\w+\(text#\d+\)#", plan)) == 1
+    bpe = BpeColumns(spark)
+    apart = documents(spark, TEXTS).select("doc_id", bpe.ids(F.col("text")).alias("ids")).withColumn("decoded", bpe.text(F.col("ids")))
+    assert sorted(rows.select("document.doc_id", "ids", "decoded").collect()) == sorted(apart.collect())
+
+
 def test_stored_documents(spark, library):
     frame = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     rows = frame.select("text", BpeColumns(spark).ids(F.col("text")).alias("ids")).collect()
