@@ -135,7 +135,9 @@ def remove_widespread_lines(
     widespread = stored(widespread_lines(documents, min_sites, min_words), "widespread-lines")
     removable = _removable(_lines(documents, min_sites, min_words), widespread, most_share)
     rows = documents.select(F.struct("*").alias("document"), _row_key().alias("row"))
-    rows = rows.join(removable, F.col("row") == F.col("of_row"), "left")
+    # A row per page with boilerplate grows with the corpus, so it must not be broadcast through the driver,
+    # which Spark would do while the compressed files look small.
+    rows = rows.join(removable.hint("merge"), F.col("row") == F.col("of_row"), "left")
     lines = F.split("document.text", "\n")
     rest = F.when(
         F.col("removable").isNotNull(),

@@ -1,3 +1,5 @@
+import re
+
 from ridestar.llm import line_dedup
 from tests.llm.rows import ODD_TEXTS, documents, empty, prose
 
@@ -57,3 +59,10 @@ def test_odd_rows(spark):
     assert len(rows) == 9 * len(ODD_TEXTS)
     assert sum(r.text is None for r in rows) == 9
     assert line_dedup.remove_widespread_lines(empty(spark)).count() == 0
+
+
+def test_the_lines_of_each_document_are_not_broadcast(spark):
+    frame = documents(spark, [f"{prose(k, 30)}\n{NOTE}" for k in range(30)], sources=15)
+    found = line_dedup.remove_widespread_lines(frame)
+    top = re.findall(r"\w+Join\b", found._jdf.queryExecution().executedPlan().toString())[0]
+    assert top == "SortMergeJoin"

@@ -58,5 +58,11 @@ def test_junk_cannot_set_its_own_limit(spark):
     assert {k for k, r in rows.items() if r.kept} == set(range(1, 91))
 
 
+def test_texts_are_not_shuffled_for_few_sources(spark):
+    found = quality_rules.judged(documents(spark, [prose(k, 60) for k in range(20)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_empty_table(spark):
     assert quality_rules.judged(empty(spark)).count() == 0
