@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from ridestar.operators.latest import latest_per_key
 from ridestar.plans import warehouse
 from ridestar.plans.incremental import LATEST_ORDER, publish_warehouse, ride_lines
+from ridestar.session import run_folder
 from ridestar.sources import fs
 from ridestar.sources.landed import DRIVER_FIELDS, RIDE_FIELDS, Field, typed_drivers
 from ridestar.sources.table_store import VersionedTable
@@ -36,12 +37,25 @@ from ridestar.sources.table_store import VersionedTable
 TABLES = ["drivers", "dim_city", "dim_promo", "dim_date", "rides"]
 
 
-def _merged(store: VersionedTable, table: str, lines: DataFrame | None, fields: Sequence[Field]) -> DataFrame:
-    """The current record per key, the first field, over stored records and new ``lines``."""
+def _versions(store: VersionedTable, table: str, lines: DataFrame | None, fields: Sequence[Field]) -> DataFrame:
+    """Stored records and new ``lines`` together."""
     kept = [] if store.current() is None else [store.read(table), store.read(f"{table}_set_aside")]
     columns = [f.name for f in fields] + LATEST_ORDER
-    parts = [rows.select(*columns) for rows in [*kept, lines] if rows is not None]
-    return latest_per_key(reduce(DataFrame.unionAll, parts), columns[0], LATEST_ORDER)
+    return reduce(DataFrame.unionAll, [rows.select(*columns) for rows in [*kept, lines] if rows is not None])
+
+
+def _unknown_drivers(rides: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Driver ids (``unknown_id``) of ``rides`` that ``drivers`` lacks.
+
+    They are the exception, however many drivers there are.  So they are found from the ids alone
+    and stored: once their size is known, they are broadcast, and the rides need not be shuffled by driver.
+    """
+    known = drivers.select(F.col("driver_id").alias("known_id"))
+    ids = rides.select(F.col("driver_id").alias("unknown_id")).where("unknown_id IS NOT NULL").distinct()
+    unknown = ids.join(known, F.col("unknown_id") == F.col("known_id"), "left_anti")
+    path = run_folder(rides.sparkSession, "unknown_drivers")
+    unknown.write.parquet(path)
+    return rides.sparkSession.read.schema(unknown.schema).parquet(path)
 
 
 def _reasons(faults: Mapping[str, Column]) -> Column:
@@ -80,19 +94,21 @@ def load(
 
     lines = None if driver_files is None else warehouse.staged_drivers(typed_drivers(driver_files, keep=LATEST_ORDER))
     faults = {"missing_driver_id": F.col("driver_id").isNull(), "missing_name": F.col("name").isNull()}
-    drivers = _merged(store, "drivers", lines, DRIVER_FIELDS).withColumn("reasons", _reasons(faults))
+    drivers = latest_per_key(_versions(store, "drivers", lines, DRIVER_FIELDS), "driver_id", LATEST_ORDER)
+    drivers = drivers.withColumn("reasons", _reasons(faults))
     entries = _write_judged(store, folder, "drivers", drivers)
 
     lines = None if ride_files is None else warehouse.staged_rides(ride_lines(ride_files))
-    known = store.open(entries["drivers"]).select(F.col("driver_id").alias("known_id"))
+    versions = _versions(store, "rides", lines, RIDE_FIELDS)
+    unknown = _unknown_drivers(versions, store.open(entries["drivers"]))
     faults = {
         "missing_ride_id": F.col("ride_id").isNull(),
         "missing_driver_id": F.col("driver_id").isNull(),
-        "unknown_driver": F.col("driver_id").isNotNull() & F.col("known_id").isNull(),
+        "unknown_driver": F.col("unknown_id").isNotNull(),
         "missing_city": F.col("city").isNull(),
         "missing_date": F.col("date").isNull(),
     }
-    rides = _merged(store, "rides", lines, RIDE_FIELDS).join(known, F.col("driver_id") == F.col("known_id"), "left")
+    rides = latest_per_key(versions, "ride_id", LATEST_ORDER).join(unknown, F.col("driver_id") == F.col("unknown_id"), "left")
     rides = warehouse.fact_rides(rides.withColumn("reasons", _reasons(faults)), rules, keep=[*LATEST_ORDER, "reasons"])
     entries |= _write_judged(store, folder, "rides", rides)
 

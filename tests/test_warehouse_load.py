@@ -135,3 +135,12 @@ def test_new_session_opens_the_view(spark, scratch, lookups):
     assert not other.catalog.tableExists(warehouse.VIEW_NAME)
     assert incremental.open_views(other, scratch) == [warehouse.VIEW_NAME]
     assert other.table(warehouse.VIEW_NAME).first().driver_name == "Ann"
+
+
+def test_only_unknown_driver_ids_meet_the_rides(spark):
+    rides = spark.createDataFrame([(1, 7), (2, 8), (3, 8), (4, None)], "ride_id bigint, driver_id bigint")
+    known = spark.createDataFrame([(7,), (9,)], "driver_id bigint")
+    unknown = warehouse_load._unknown_drivers(rides, known)
+    assert [tuple(r) for r in unknown.collect()] == [(8,)]
+    plan = rides.join(unknown, F.col("driver_id") == F.col("unknown_id"), "left")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
